@@ -106,3 +106,24 @@ def commit_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     path = f"{table_dir.rstrip('/')}/v{n:05d}"
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def upsert_by_key(batch: DataFrame, table_dir: str, keys: list[str], partition_col: str) -> str:
+    """Merge rows into a keyed table, rewriting only the partitions the rows touch.
+
+    ``batch`` holds the complete current values of the keys it contains (as a
+    streaming aggregate emits in update mode), so applying it twice gives the
+    same table.  Untouched partitions stay byte-identical.
+    """
+    spark = batch.sparkSession
+    fs, root = _fs(spark, table_dir)
+    if fs.exists(root):
+        touched = batch.select(partition_col).distinct()
+        old = spark.read.parquet(table_dir).join(touched, partition_col, "left_semi")
+        merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    else:
+        merged = batch
+    from ontime.session import checkpoint_root
+    checkpoint_root(spark)
+    stable = merged.checkpoint(eager=True)
+    return replace_partitions(stable, table_dir, [partition_col])
