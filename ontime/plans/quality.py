@@ -128,9 +128,14 @@ def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_latest(spark, read_deliveries(spark, data_dir), table)
 
 
-LATEST_ORDER_VERSIONS_SQL = """
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "city region zone carrier priority order_type order_size order_date expected_date "
+    "delivery_date delivered_at delay_reason notes").split())
+
+# Ties at the latest recorded_at go to the greatest remaining columns, in table order.
+LATEST_ORDER_VERSIONS_SQL = f"""
 SELECT order_id, city, carrier, expected_date, delivery_date, recorded_at FROM deliveries
-QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY recorded_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY recorded_at DESC, {_TIE_ORDER}) = 1
 """
 
 _ALL = ("order_id, city, region, zone, carrier, priority, order_type, order_size, order_date, "
