@@ -40,16 +40,17 @@ def city_delay_windows(stream: DataFrame, table_dir: str, checkpoint: str) -> No
     """Per city and UTC day of landing: records and late records, merged into ``table_dir``.
 
     No watermark: records landing out of order still update their window.
-    The table is keyed by (city, window_start) and partitioned by landing day.
+    The table is keyed by (city, window_start) and partitioned by landing
+    month, so a micro-batch rewrites only the months it touched.
     """
     late = F.when(dl.delay_days() > 0, F.lit(1))
     agg = (stream.groupBy("city", F.window("recorded_at", "1 day").alias("w"))
            .agg(F.count(F.lit(1)).alias("records"), F.count(late).alias("late_records"))
            .select("city", F.col("w.start").alias("window_start"), "records", "late_records",
-                   F.to_date(F.col("w.start")).cast("string").alias("landing_day")))
+                   F.date_format(F.col("w.start"), "yyyy-MM").alias("landing_month")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table_dir, ["city", "window_start"], "landing_day")
+        upsert_by_key(batch, table_dir, ["city", "window_start"], "landing_month")
 
     _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
