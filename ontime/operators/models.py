@@ -110,20 +110,35 @@ def holdout_split(df: DataFrame, days: int = 90, on: str = "order_date"):
     return df.where(F.col(on) <= cutoff), df.where(F.col(on) > cutoff)
 
 
-def ranking_auc(scored: DataFrame, by: list[str], score: str = "score",
-                label: str = "label") -> DataFrame:
-    """Exact ROC AUC per group (ties count half), via counts per distinct score.
+AUC_BUCKETS = 1 << 20
+
 
-    Rows are first reduced to positive and negative counts per (group,
-    score); a running sum of negatives below each score gives the
-    Mann-Whitney statistic.  NULL when a group has a single class.
+def ranking_auc(scored: DataFrame, by: list[str], score: str = "score",
+                label: str = "label", buckets: int = AUC_BUCKETS) -> DataFrame:
+    """Exact ROC AUC per group (ties count half) for scores in [0, 1].
+
+    The Mann-Whitney statistic needs, for every positive, the negatives with
+    a lower score.  Rows are reduced to counts per (group, score); scores
+    fall into ``buckets`` fixed-width buckets.  Negatives in lower buckets
+    come from a running sum over the per-bucket totals (at most ``buckets``
+    rows per group); negatives lower in the same bucket from a window
+    partitioned by (group, bucket), so no task sorts all distinct scores.
+    NULL when a group has a single class.
     """
     per = scored.groupBy(*by, score).agg(F.sum(label).alias("_p"),
                                          (F.count(F.lit(1)) - F.sum(label)).alias("_n"))
-    below = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    contrib = F.col("_p") * (F.coalesce(F.sum("_n").over(below), F.lit(0.0)) + F.col("_n") * 0.5)
-    agg = per.withColumn("_c", contrib).groupBy(*by).agg(
-        F.sum("_c").alias("_u"), F.sum("_p").alias("_pos"), F.sum("_n").alias("_neg"))
+    per = per.withColumn("_b", F.least(F.floor(F.col(score) * buckets), F.lit(buckets - 1)))
+    tot = per.groupBy(*by, "_b").agg(F.sum("_n").alias("_bn"))
+    lower = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    tot = tot.withColumn("_off", F.coalesce(F.sum("_bn").over(lower), F.lit(0.0))).drop("_bn")
+    inner = Window.partitionBy(*by, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    within = per.withColumn("_in", F.coalesce(F.sum("_n").over(inner), F.lit(0.0)))
+    joined = within.join(tot, [*by, "_b"]) if not by else within.join(
+        tot, [within[c].eqNullSafe(tot[c]) for c in by] + [within["_b"] == tot["_b"]])
+    keys = [within[c] for c in by]
+    contrib = F.col("_p") * (F.col("_off") + F.col("_in") + F.col("_n") * 0.5)
+    agg = joined.groupBy(*keys).agg(F.sum(contrib).alias("_u"), F.sum("_p").alias("_pos"),
+                                    F.sum("_n").alias("_neg"))
     return agg.select(*by, F.when((F.col("_pos") > 0) & (F.col("_neg") > 0),
                                   F.col("_u") / (F.col("_pos") * F.col("_neg"))).alias("auc"))
 

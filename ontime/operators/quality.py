@@ -36,13 +36,31 @@ def average_delay_by_key(df: DataFrame, col: str = "city") -> DataFrame:
     return agg.select("city_key", (F.col("_s") / F.col("late_orders")).alias("avg_delay"), "late_orders")
 
 
+def row_fingerprint(cols: list[str]):
+    """A 128-bit fingerprint of the values in ``cols``, NULLs equal to each other.
+
+    Spark's hash functions skip NULL inputs, which would let ``(NULL, 'a')``
+    and ``('a', NULL)`` collide; each value is therefore paired with its NULL
+    flag.  Two seeded 64-bit hashes make an accidental collision about as
+    likely as 2**-128 per pair of distinct rows.
+    """
+    parts = []
+    for c in cols:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit("v2"), *parts).alias("h2"))
+
+
 def duplicate_ids(df: DataFrame, key: str = "order_id") -> DataFrame:
     """Ids found in two or more rows, with the row count and the number of distinct versions.
 
-    Versions compare every column, NULLs equal.  The first aggregate collapses
-    exact repeats map-side; the second counts versions per id.
+    Versions compare every column, NULLs equal.  Rows are reduced to (id,
+    fingerprint of the other columns), so long free-text columns never enter
+    the shuffle; the first aggregate collapses repeats map-side, the second
+    counts versions per id.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    others = [c for c in df.columns if c != key]
+    slim = df.select(key, row_fingerprint(others).alias("_v"))
+    versions = slim.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_n"))
     per = versions.groupBy(key).agg(F.sum("_n").alias("row_count"),
                                     F.count(F.lit(1)).alias("distinct_versions"))
     return per.where(F.col("row_count") >= 2)

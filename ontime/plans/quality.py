@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.operators import quality as qa
+from ontime.operators import ranking
 from ontime.plans.reports import DELAY_SQL
 from ontime.session import work_dir
 from ontime.sources import sinks
@@ -40,6 +41,23 @@ FROM deliveries WHERE {D} > 0 GROUP BY 1
 """
 
 
+def city_key_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city ranking over spelling-insensitive city keys, so variants do not split a city."""
+    df = read_deliveries(spark, data_dir).select("city", "expected_date", "delivery_date")
+    return ranking.rank_groups(qa.average_delay_by_key(df, "city"), "city_key")
+
+
+CITY_KEY_DELAY_RANKING_SQL = f"""
+WITH m AS (SELECT {CITY_KEY_SQL} AS city_key, avg({D}) AS mean FROM deliveries WHERE {D} > 0 GROUP BY 1),
+r AS (SELECT city_key, row_number() OVER (ORDER BY mean DESC, city_key ASC NULLS LAST) AS rank,
+        CAST(printf('%.2f', mean) AS DOUBLE) AS avg_delay, count(*) OVER () AS n FROM m)
+SELECT city_key, CAST(rank AS INTEGER) AS rank, avg_delay,
+  avg_delay / max(avg_delay) OVER () * 100 AS share_of_worst,
+  CASE WHEN rank = 1 THEN 'worst' WHEN rank <= n // 2 THEN 'bad' ELSE 'good' END AS tier
+FROM r
+"""
+
+
 def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids found in more than one record, with record and distinct-version counts."""
     return qa.duplicate_ids(read_deliveries(spark, data_dir), "order_id")

@@ -169,6 +169,15 @@ FROM r
 CITY_DELAY_RANKING_SQL = RANKED_CITIES_SQL
 
 
+def carrier_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All carriers with late orders ranked like the city table: rounded mean, share, tier."""
+    df = read_deliveries(spark, data_dir).select("carrier", "expected_date", "delivery_date")
+    return ranking.rank_groups(metrics.average_delay(df, "carrier"), "carrier")
+
+
+CARRIER_DELAY_RANKING_SQL = RANKED_CITIES_SQL.replace("city", "carrier")
+
+
 def severity_counts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of orders per region and delay severity."""
     df = read_deliveries(spark, data_dir).select("region", "expected_date", "delivery_date")

@@ -1,66 +1,105 @@
-"""Dropping re-sent copies from a stream with per-record state.
+"""Dropping re-sent copies from a stream with bucketed state.
 
 A row is a copy of another when the chosen key columns are equal (NULLs
-equal).  A row is dropped when a copy with a time at most ``horizon`` earlier
-has been seen, or a copy with the same time came first in the tie order.
-The rule chains: a copy is compared with every earlier copy, kept or not.
+equal).  A row is dropped when a copy with a time at most ``horizon``
+earlier has been seen, or a copy with the same time came first in the tie
+order.  The rule chains: a copy is compared with every earlier copy, kept
+or not.
 
 Spark's ``dropDuplicatesWithinWatermark`` forgets a key once the watermark
-passes the first copy and drops late rows, so the rule is implemented as a
-custom stateful operator, ``applyInPandasWithState``, keyed by the copy key.
-Its state is the list of copy times seen within the horizon of the latest
-one.  Rows are never dropped for arriving late.  Within a micro-batch rows
-are taken in time order; when a copy arrives after a later-timed copy was
-already kept, the group has its row and the new one is dropped.
+passes its first copy and drops late rows, so the rule is a custom stateful
+operator, ``applyInPandasWithState``.  To keep the Python side vectorised,
+state is kept per hash bucket of the key rather than per key: each bucket
+holds the (fingerprint, time) pairs of copies seen within twice the horizon
+of its newest time, and one call decides a whole bucket's rows with pandas.
+Fingerprints are two seeded 64-bit hashes of the NULL-flagged key values,
+computed in the JVM.  Rows are never dropped for arriving late.  When a
+copy arrives after a later-timed copy was already kept, the group already
+has its row and the newcomer is dropped.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-STATE_SCHEMA = T.StructType([T.StructField("times", T.ArrayType(T.LongType()))])
+from ontime.operators.quality import row_fingerprint
 
+STATE_SCHEMA = T.StructType([
+    T.StructField("h1", T.ArrayType(T.LongType())),
+    T.StructField("h2", T.ArrayType(T.LongType())),
+    T.StructField("t", T.ArrayType(T.LongType())),
+])
+HELPERS = ["_h1", "_h2", "_t", "_bucket"]
 
-def _decide(pdf: pd.DataFrame, seen: list[int], time_col: str, order_cols: list[str],
-            horizon_us: int):
-    """Rows of ``pdf`` to keep, and the updated list of seen times (microseconds)."""
-    col = pdf[time_col]
-    micros = col.astype("int64") // 1000 if col.dtype.kind == "M" else col.astype("int64")
-    pdf = pdf.assign(_t=micros.values).sort_values(["_t"] + order_cols, kind="stable")
-    keep = []
-    times = list(seen)
-    for t in pdf["_t"].tolist():
-        dup = any(t - horizon_us <= s <= t + horizon_us for s in times)
-        keep.append(not dup)
-        times.append(t)
-    newest = max(times) if times else 0
-    times = sorted(s for s in times if s >= newest - 2 * horizon_us)
-    return pdf[keep].drop(columns=["_t"]), times
+
+def decide(new: pd.DataFrame, seen: tuple, order_cols: list[str], horizon_us: int):
+    """Positions of ``new`` rows to keep, and the bucket's next state.
+
+    ``new`` has ``_h1``, ``_h2`` (key fingerprint), ``_t`` (microseconds) and
+    the tie columns; ``seen`` is the state triple of arrays.
+    """
+    h1, h2, t = (np.asarray(a if a is not None else [], dtype="int64") for a in seen)
+    n = len(new)
+    frame = pd.DataFrame({
+        "_h1": np.concatenate([h1, new["_h1"].to_numpy("int64")]),
+        "_h2": np.concatenate([h2, new["_h2"].to_numpy("int64")]),
+        "_t": np.concatenate([t, new["_t"].to_numpy("int64")]),
+        "_seen": np.concatenate([np.ones(len(t), "int8"), np.zeros(n, "int8")]),
+        "_row": np.concatenate([np.full(len(t), -1), np.arange(n)]),
+    })
+    for c in order_cols:
+        frame[c] = pd.concat([pd.Series([None] * len(t), dtype=object),
+                              new[c].reset_index(drop=True).astype(object)], ignore_index=True)
+    frame = frame.sort_values(["_h1", "_h2", "_t", "_seen", *order_cols],
+                              ascending=[True, True, True, False] + [True] * len(order_cols),
+                              kind="stable", na_position="first").reset_index(drop=True)
+    same_prev = (frame["_h1"].eq(frame["_h1"].shift())) & (frame["_h2"].eq(frame["_h2"].shift()))
+    drop = same_prev & (frame["_t"].shift() >= frame["_t"] - horizon_us)
+    same_next = same_prev.shift(-1, fill_value=False)
+    seen_t = frame["_t"].where(frame["_seen"] == 1).astype("float64")
+    group = (~same_prev).cumsum()
+    later_seen = seen_t.shift(-1).where(same_next).groupby(group).bfill()
+    drop |= later_seen <= frame["_t"] + horizon_us
+    mine = frame["_seen"] == 0
+    keep_rows = np.sort(frame.loc[mine & ~drop, "_row"].to_numpy())
+    newest = frame["_t"].max()
+    recent = frame[frame["_t"] >= newest - 2 * horizon_us]
+    state = (recent["_h1"].tolist(), recent["_h2"].tolist(), recent["_t"].tolist())
+    return keep_rows, state
 
 
 def drop_resent(stream: DataFrame, key_cols: list[str], time_col: str, order_cols: list[str],
-                horizon: str) -> DataFrame:
+                horizon: str, buckets: int = 256) -> DataFrame:
     """Stream of rows with re-sent copies removed (see the module docstring).
 
-    ``horizon`` is a Spark interval string such as ``"7 days"``.
+    ``horizon`` is a Spark interval string such as ``"7 days"``; ``buckets``
+    sets how many state groups the keys spread over (raise it with the data).
     """
     spark = stream.sparkSession
-    horizon_us = spark.sql(f"SELECT unix_micros(TIMESTAMP'1970-01-01 00:00:00 UTC' + INTERVAL {horizon})").first()[0]
+    horizon_us = spark.sql(
+        f"SELECT unix_micros(TIMESTAMP'1970-01-01 00:00:00 UTC' + INTERVAL {horizon})").first()[0]
     schema = stream.schema
+    cols = [f.name for f in schema.fields]
+    fp = row_fingerprint(key_cols)
+    tagged = (stream.withColumn("_fp", fp)
+              .withColumn("_h1", F.col("_fp.h1")).withColumn("_h2", F.col("_fp.h2")).drop("_fp")
+              .withColumn("_t", F.unix_micros(F.col(time_col)))
+              .withColumn("_bucket", F.pmod(F.col("_h1"), F.lit(buckets))))
 
     def fn(key, pdfs, state):
-        seen = list(state.get[0]) if state.exists else []
         frames = [f for f in pdfs if len(f)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        kept, times = _decide(pdf, seen, time_col, order_cols, horizon_us)
-        state.update((times,))
-        yield kept
+        new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        seen = state.get if state.exists else ([], [], [])
+        keep, nxt = decide(new, seen, order_cols, horizon_us)
+        state.update(nxt)
+        yield new.iloc[keep][cols]
 
-    return stream.groupBy(*key_cols).applyInPandasWithState(
+    return tagged.groupBy("_bucket").applyInPandasWithState(
         fn, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-

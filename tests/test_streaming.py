@@ -98,3 +98,42 @@ def test_city_windows_count_out_of_order(spark, scratch):
     got = {(r.city, r.window_start.astimezone(UTC)): (r.records, r.late_records)
            for r in spark.read.parquet(out).collect()}
     assert got == {("A", _ts(5)): (3, 2), (None, _ts(1)): (1, 1)}
+
+
+def _brute_force(rows, horizon):
+    """Kept rows by the rule itself: drop when any copy is at most ``horizon`` earlier,
+    or at the same time and earlier in tie order."""
+    kept = []
+    for i, (k, t, tie) in enumerate(rows):
+        dup = any(k2 == k and (t - horizon <= t2 < t or (t2 == t and tie2 < tie))
+                  for j, (k2, t2, tie2) in enumerate(rows) if j != i)
+        if not dup:
+            kept.append(i)
+    return kept
+
+
+def test_bucket_decision_matches_rule_batch_by_batch():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from ontime.streaming.dedupe import decide
+
+    @settings(max_examples=60, deadline=None)
+    @given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 40)), min_size=1, max_size=40),
+           st.integers(1, 4))
+    def check(pairs, batches):
+        # Unique tie values; rows arrive in time order, split into consecutive batches.
+        rows = sorted((k, t, i) for i, (k, t) in enumerate(pairs))
+        rows = sorted(rows, key=lambda r: (r[1], r[2]))
+        want = {rows[i][2] for i in _brute_force(rows, 7)}
+        state, got = ([], [], []), set()
+        size = max(1, len(rows) // batches)
+        for start in range(0, len(rows), size):
+            part = rows[start:start + size]
+            new = pd.DataFrame({"_h1": [k for k, _, _ in part], "_h2": [k * 7 for k, _, _ in part],
+                                "_t": [t for _, t, _ in part], "tie": [i for _, _, i in part]})
+            keep, state = decide(new, state, ["tie"], 7)
+            got |= {part[i][2] for i in keep}
+        assert got == want
+
+    check()
