@@ -14,12 +14,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontime.functions import delay as dl
 from ontime.functions.text import strip_outer
+from ontime.operators.joins import broadcast_if_small
 from ontime.session import checkpoint_root
 
 ORDER_TIME_CATEGORIES = ["city_norm", "region", "zone", "priority", "order_type"]
@@ -78,24 +78,55 @@ def predict_delay_risk(history: DataFrame, pending: DataFrame) -> DataFrame:
     return score_risk(fit_risk_model(history), pending)
 
 
-def fit_days_model(history: DataFrame, max_iter: int = 40, depth: int = 5, seed: int = 7):
-    """Gradient-boosted trees (absolute loss) predicting signed delay days from order-time facts."""
-    train = order_time_features(history.where(F.col("delivery_date").isNotNull())).withColumn(
-        "label", dl.delay_days().cast("double"))
-    gbt = GBTRegressor(labelCol="label", maxIter=max_iter, maxDepth=depth, lossType="absolute",
-                       seed=seed, maxBins=64)
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-              for c in ORDER_TIME_CATEGORIES]
-    stages.append(VectorAssembler(inputCols=[f"{c}_idx" for c in ORDER_TIME_CATEGORIES if c != "city_norm"]
-                                  + ORDER_TIME_NUMBERS, outputCol="features", handleInvalid="keep"))
-    return Pipeline(stages=stages + [gbt]).fit(train)
+DAYS_LEVELS = (("priority", "order_type", "city_norm"), ("priority", "order_type", "zone"),
+               ("priority", "order_type"), ("priority",))
+
+
+class MedianDelayModel:
+    """Median delay of the most specific group of order-time facts with enough history.
+
+    The median minimises absolute error, and delay is driven mostly by group
+    effects (priority, order type, zone, city), so each level of ``levels``
+    is a table of group medians over delivered orders; a prediction takes
+    the first level whose group has at least ``min_rows`` orders, then the
+    overall median.  Fitting is one grouped aggregate per level; predicting
+    is a join of each (small) table, broadcast when its size allows.
+    """
+
+    def __init__(self, tables, levels, overall):
+        self.tables, self.levels, self.overall = tables, levels, overall
+
+    def transform(self, orders: DataFrame, name: str = "prediction") -> DataFrame:
+        out = order_time_features(orders)
+        for i, (level, table) in enumerate(zip(self.levels, self.tables)):
+            out = out.join(broadcast_if_small(table), list(level), "left")
+        guess = F.coalesce(*[F.col(f"_m{i}") for i in range(len(self.tables))], F.lit(self.overall))
+        return out.withColumn(name, guess.cast("double")).drop(*[f"_m{i}" for i in range(len(self.tables))])
+
+
+def fit_days_model(history: DataFrame, levels=DAYS_LEVELS, min_rows: int = 30,
+                   recent_months: int = 12) -> MedianDelayModel:
+    """Fit the backed-off median model on delivered orders of the last ``recent_months``.
+
+    Only recent history is used because delay levels drift; the window ends
+    at the latest order date in ``history`` (one scalar read back).
+    """
+    delivered = history.where(F.col("delivery_date").isNotNull())
+    latest = delivered.agg(F.max("order_date")).first()[0]
+    recent = delivered.where(F.col("order_date") > F.add_months(F.lit(latest), -recent_months))
+    train = order_time_features(recent).withColumn("_d", dl.delay_days())
+    tables = []
+    for i, level in enumerate(levels):
+        t = (train.groupBy(*level).agg(F.percentile("_d", 0.5).alias(f"_m{i}"), F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") >= min_rows).drop("_n"))
+        tables.append(t)
+    overall = train.agg(F.percentile("_d", 0.5)).first()[0]
+    return MedianDelayModel(tables, levels, 0.0 if overall is None else float(overall))
 
 
 def predict_delay_days(history: DataFrame, pending: DataFrame) -> DataFrame:
     """Fit on delivered ``history``; return ``pending`` orders with ``predicted_delay_days``."""
-    model = fit_days_model(history)
-    return model.transform(order_time_features(pending)).withColumnRenamed(
-        "prediction", "predicted_delay_days")
+    return fit_days_model(history).transform(pending, "predicted_delay_days")
 
 
 def holdout_split(df: DataFrame, days: int = 90, on: str = "order_date"):
