@@ -197,14 +197,19 @@ def risk_evaluation(history: DataFrame, split_date: str, segment: str = "priorit
             .select("segment", "rows", "actual_rate", "mean_risk", "auc"))
 
 
-REASON_CATEGORIES = ["carrier_norm", "city_norm", "region", "zone", "priority", "order_type"]
+REASON_CATEGORIES = ["carrier_norm", "region", "zone", "priority", "order_type", "month_name"]
 REASON_NUMBERS = ["size", "size_missing", "delay", "expected_weekday", "expected_month"]
 
 
 def reason_features(df: DataFrame) -> DataFrame:
-    """Features of a late delivery for guessing its cause (delivery facts allowed here)."""
+    """Features of a late delivery for guessing its cause (delivery facts allowed here).
+
+    The promised month is also a category: causes are seasonal (weather in
+    winter), which a linear term in the month number cannot express.
+    """
     return (order_time_features(df)
             .withColumn("carrier_norm", _category(F.lower(strip_outer("carrier"))))
+            .withColumn("month_name", F.date_format("expected_date", "MMM"))
             .withColumn("delay", dl.delay_days().cast("double")))
 
 
@@ -221,7 +226,7 @@ def fit_reason_classifier(labelled: DataFrame, validate_from: str | None = None,
     label_idx = StringIndexer(inputCol="category", outputCol="label").fit(data)
     names = label_idx.labels
     stages = _encoder_stages(REASON_CATEGORIES, REASON_NUMBERS) + [
-        LogisticRegression(maxIter=100, regParam=reg, family="multinomial", labelCol="label")]
+        LogisticRegression(maxIter=50, regParam=reg, family="multinomial", labelCol="label")]
 
     def fit(rows):
         return Pipeline(stages=stages).fit(label_idx.transform(rows))
