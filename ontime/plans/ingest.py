@@ -40,7 +40,7 @@ FROM order_entries
 
 
 def validate_order_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entered line's two dates checked after trimming, with parsed dates and a verdict."""
+    """Each entered line's two dates checked after trimming, with parsed dates and an accepted flag."""
     raw = read_order_entries(spark, data_dir).select(
         "source_file", "line_no", "expected_date", "delivery_date")
     return entries.validate_entries(raw).select(
