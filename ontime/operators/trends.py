@@ -87,21 +87,26 @@ def longest_bad_streak(df: DataFrame, key: str = "carrier") -> DataFrame:
 
     A day is bad when more than half of the group's rows that day are late; a
     day without rows breaks a run.  Runs are found with the gaps-and-islands
-    trick: on consecutive bad days, day index minus bad-day ordinal is constant.
+    trick: on consecutive bad days, day index minus the running count of bad
+    days is constant.  Days that are not bad form an empty run, so groups
+    without any bad day still get a row (length 0) from the same single pass.
     """
     days = (_with_d(df).where(F.col(key).isNotNull())
             .groupBy(key, F.col("expected_date").alias("day"))
             .agg((F.count(_late_one()) * 2 > F.count(F.lit(1))).alias("bad")))
-    bad = days.where("bad")
-    island = dl.day_index("day") - F.row_number().over(Window.partitionBy(key).orderBy("day"))
-    runs = (bad.withColumn("_g", island).groupBy(key, "_g")
-            .agg(F.count(F.lit(1)).alias("len"), F.min("day").alias("start"), F.max("day").alias("end")))
-    best = runs.groupBy(key).agg(
-        F.max(F.struct(F.col("len"), (-dl.day_index("start")).alias("_neg"), "start", "end")).alias("_b"))
-    groups = days.select(key).distinct()
-    return groups.join(best, key, "left").select(
+    bad_so_far = F.sum(F.col("bad").cast("int")).over(
+        Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    island = F.when(F.col("bad"), dl.day_index("day") - bad_so_far)
+    runs = (days.withColumn("_g", island).groupBy(key, "_g")
+            .agg(F.when(F.col("_g").isNotNull(), F.count(F.lit(1))).otherwise(F.lit(0)).alias("len"),
+                 F.min("day").alias("start"), F.max("day").alias("end")))
+    ranked = F.struct(F.col("len"), (-dl.day_index("start")).alias("_neg"),
+                      F.when(F.col("len") > 0, F.col("start")).alias("start"),
+                      F.when(F.col("len") > 0, F.col("end")).alias("end"))
+    best = runs.groupBy(key).agg(F.max(ranked).alias("_b"))
+    return best.select(
         key,
-        F.coalesce(F.col("_b.len"), F.lit(0)).cast("int").alias("longest_streak"),
+        F.col("_b.len").cast("int").alias("longest_streak"),
         F.col("_b.start").alias("streak_start"),
         F.col("_b.end").alias("streak_end"),
     )
