@@ -21,22 +21,27 @@ def _with_d(df: DataFrame, delay: str = "delay_days") -> DataFrame:
 
 
 PERIODS = {
-    "hour": lambda: F.hour("delivered_at"),
-    "weekday": lambda: F.weekday("expected_date") + 1,
-    "day": lambda: F.col("expected_date"),
-    "week": lambda: F.to_date(F.date_trunc("week", "expected_date")),
-    "month": lambda: dl.month_start("expected_date"),
+    "hour": lambda c: F.hour(c),
+    "weekday": lambda c: F.weekday(c) + 1,
+    "day": lambda c: F.to_date(c),
+    "week": lambda c: F.to_date(F.date_trunc("week", c)),
+    "month": lambda c: dl.month_start(c),
 }
 
 PERIOD_NAMES = {"hour": "hour", "weekday": "weekday", "day": "day", "week": "week_start",
                 "month": "month"}
 
 
-def delays_by_period(df: DataFrame, grain: str) -> DataFrame:
-    """KPIs by ``hour`` of actual delivery time, or by ``weekday`` (1 = Monday),
-    ``day``, ``week`` (starting Monday) or ``month`` of the promised day."""
+def delays_by_period(df: DataFrame, grain: str, on: str | None = None) -> DataFrame:
+    """KPIs by ``hour``, ``weekday`` (1 = Monday), ``day``, ``week`` (starting Monday)
+    or ``month`` of the column ``on``.
+
+    By default hours come from the actual delivery time (``delivered_at``)
+    and the other grains from the promised day (``expected_date``).
+    """
     name = PERIOD_NAMES[grain]
-    keyed = _with_d(df).select(PERIODS[grain]().alias(name), "delay_days")
+    column = on or ("delivered_at" if grain == "hour" else "expected_date")
+    keyed = _with_d(df).select(PERIODS[grain](F.col(column)).alias(name), "delay_days")
     return kpis_by(keyed, [name])
 
 

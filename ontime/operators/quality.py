@@ -14,6 +14,16 @@ from ontime.functions import delay as dl
 from ontime.functions.text import city_key
 
 
+def with_city_key(df: DataFrame, col: str = "city", name: str = "city_key") -> DataFrame:
+    """Add the spelling-insensitive city key to every row.
+
+    This evaluates the Unicode key once per row; for grouping, prefer
+    :func:`city_variants` or :func:`average_delay_by_key`, which aggregate by
+    the stored spelling first and key only the distinct spellings.
+    """
+    return df.withColumn(name, city_key(col))
+
+
 def city_variants(df: DataFrame, col: str = "city") -> DataFrame:
     """Per normalised city key: distinct stored spellings and records.
 

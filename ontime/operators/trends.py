@@ -23,22 +23,24 @@ def _with_d(df: DataFrame) -> DataFrame:
     return df if "delay_days" in df.columns else df.withColumn("delay_days", dl.delay_days())
 
 
-def monthly_delay_trend(df: DataFrame, periods: int = 3) -> DataFrame:
+def monthly_delay_trend(df: DataFrame, periods: int = 3, by=()) -> DataFrame:
     """Monthly rate, change from the previous calendar month, moving rate over ``periods`` months.
 
     ``moving_rate`` is summed late / summed total over the month and the
     ``periods - 1`` calendar months before it (a fraction, not a percentage);
-    months without rows add nothing.
+    months without rows add nothing.  With ``by`` columns, each group gets
+    its own trend.
     """
-    per = (_with_d(df).groupBy(dl.month_start("expected_date").alias("month"))
+    keys = list(by)
+    per = (_with_d(df).groupBy(*keys, dl.month_start("expected_date").alias("month"))
            .agg(F.count(F.lit(1)).alias("total_orders"), F.count(_late_one()).alias("late_orders"))
            .withColumn("_m", dl.month_index("month"))
            .withColumn("delay_rate", late_rate("late_orders", "total_orders")))
-    by_month = Window.orderBy("_m")
+    by_month = Window.partitionBy(*keys).orderBy("_m") if keys else Window.orderBy("_m")
     prev = by_month.rangeBetween(-1, -1)
     span = by_month.rangeBetween(-(periods - 1), 0)
     return per.select(
-        "month", "total_orders", "late_orders", "delay_rate",
+        *keys, "month", "total_orders", "late_orders", "delay_rate",
         (F.col("delay_rate") - F.first("delay_rate").over(prev)).alias("rate_change"),
         (F.sum("late_orders").over(span) / F.sum("total_orders").over(span)).alias("moving_rate"),
     )

@@ -32,3 +32,15 @@ def test_partner_join_never_multiplies_rows(spark, sf001):
     df = read_deliveries(spark, sf001).select("order_id", "carrier", "expected_date")
     joined = partners.with_partner(df, read_partners(spark, sf001))
     assert joined.count() == df.count()
+
+
+def test_grouped_trend_equals_trend_of_each_group(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ontime.operators import trends
+
+    df = read_deliveries(spark, sf001)
+    grouped = trends.monthly_delay_trend(df, 3, by=["carrier"])
+    for carrier in ("Brisklane", "Lumen Cargo"):
+        alone = trends.monthly_delay_trend(df.where(F.col("carrier") == carrier), 3)
+        _same(grouped.where(F.col("carrier") == carrier).drop("carrier"), alone)
