@@ -24,6 +24,26 @@ from ontime.functions._cols import as_col
 KPI_COLUMNS = ["total_orders", "late_orders", "on_time_orders", "delay_rate", "avg_late_delay"]
 
 
+def total_orders() -> Column:
+    """Aggregate: rows, not distinct ids."""
+    return F.count(F.lit(1))
+
+
+def delayed_count(delay="delay_days") -> Column:
+    """Aggregate: rows whose delay is strictly positive."""
+    return F.count(F.when(as_col(delay) > 0, F.lit(1)))
+
+
+def on_time_count(delay="delay_days") -> Column:
+    """Aggregate: total minus delayed, so early, exact and unknown delays count."""
+    return total_orders() - delayed_count(delay)
+
+
+def delay_rate(delay="delay_days") -> Column:
+    """Aggregate: delayed / total * 100, NULL for no rows."""
+    return late_rate(delayed_count(delay), total_orders())
+
+
 def kpi_aggregates(delay="delay_days") -> list[Column]:
     """Aggregate expressions for ``total_orders``, ``late_orders`` and ``avg_late_delay``."""
     d = as_col(delay)

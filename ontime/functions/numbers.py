@@ -27,6 +27,11 @@ def round_half_even(c, decimals: int = 2) -> Column:
     return _fixed(c, decimals).cast("double")
 
 
+def round_delay(mean="avg_delay") -> Column:
+    """A mean delay rounded to two decimals as Python rounds it."""
+    return round_half_even(mean, 2)
+
+
 def rate_label(rate="delay_rate", decimals: int = 1) -> Column:
     """Rate text with a percent sign, such as ``74.1%``; NULL stays NULL."""
     return F.concat(_fixed(rate, decimals), F.lit("%"))

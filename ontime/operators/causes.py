@@ -19,13 +19,15 @@ def _late(df: DataFrame) -> DataFrame:
     return d.where(F.col("delay_days") > 0)
 
 
-def cause_pareto(df: DataFrame) -> DataFrame:
-    """Per normalised reason: late orders, days late, share and cumulative share of days late.
+def cause_pareto(df: DataFrame, reason=None) -> DataFrame:
+    """Per reason: late orders, days late, share and cumulative share of days late.
 
-    The cumulative share runs in order of days late descending, then reason
-    ascending with NULL last, and ends at 100.
+    ``reason`` is a Column or rule expression; by default the stored code,
+    trimmed and upper-cased.  The cumulative share runs in order of days late
+    descending, then reason ascending with NULL last, and ends at 100.
     """
-    per = (_late(df).groupBy(reason_key("delay_reason").alias("reason"))
+    why = reason if reason is not None else reason_key("delay_reason")
+    per = (_late(df).groupBy(why.alias("reason"))
            .agg(F.count(F.lit(1)).alias("late_orders"), F.sum("delay_days").alias("late_days")))
     whole = Window.partitionBy()
     share = F.col("late_days") / F.sum("late_days").over(whole) * F.lit(100.0)
@@ -69,3 +71,6 @@ def unknown_codes(df: DataFrame, reasons: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("records")))
     codes = reasons.select(F.col("reason_code").alias("reason"))
     return per.join(codes, "reason", "left_anti")
+
+
+delay_causes = cause_pareto

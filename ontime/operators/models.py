@@ -305,3 +305,6 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 11, max_rounds
     order = (assigned.groupBy("_c").agg(F.avg("late_share").alias("_ls"))
              .withColumn("cluster", (F.row_number().over(Window.orderBy("_ls", "_c")) - 1).cast("int")))
     return assigned.join(order, "_c").drop("_c", "_ls", "_x")
+
+
+predict_delay = predict_delay_risk

@@ -123,3 +123,6 @@ def delay_alerts(df: DataFrame, severe_after: int = 3, min_severity: str = "mode
     unique = dedupe_records(late)
     return (unique.withColumn("delay_days", dl.delay_days())
             .withColumn("severity", dl.severity("delay_days", severe_after)))
+
+
+duplicate_orders = duplicate_ids

@@ -28,34 +28,41 @@ def worst_groups(stats: DataFrame, key: str = "city", k: int = 5,
     return stats.orderBy(*_order(key, mean)).limit(k)
 
 
+def with_rank(stats: DataFrame, key: str = "city", mean: str = "avg_delay") -> DataFrame:
+    """Add ``rank``: 1..n by unrounded mean descending, ties by key (NULL last); ranks are distinct."""
+    return stats.withColumn("rank", F.row_number().over(Window.orderBy(*_order(key, mean))))
+
+
+def with_share_of_worst(stats: DataFrame, mean: str = "avg_delay",
+                        name: str = "share_of_worst") -> DataFrame:
+    """Add the two-decimal mean as a share of the largest two-decimal mean, times 100."""
+    rounded = round_half_even(mean, 2)
+    return stats.withColumn(name, rounded / F.max(rounded).over(Window.partitionBy()) * F.lit(100.0))
+
+
+def with_tier(ranked: DataFrame, rank: str = "rank", name: str = "tier") -> DataFrame:
+    """Add ``worst`` for rank 1, ``bad`` for ranks 2..floor(n/2), ``good`` for the rest.
+
+    Tiers follow position, not value: tied groups can land in different tiers.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy())
+    r = F.col(rank)
+    return ranked.withColumn(name, F.when(r == 1, F.lit("worst"))
+                             .when(r <= F.floor(n / 2), F.lit("bad")).otherwise(F.lit("good")))
+
+
 def rank_groups(stats: DataFrame, key: str = "city", mean: str = "avg_delay") -> DataFrame:
     """Rank, two-decimal mean, share of the worst mean and tier per group.
 
-    * ``rank``: 1..n by unrounded mean descending, ties by key (NULL last);
-      ranks are distinct.
+    * ``rank``: 1..n by unrounded mean descending, ties by key (NULL last).
     * ``avg_delay``: the mean rounded as Python rounds (2.125 gives 2.12).
     * ``share_of_worst``: rounded mean / largest rounded mean * 100.
     * ``tier``: ``worst`` for rank 1, ``bad`` for ranks 2..floor(n/2),
       ``good`` for the rest - by position, not by value.
     """
-    ordered = Window.orderBy(*_order(key, mean))
-    whole = Window.partitionBy()
-    ranked = stats.select(
-        key,
-        F.row_number().over(ordered).alias("rank"),
-        round_half_even(mean, 2).alias("_rounded"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
-    )
-    return ranked.select(
-        key,
-        "rank",
-        F.col("_rounded").alias("avg_delay"),
-        (F.col("_rounded") / F.max("_rounded").over(whole) * F.lit(100.0)).alias("share_of_worst"),
-        F.when(F.col("rank") == 1, F.lit("worst"))
-        .when(F.col("rank") <= F.floor(F.col("_n") / 2), F.lit("bad"))
-        .otherwise(F.lit("good"))
-        .alias("tier"),
-    )
+    ranked = with_tier(with_share_of_worst(with_rank(stats.select(key, mean), key, mean), mean))
+    return ranked.select(key, "rank", round_half_even(mean, 2).alias("avg_delay"),
+                         "share_of_worst", "tier")
 
 
 def ranking_labels(ranked: DataFrame, key: str = "city") -> DataFrame:

@@ -175,3 +175,7 @@ def forecast_trend(df: DataFrame, key: str = "city", months=("2025-07-01", "2025
     return out.select(key, "month",
                       F.when(F.col("months_used") >= 2, forecast).alias("forecast_delay"),
                       "months_used")
+
+
+delay_trend = monthly_delay_trend
+forecast_delay = forecast_trend

@@ -23,21 +23,22 @@ from ontime.sources.tables import read_deliveries
 RANKING_COLUMNS = ["city", "avg_delay", "rank", "share_of_worst", "tier", "rank_label", "delay_text"]
 
 
-def publish_report(orders: DataFrame, out_dir: str) -> dict[str, str]:
+def publish_report(orders: DataFrame, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write the ``details``, ``summary`` and ``ranking`` datasets under ``out_dir``.
 
     The orders are read once: the details (one row per order, with its delay)
     are written first, and the summary and ranking aggregate that written
     table, which holds only the columns they need.  Each run replaces the
-    previous datasets.
+    previous datasets.  ``fmt`` picks the format of the summary and ranking
+    (the details stay Parquet, since the other two are computed from them).
     """
     out = out_dir.rstrip("/")
     paths = {"details": f"{out}/details", "summary": f"{out}/summary", "ranking": f"{out}/ranking"}
     sinks.write_table(delays.order_details(orders), paths["details"])
     details = orders.sparkSession.read.parquet(paths["details"])
-    sinks.write_table(metrics.delivery_summary(details), paths["summary"])
+    sinks.write_table(metrics.delivery_summary(details), paths["summary"], fmt)
     ranked = ranking.ranking_labels(ranking.rank_groups(metrics.average_delay(details, "city")))
-    sinks.write_table(ranked.select(*RANKING_COLUMNS), paths["ranking"])
+    sinks.write_table(ranked.select(*RANKING_COLUMNS), paths["ranking"], fmt)
     return paths
 
 

@@ -65,3 +65,6 @@ def audit_by_file(raw: DataFrame, file_col: str = "source_file",
         F.count(F.when(F.col("valid"), F.lit(1))).alias("accepted_lines"),
         F.count(F.when(~F.col("valid"), F.lit(1))).alias("rejected_lines"),
     )
+
+
+validate_orders = validate_entries

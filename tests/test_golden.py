@@ -137,3 +137,13 @@ def test_published_datasets_read_back(spark, sample, scratch):
     # A second run replaces, not appends.
     publish_report(sample, scratch)
     assert spark.read.parquet(paths["details"]).count() == 27
+
+
+def test_kpi_column_functions(edge):
+    from ontime.functions import delay_days, delay_rate, delayed_count, on_time_count, total_orders
+
+    r = edge.withColumn("delay_days", delay_days()).agg(
+        total_orders().alias("t"), delayed_count().alias("d"), on_time_count().alias("o"),
+        delay_rate().alias("r")).first()
+    assert (r.t, r.d, r.o) == (7, 4, 3)
+    assert r.r == pytest.approx(4 / 7 * 100)
