@@ -137,3 +137,30 @@ def test_bucket_decision_matches_rule_batch_by_batch():
         assert got == want
 
     check()
+
+
+def test_order_ingest_quarantines_dedupes_and_restarts(spark, scratch):
+    src, out, bad, ckpt = f"{scratch}/src", f"{scratch}/orders", f"{scratch}/bad", f"{scratch}/ckpt"
+    schema = ("source_file string, line_no int, order_id string, city string, expected_date string, "
+              "delivery_date string, arrived_at timestamp")
+
+    def land(rows):
+        spark.createDataFrame(pd.DataFrame(rows, columns=schema_cols), schema).coalesce(1) \
+            .write.mode("append").parquet(src)
+
+    schema_cols = [c.split()[0] for c in schema.split(", ")]
+    # Made-up order lines for the test: a valid line, the same line re-sent padded with
+    # blanks two days later, a bad date, and one with an unpadded date.
+    land([("a.csv", 2, "1", "Oslo", "2024-01-05", "2024-01-07", _ts(0)),
+          ("a.csv", 3, "2", "Oslo", "2024-02-30", "2024-03-01", _ts(0))])
+    jobs.order_ingest(jobs.read_stream(spark, src, "*.parquet"), out, bad, ckpt)
+    jobs.order_ingest(jobs.read_stream(spark, src, "*.parquet"), out, bad, ckpt)
+    land([("a_retry1.csv", 2, " 1 ", "Oslo ", "2024-01-05", "2024-1-7", _ts(2)),
+          ("b.csv", 2, "3", "Bergen", "2024-3-1", "2024-03-02", _ts(2))])
+    jobs.order_ingest(jobs.read_stream(spark, src, "*.parquet"), out, bad, ckpt)
+    got = sorted((r.order_id, r.city, r.expected_date, r.delivery_date)
+                 for r in spark.read.parquet(out).collect())
+    assert got == [("1", "Oslo", dt.date(2024, 1, 5), dt.date(2024, 1, 7)),
+                   ("3", "Bergen", dt.date(2024, 3, 1), dt.date(2024, 3, 2))]
+    rejected = spark.read.parquet(bad).collect()
+    assert [(r.order_id, r.line_no) for r in rejected] == [("2", 3)] and rejected[0].reject_reason
