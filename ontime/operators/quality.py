@@ -111,18 +111,33 @@ def overdue_undelivered(df: DataFrame, as_of: str) -> DataFrame:
             .withColumn("days_overdue", F.datediff(ref, F.col("expected_date"))))
 
 
-def delay_alerts(df: DataFrame, severe_after: int = 3, min_severity: str = "moderate") -> DataFrame:
+def dedupe_projected(df: DataFrame, keep: list[str], landed: str = "recorded_at") -> DataFrame:
+    """Distinct records (all columns but ``landed``), returning only the ``keep`` columns.
+
+    Records are grouped by a 128-bit fingerprint of their columns, so wide
+    columns that are not kept (free-text notes) never enter the shuffle.
+    ``keep`` columns are part of the record, hence equal across its copies.
+    """
+    others = [c for c in df.columns if c != landed]
+    slim = df.select(row_fingerprint(others).alias("_fp"), *keep, landed)
+    return (slim.groupBy("_fp").agg(*[F.first(c).alias(c) for c in keep], F.min(landed).alias(landed))
+            .drop("_fp"))
+
+
+def delay_alerts(df: DataFrame, severe_after: int = 3, min_severity: str = "moderate",
+                 keep=("order_id", "city", "carrier", "expected_date", "delivery_date")) -> DataFrame:
     """One alert per distinct late record of at least ``min_severity``.
 
     Replays (rows equal but for ``recorded_at``) alert once, at the earliest
     landing time.  The late filter runs before de-duplication - both depend
-    only on record columns - so only late rows are shuffled.
+    only on record columns - so only late rows are shuffled, and only their
+    fingerprint and the ``keep`` columns.
     """
     d = dl.delay_days()
     late = df.where(d > (0 if min_severity == "moderate" else severe_after))
-    unique = dedupe_records(late)
+    cols = list(dict.fromkeys(list(keep) + ["expected_date", "delivery_date"]))
+    unique = dedupe_projected(late, cols)
     return (unique.withColumn("delay_days", dl.delay_days())
             .withColumn("severity", dl.severity("delay_days", severe_after)))
 
-
 duplicate_orders = duplicate_ids
