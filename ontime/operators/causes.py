@@ -73,4 +73,22 @@ def unknown_codes(df: DataFrame, reasons: DataFrame) -> DataFrame:
     return per.join(codes, "reason", "left_anti")
 
 
+def reason_coverage(df: DataFrame, reasons: DataFrame, key: str = "carrier") -> DataFrame:
+    """How well late orders carry a cause code, per group.
+
+    Per group: late orders, those whose normalised code is a known cause,
+    those with a code that matches none (the empty text included) and those
+    with no code, and the covered share in percent.
+    """
+    codes = reasons.select(F.col("reason_code").alias("reason"), F.lit(True).alias("_known"))
+    per = _by_code(df, [key]).join(codes, "reason", "left")
+    agg = per.groupBy(key).agg(
+        F.sum("late_orders").alias("late_orders"),
+        F.sum(F.when(F.col("_known"), F.col("late_orders")).otherwise(0)).alias("known_code"),
+        F.sum(F.when(F.col("reason").isNotNull() & F.col("_known").isNull(), F.col("late_orders"))
+              .otherwise(0)).alias("unknown_code"),
+        F.sum(F.when(F.col("reason").isNull(), F.col("late_orders")).otherwise(0)).alias("missing_code"))
+    return agg.withColumn("coverage", F.col("known_code") / F.col("late_orders") * F.lit(100.0))
+
+
 delay_causes = cause_pareto

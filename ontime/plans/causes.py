@@ -68,3 +68,19 @@ UNKNOWN_REASON_CODES_SQL = f"""
 SELECT {REASON} AS reason, count(*) AS records FROM deliveries
 WHERE delay_reason IS NOT NULL AND {REASON} NOT IN (SELECT reason_code FROM delay_reasons) GROUP BY 1
 """
+
+
+def reason_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, how many late orders carry a known, an unknown or no cause code."""
+    return ca.reason_coverage(_read(spark, data_dir, "carrier"), read_reasons(spark, data_dir), "carrier")
+
+
+REASON_CODE_COVERAGE_SQL = f"""
+WITH l AS (SELECT carrier, {REASON} AS reason FROM deliveries WHERE {D} > 0)
+SELECT carrier, count(*) AS late_orders,
+  count(*) FILTER (WHERE reason IN (SELECT reason_code FROM delay_reasons)) AS known_code,
+  count(*) FILTER (WHERE reason IS NOT NULL AND reason NOT IN (SELECT reason_code FROM delay_reasons)) AS unknown_code,
+  count(*) FILTER (WHERE reason IS NULL) AS missing_code,
+  (count(*) FILTER (WHERE reason IN (SELECT reason_code FROM delay_reasons)))::DOUBLE / count(*) * 100 AS coverage
+FROM l GROUP BY carrier
+"""
