@@ -17,6 +17,7 @@ def _write(path, name, text):
 
 
 def test_crlf_without_final_newline(spark, scratch):
+    # Made-up order lines for the test, in the original file's layout.
     _write(scratch, "a.csv", f"{HEADER}\r\n1001,Houston,2024-01-10,2024-01-14\r\n1002,Miami,2024-01-11,2024-01-11")
     rows = orders_csv.read_orders(spark, scratch).orderBy("order_id").collect()
     assert [(r.order_id, r.city, r.delivery_date) for r in rows] == [

@@ -10,6 +10,7 @@ D = dt.date(2024, 1, 1)
 
 
 def _rows(spark, cities, delay=2):
+    """Made-up orders for the test, one per city spelling, all two days late."""
     return spark.createDataFrame(
         [(str(i), c, D, D + dt.timedelta(days=delay)) for i, c in enumerate(cities)], ORDER_DDL)
 
