@@ -115,14 +115,17 @@ def upsert_by_key(batch: DataFrame, table_dir: str, keys: list[str], partition_c
 
     ``batch`` holds the complete current values of the keys it contains (as a
     streaming aggregate emits in update mode), so applying it twice gives the
-    same table.  Untouched partitions stay byte-identical.
+    same table.  Keys match NULL-safely.  Untouched partitions stay
+    byte-identical.
     """
     spark = batch.sparkSession
     fs, root = _fs(spark, table_dir)
     if fs.exists(root):
         touched = batch.select(partition_col).distinct()
         old = spark.read.parquet(table_dir).join(touched, partition_col, "left_semi")
-        merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        fresh = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+        same = [old[k].eqNullSafe(fresh[f"_k_{k}"]) for k in keys]
+        merged = old.join(fresh, same, "left_anti").unionByName(batch)
     else:
         merged = batch
     checkpoint_root(spark)

@@ -164,3 +164,13 @@ def test_order_ingest_quarantines_dedupes_and_restarts(spark, scratch):
                    ("3", "Bergen", dt.date(2024, 3, 1), dt.date(2024, 3, 2))]
     rejected = spark.read.parquet(bad).collect()
     assert [(r.order_id, r.line_no) for r in rejected] == [("2", 3)] and rejected[0].reject_reason
+
+
+def test_null_keys_are_merged_not_repeated(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/win", f"{scratch}/ckpt"
+    _drop(spark, src, "b1", [("1", None, D0, LATE, _ts(3, 1))])
+    jobs.city_delay_windows(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
+    _drop(spark, src, "b2", [("2", None, D0, D0, _ts(3, 5))])
+    jobs.city_delay_windows(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
+    got = [(r.city, r.records, r.late_records) for r in spark.read.parquet(out).collect()]
+    assert got == [(None, 2, 1)]
