@@ -44,3 +44,30 @@ def test_grouped_trend_equals_trend_of_each_group(spark, sf001):
     for carrier in ("Brisklane", "Lumen Cargo"):
         alone = trends.monthly_delay_trend(df.where(F.col("carrier") == carrier), 3)
         _same(grouped.where(F.col("carrier") == carrier).drop("carrier"), alone)
+
+
+def test_distributed_rank_matches_python_across_partitions(spark):
+    import random
+
+    rnd = random.Random(9)
+    # Made-up group means with ties and NULL keys, spread over many sort partitions.
+    rows = [(None if i % 500 == 0 else f"g{i:05d}", float(rnd.randint(1, 40)) / 4) for i in range(6000)]
+    stats = spark.createDataFrame(rows, "city string, avg_delay double").repartition(23)
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    old = [spark.conf.get(k) for k in keys]
+    spark.conf.set(keys[0], "31")
+    spark.conf.set(keys[1], "false")
+    try:
+        from pyspark.sql import functions as F
+
+        parts = stats.orderBy("avg_delay").select(F.spark_partition_id()).distinct().count()
+        assert parts > 10
+        got = {(r.city, r["rank"], r.tier) for r in ranking.rank_groups(stats).collect()}
+    finally:
+        for k, v in zip(keys, old):
+            spark.conf.set(k, v)
+    order = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    n = len(order)
+    want = {(c, i + 1, "worst" if i == 0 else "bad" if i + 1 <= n // 2 else "good")
+            for i, (c, _) in enumerate(order)}
+    assert got == want
