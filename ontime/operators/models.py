@@ -14,6 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -221,35 +222,58 @@ def fit_reason_classifier(labelled: DataFrame, validate_from: str | None = None,
     before it and compared on the later rows with always answering the most
     common category; if it does not beat that, the constant answer is used.
     Returns a function mapping a DataFrame to one with ``predicted_category``.
+
+    The feature rows are computed once and persisted (memory, then disk) for
+    the passes that follow: encoder fit, category counts and both fits.  The
+    encoders are fitted once on all rows; they learn category vocabularies,
+    not labels, so the time-split check stays honest.
     """
-    data = reason_features(labelled)
-    label_idx = StringIndexer(inputCol="category", outputCol="label").fit(data)
-    names = label_idx.labels
-    stages = _encoder_stages(REASON_CATEGORIES, REASON_NUMBERS) + [
-        LogisticRegression(maxIter=50, regParam=reg, family="multinomial", labelCol="label")]
-
-    def fit(rows):
-        return Pipeline(stages=stages).fit(label_idx.transform(rows))
-
-    use_model = True
-    if validate_from is not None:
-        cut = F.lit(validate_from).cast("date")
-        train, test = data.where(F.col("order_date") < cut), data.where(F.col("order_date") >= cut)
-        top = train.groupBy("category").count().orderBy(F.desc("count"), "category").first()
-        if top is not None and test.limit(1).count() > 0:
-            pred = fit(train).transform(label_idx.transform(test))
+    data = reason_features(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        label_idx = StringIndexer(inputCol="category", outputCol="label").fit(data)
+        names = label_idx.labels
+        encoder = Pipeline(stages=_encoder_stages(REASON_CATEGORIES, REASON_NUMBERS)).fit(data)
+        lr = LogisticRegression(maxIter=50, regParam=reg, family="multinomial", labelCol="label")
+
+        def vectors(rows):
+            return encoder.transform(label_idx.transform(rows))
+
+        def most_common(counts):
+            # Highest count; ties go to the first category in ascending order, NULL first.
+            order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is not None, kv[0] or ""))
+            return order[0][0] if order else None
+
+        # One small aggregate (categories x 2 rows) gives both the training-period and the
+        # overall majority category.
+        train_flag = (F.col("order_date") < F.lit(validate_from).cast("date")
+                      if validate_from is not None else F.lit(True))
+        train_counts, all_counts, test_rows = {}, {}, 0
+        for r in data.groupBy("category", train_flag.alias("_train")).count().collect():
+            all_counts[r["category"]] = all_counts.get(r["category"], 0) + r["count"]
+            if r["_train"] is True:
+                train_counts[r["category"]] = train_counts.get(r["category"], 0) + r["count"]
+            elif r["_train"] is False:
+                test_rows += r["count"]
+
+        use_model = True
+        top = most_common(train_counts)
+        if validate_from is not None and top is not None and test_rows > 0:
+            train, test = data.where(train_flag), data.where(~train_flag)
+            pred = lr.fit(vectors(train)).transform(vectors(test))
             acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")),
-                           F.avg((F.col("category") == F.lit(top[0])).cast("double"))).first()
+                           F.avg((F.col("category") == F.lit(top)).cast("double"))).first()
             use_model = acc[0] >= acc[1]
-    majority = data.groupBy("category").count().orderBy(F.desc("count"), "category").first()[0]
-    model = fit(data) if use_model else None
+        majority = most_common(all_counts)
+        model = lr.fit(vectors(data)) if use_model else None
+    finally:
+        data.unpersist()
     label_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
 
     def predict(rows: DataFrame) -> DataFrame:
         feats = reason_features(rows)
         if model is None:
             return feats.withColumn("predicted_category", F.lit(majority))
-        return model.transform(feats).withColumn("predicted_category", label_of)
+        return model.transform(encoder.transform(feats)).withColumn("predicted_category", label_of)
 
     return predict
 
