@@ -10,8 +10,9 @@ Spark's ``dropDuplicatesWithinWatermark`` forgets a key once the watermark
 passes its first copy and drops late rows, so the rule is a custom stateful
 operator, ``applyInPandasWithState``.  To keep the Python side vectorised,
 state is kept per hash bucket of the key rather than per key: each bucket
-holds the (fingerprint, time) pairs of copies seen within twice the horizon
-of its newest time, and one call decides a whole bucket's rows with pandas.
+holds (fingerprint, time) pairs of copies seen within three horizons of its
+newest time, at most eight per key (see :func:`compact_state`), and one call
+decides a whole bucket's rows with pandas.
 Fingerprints are two seeded 64-bit hashes of the NULL-flagged key values,
 computed in the JVM.  Rows are never dropped for arriving late.  When a
 copy arrives after a later-timed copy was already kept, the group already
@@ -67,10 +68,26 @@ def decide(new: pd.DataFrame, seen: tuple, order_cols: list[str], horizon_us: in
     drop |= later_seen <= frame["_t"] + horizon_us
     mine = frame["_seen"] == 0
     keep_rows = np.sort(frame.loc[mine & ~drop, "_row"].to_numpy())
+    return keep_rows, compact_state(frame, horizon_us)
+
+
+def compact_state(frame: pd.DataFrame, horizon_us: int) -> tuple:
+    """The (fingerprint, time) pairs a bucket keeps for later batches.
+
+    Only times within three horizons of the bucket's newest time are kept.
+    The rule only asks whether some earlier copy lies within one horizon of
+    a new row, and two times in the same horizon-wide cell are less than a
+    horizon apart, so the earliest and latest time of each key in each cell
+    answer that question as all of its times do.  A key therefore keeps at
+    most eight times however often it is re-sent, and rows up to two
+    horizons behind the newest time are decided exactly.
+    """
     newest = frame["_t"].max()
-    recent = frame[frame["_t"] >= newest - 2 * horizon_us]
-    state = (recent["_h1"].tolist(), recent["_h2"].tolist(), recent["_t"].tolist())
-    return keep_rows, state
+    recent = frame.loc[frame["_t"] >= newest - 3 * horizon_us, ["_h1", "_h2", "_t"]]
+    cells = recent.assign(_c=recent["_t"] // max(horizon_us, 1)).groupby(
+        ["_h1", "_h2", "_c"], sort=False)["_t"]
+    kept = pd.concat([cells.min(), cells.max()]).reset_index().drop_duplicates()
+    return kept["_h1"].tolist(), kept["_h2"].tolist(), kept["_t"].tolist()
 
 
 def drop_resent(stream: DataFrame, key_cols: list[str], time_col: str, order_cols: list[str],

@@ -139,6 +139,42 @@ def test_bucket_decision_matches_rule_batch_by_batch():
     check()
 
 
+def test_compact_state_decides_as_full_history_does():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from ontime.streaming.dedupe import decide
+
+    horizon = 7
+
+    @settings(max_examples=80, deadline=None)
+    @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-2 * horizon, horizon)),
+                    min_size=1, max_size=80),
+           st.integers(1, 6))
+    def check(steps, batches):
+        # Few keys, many re-sent copies, arriving out of order but never more than two
+        # horizons behind the newest time seen so far.
+        rows, newest = [], 0
+        for i, (k, step) in enumerate(steps):
+            t = max(0, newest + step)
+            newest = max(newest, t)
+            rows.append((k, t, i))
+        state, full = ([], [], []), ([], [], [])
+        size = max(1, len(rows) // batches)
+        for start in range(0, len(rows), size):
+            part = rows[start:start + size]
+            new = pd.DataFrame({"_h1": [k for k, _, _ in part], "_h2": [k * 7 for k, _, _ in part],
+                                "_t": [t for _, t, _ in part], "tie": [i for _, _, i in part]})
+            keep, state = decide(new, state, ["tie"], horizon)
+            want, _ = decide(new, full, ["tie"], horizon)
+            assert list(keep) == list(want)
+            full = tuple(a + list(new[c]) for a, c in zip(full, ["_h1", "_h2", "_t"]))
+            per_key = pd.Series(state[0]).value_counts()
+            assert per_key.empty or per_key.max() <= 8
+
+    check()
+
+
 def test_order_ingest_quarantines_dedupes_and_restarts(spark, scratch):
     src, out, bad, ckpt = f"{scratch}/src", f"{scratch}/orders", f"{scratch}/bad", f"{scratch}/ckpt"
     schema = ("source_file string, line_no int, order_id string, city string, expected_date string, "
