@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ontime.functions import delay as dl
 from ontime.functions.text import reason_key
 from ontime.operators import models as md
+from ontime.operators.joins import broadcast_if_small
 from ontime.sources.tables import read_deliveries, read_reasons
 
 MODEL_COLUMNS = ["order_id", "city", "region", "zone", "priority", "order_type", "order_size",
@@ -43,7 +44,9 @@ def delay_risk_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
 def labelled_late_orders(df: DataFrame, reasons: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Late rows split into those with a usable reason code (with its category) and the rest."""
     late = df.where(dl.delay_days() > 0).withColumn("_code", reason_key("delay_reason"))
-    codes = reasons.select(F.col("reason_code").alias("_code"), "category")
+    # The code table is a small lookup; broadcasting it (after a size check) keeps a code
+    # shared by a large share of late orders from skewing a shuffled join.
+    codes = broadcast_if_small(reasons.select(F.col("reason_code").alias("_code"), "category"))
     labelled = late.join(codes, "_code", "inner")
     unlabelled = late.join(codes, "_code", "left_anti")
     return labelled, unlabelled

@@ -7,6 +7,7 @@ which replaces exactly the partitions present in the written rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +111,9 @@ def commit_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     return path
 
 
+MAX_PRUNED_PARTITIONS = 10_000
+
+
 def upsert_by_key(batch: DataFrame, table_dir: str, keys: list[str], partition_col: str) -> str:
     """Merge rows into a keyed table, rewriting only the partitions the rows touch.
 
@@ -117,17 +121,35 @@ def upsert_by_key(batch: DataFrame, table_dir: str, keys: list[str], partition_c
     streaming aggregate emits in update mode), so applying it twice gives the
     same table.  Keys match NULL-safely.  Untouched partitions stay
     byte-identical.
+
+    The batch is persisted while it is merged, since the plan reads it three
+    times.  Up to ``MAX_PRUNED_PARTITIONS`` touched partition values are read
+    back and become a partition filter, so the scan of the stored table reads
+    only those partitions; beyond that bound a NULL-safe semi join selects
+    them.  A NULL partition value matches the NULL partition either way.
     """
     spark = batch.sparkSession
     fs, root = _fs(spark, table_dir)
-    if fs.exists(root):
-        touched = batch.select(partition_col).distinct()
-        old = spark.read.parquet(table_dir).join(touched, partition_col, "left_semi")
-        fresh = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        same = [old[k].eqNullSafe(fresh[f"_k_{k}"]) for k in keys]
-        merged = old.join(fresh, same, "left_anti").unionByName(batch)
-    else:
-        merged = batch
-    checkpoint_root(spark)
-    stable = merged.checkpoint(eager=True)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if fs.exists(root):
+            stored = spark.read.parquet(table_dir)
+            touched = batch.select(partition_col).distinct()
+            values = [r[0] for r in touched.limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+            if len(values) <= MAX_PRUNED_PARTITIONS:
+                part = F.col(partition_col)
+                wanted = part.isin([v for v in values if v is not None])
+                old = stored.where(wanted | part.isNull() if None in values else wanted)
+            else:
+                t = touched.withColumnRenamed(partition_col, "_p")
+                old = stored.join(t, stored[partition_col].eqNullSafe(t["_p"]), "left_semi")
+            fresh = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+            same = [old[k].eqNullSafe(fresh[f"_k_{k}"]) for k in keys]
+            merged = old.join(fresh, same, "left_anti").unionByName(batch)
+        else:
+            merged = batch
+        checkpoint_root(spark)
+        stable = merged.checkpoint(eager=True)
+    finally:
+        batch.unpersist()
     return replace_partitions(stable, table_dir, [partition_col])

@@ -57,6 +57,28 @@ def test_refresh_leaves_other_months_byte_identical(spark, sf001, scratch):
     assert days == 0
 
 
+def _keyed_rows(spark, rows):
+    return spark.createDataFrame(rows, "day int, month string, v double")
+
+
+def test_upsert_by_key_rewrites_touched_partitions_including_null(spark, scratch):
+    table = os.path.join(scratch, "keyed")
+    first = [(i, None if i % 10 == 0 else f"2024-0{1 + i % 3}", float(i)) for i in range(30)]
+    sinks.upsert_by_key(_keyed_rows(spark, first), table, ["day"], "month")
+    before = _digest(table)
+    # Key 5 changes, key 100 is new in a touched month, key 200 joins the NULL partition.
+    batch = [(100, "2024-02", 1.0), (5, "2024-03", 9.0), (200, None, 2.0)]
+    for _ in range(2):
+        sinks.upsert_by_key(_keyed_rows(spark, batch), table, ["day"], "month")
+    got = sorted(tuple(r) for r in spark.read.parquet(table).select("day", "month", "v").collect())
+    want = sorted({r[0]: r for r in first + batch}.values(), key=lambda r: r[0])
+    assert got == sorted(want)
+    after = _digest(table)
+    untouched = "month=2024-01"
+    assert {k: v for k, v in before.items() if k.startswith(untouched)} == \
+        {k: v for k, v in after.items() if k.startswith(untouched)}
+
+
 def test_upsert_is_idempotent_and_latest_wins(spark, scratch):
     t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     schema = "order_id string, city string, recorded_at timestamp"
