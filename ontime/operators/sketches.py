@@ -1,7 +1,9 @@
 """Approximate aggregates with stated error bounds, for very large groups.
 
 Each sketch is a fixed-size aggregation buffer merged map-side, so memory and
-shuffle volume do not grow with the group's row count.
+shuffle volume do not grow with the group's row count.  Where an exact count
+costs no more than a sketch (distinct values per group, counts of late orders
+per group), the count is exact.
 """
 
 from __future__ import annotations
@@ -26,15 +28,20 @@ def approx_percentiles(df: DataFrame, key: str = "carrier", fractions=(0.5, 0.9)
     return agg.select(key, "orders", *[F.col("_p")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
 
-def approx_distinct(df: DataFrame, key: str = "city", item: str = "order_id",
-                    rsd: float = 0.01, name: str = "distinct_orders") -> DataFrame:
-    """Rows and an estimate of distinct ``item`` values per group (HyperLogLog++).
+def distinct_per_group(df: DataFrame, key: str = "city", item: str = "order_id",
+                       name: str = "distinct_orders") -> DataFrame:
+    """Rows and the number of distinct non-NULL ``item`` values per group, counted exactly.
 
-    The estimate never exceeds the exact row count.
+    Spark plans one ``count(DISTINCT)`` as two aggregates, both combined
+    map-side: (group, item) pairs are de-duplicated in each task and shuffled
+    by both columns, so a group holding a third of the rows spreads over all
+    tasks, and the second aggregate counts pairs per group.  The shuffle never
+    exceeds the (group, item) pairs.  A HyperLogLog++ buffer at 1% error is
+    about 13 KB per group in every map task, which outweighs the rows
+    themselves once tasks see many groups with few rows each, so the exact
+    count is both right and the cheaper plan at scale.
     """
-    agg = df.groupBy(key).agg(F.count(F.lit(1)).alias("records"),
-                              F.approx_count_distinct(item, rsd).alias("_est"))
-    return agg.select(key, "records", F.least("records", "_est").alias(name))
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("records"), F.count_distinct(item).alias(name))
 
 
 def heavy_hitters(df: DataFrame, key: str = "city", support: float = 0.01) -> DataFrame:

@@ -16,9 +16,9 @@ def approx_delay_percentiles_by_carrier(spark: SparkSession, data_dir: str) -> D
 
 
 def approx_distinct_orders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and an approximate count of distinct order ids per city."""
+    """Rows and the count of distinct order ids per city (exact, well within the 5% bound)."""
     df = read_deliveries(spark, data_dir).select("city", "order_id")
-    return sketches.approx_distinct(df, "city", "order_id", 0.01, "distinct_orders")
+    return sketches.distinct_per_group(df, "city", "order_id", "distinct_orders")
 
 
 def approx_top_late_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Physical plans have the shape that keeps them fast at scale."""
 
-from ontime.plans import partners, quality, reports, trends
+from ontime.plans import partners, quality, reports, sketches, trends
 from ontime.operators import sampling
 from ontime.sources.tables import read_deliveries
 
@@ -44,6 +44,15 @@ def test_sample_limits_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
+def test_distinct_count_spreads_a_city_over_its_order_ids(spark, sf001):
+    import re
+
+    p = plan(sketches.approx_distinct_orders_by_city(spark, sf001))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p)
+    assert any("city" in e and "order_id" in e for e in exchanges)
+    assert p.count("HashAggregate") == 4
+
+
 def test_city_key_udf_runs_after_partial_aggregate(spark, sf001):
     p = plan(quality.average_delay_by_city_key(spark, sf001))
     lines = p.splitlines()
