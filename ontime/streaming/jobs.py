@@ -80,17 +80,19 @@ RECORD_KEY = ["order_id", "city", "region", "zone", "carrier", "priority", "orde
 
 
 def delay_alerts(stream: DataFrame, table_dir: str, checkpoint: str, severe_after: int = 3,
-                 replay_horizon: str = "30 days") -> None:
+                 replay_horizon: str = "30 days", state_buckets: int = 256) -> None:
     """Append one alert per kept late record of moderate or higher severity to ``table_dir``.
 
     A record is a replay, and dropped, when an equal record (all columns but
     ``recorded_at``) landed at most ``replay_horizon`` earlier.  Only late
-    rows reach the stateful step.
+    rows reach the stateful step.  ``state_buckets`` is the number of state
+    groups (see :func:`drop_resent`); it is fixed for the life of a checkpoint,
+    so set it for the stream's expected rate before the first run.
     """
     d = dl.delay_days()
     late = stream.where(d > 0)
     key = [c for c in RECORD_KEY if c in late.columns]
-    kept = drop_resent(late, key, "recorded_at", [], replay_horizon)
+    kept = drop_resent(late, key, "recorded_at", [], replay_horizon, state_buckets)
     alerts = kept.select("order_id", "city", "carrier", dl.delay_days().alias("delay_days"),
                          dl.severity(dl.delay_days(), severe_after).alias("severity"), "recorded_at")
     _run(alerts.writeStream.format("parquet").option("path", table_dir), checkpoint)
@@ -99,31 +101,35 @@ def delay_alerts(stream: DataFrame, table_dir: str, checkpoint: str, severe_afte
 ENTRY_COLUMNS = ["source_file", "line_no", *ORDER_FIELDS, "arrived_at"]
 
 
-def entry_dedupe(stream: DataFrame, table_dir: str, checkpoint: str, horizon: str = "7 days") -> None:
+def entry_dedupe(stream: DataFrame, table_dir: str, checkpoint: str, horizon: str = "7 days",
+                 state_buckets: int = 256) -> None:
     """Drop re-sent raw order lines, keeping the first copy; append kept lines to ``table_dir``.
 
     Lines are copies when the four order fields are equal as raw text; ties
     at the same arrival go to the smaller (source_file, line_no).
+    ``state_buckets`` is fixed for the life of a checkpoint.
     """
     kept = drop_resent(stream.select(*ENTRY_COLUMNS), ORDER_FIELDS, "arrived_at",
-                       ["source_file", "line_no"], horizon)
+                       ["source_file", "line_no"], horizon, state_buckets)
     _run(kept.writeStream.format("parquet").option("path", table_dir), checkpoint)
 
 
 def order_ingest(stream: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
-                 horizon: str = "7 days") -> None:
+                 horizon: str = "7 days", state_buckets: int = 256) -> None:
     """Validate arriving order lines, quarantine the bad ones, de-duplicate and append the good.
 
     Two queries share the source, each with its own checkpoint and
     exactly-once file sink: rejected lines with their reason go to
     ``quarantine_dir``; accepted lines, with re-sent copies (equal trimmed
     fields within ``horizon``) dropped, go to ``table_dir`` with typed dates.
+    ``state_buckets`` is fixed for the life of the orders checkpoint.
     """
     checked = validate_entries(stream.select(*ENTRY_COLUMNS))
     rejected = checked.where(~F.col("valid")).select(*ENTRY_COLUMNS, "reject_reason")
     _run(rejected.writeStream.format("parquet").option("path", quarantine_dir),
          f"{checkpoint}/quarantine")
     good = accepted_orders(checked, ["source_file", "line_no", "arrived_at"])
-    kept = drop_resent(good, ORDER_FIELDS, "arrived_at", ["source_file", "line_no"], horizon)
+    kept = drop_resent(good, ORDER_FIELDS, "arrived_at", ["source_file", "line_no"], horizon,
+                       state_buckets)
     out = kept.select(*ORDER_FIELDS, "arrived_at", "source_file", "line_no")
     _run(out.writeStream.format("parquet").option("path", table_dir), f"{checkpoint}/orders")
