@@ -53,6 +53,17 @@ def test_distinct_count_spreads_a_city_over_its_order_ids(spark, sf001):
     assert p.count("HashAggregate") == 4
 
 
+def test_reason_lookup_is_broadcast_for_the_classifier(spark, sf001):
+    from ontime.plans import models
+    from ontime.sources.tables import read_reasons
+
+    orders = read_deliveries(spark, sf001)
+    labelled, unlabelled = models.labelled_late_orders(orders, read_reasons(spark, sf001))
+    for df in (labelled, unlabelled):
+        p = plan(df)
+        assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+
+
 def test_city_key_udf_runs_after_partial_aggregate(spark, sf001):
     p = plan(quality.average_delay_by_city_key(spark, sf001))
     lines = p.splitlines()
