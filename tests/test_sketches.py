@@ -66,3 +66,18 @@ def test_stratified_sample_is_uniform(spark):
         hits.update(r.item for r in sampling.stratified_sample(df, "region", 10, seed).collect())
     # Each item is drawn with probability 1/4; over 60 draws expect 15 hits each.
     assert min(hits.values()) >= 3 and max(hits.values()) <= 30 and len(hits) == 40
+
+
+def test_distinct_per_group_matches_brute_force(spark):
+    from ontime.operators.sketches import distinct_per_group
+
+    # Made-up rows: NULL cities and ids, repeated rows, one city holding most of them.
+    rows = [("A", "o1"), ("A", "o1"), ("A", None), (None, "o1"), (None, None), (None, "o2"),
+            ("b", "o3"), ("B", "o3"), ("A", "o2")] + [("A", f"o{i % 37}") for i in range(500)]
+    df = spark.createDataFrame(rows, "city string, order_id string").repartition(7)
+    got = {r.city: (r.records, r.distinct_orders) for r in distinct_per_group(df).collect()}
+    want = {}
+    for city in {c for c, _ in rows}:
+        mine = [o for c, o in rows if c == city]
+        want[city] = (len(mine), len({o for o in mine if o is not None}))
+    assert got == want
