@@ -5,10 +5,21 @@ Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as ``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm import decontamination, line_dedup, packing, repetition, simhash
+from ontime.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    line_dedup,
+    packing,
+    personal_data,
+    quality_model,
+    repetition,
+    simhash,
+    token_counts,
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -16,6 +27,11 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", *columns)
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to a fold by the checksum of its id, the same in every run."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, those dropped because another document keeps them, and the hash of the rest."""
     marked = line_dedup.shared_lines(read_documents(spark, data_dir))
@@ -43,3 +59,30 @@ def benchmark_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence and place in it of each piece of each document, in words."""
     return packing.packed(packing.word_pieces(read_documents(spark, data_dir, "source")))
+
+
+def token_count_report(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """Per document: its bytes, its tokens, and whether they exceed a model's limit."""
+    counted = token_counts.token_counts(read_documents(spark, data_dir))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much personal data it holds, and where."""
+    return personal_data.personal_data(read_documents(spark, data_dir)).drop("text")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names in a notice."""
+    return licenses.license_notices(read_documents(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its quality score, learned from the labels outside one fold of three."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return quality_model.quality_scores(read_documents(spark, data_dir), labels, in_fold(3, 1))
+
+
+def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under models learned from six folds of seven."""
+    return language_model.text_scores(read_documents(spark, data_dir), in_fold(7, 2))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ontime.llm.columns import once
+
 BLANKS = " \t\n\v\f\r"
 
 
@@ -58,11 +59,6 @@ def dropped_lines(documents: DataFrame, min_chars: int = 40, min_docs: int = 5)
     )
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, also where ``use`` reads it per array element."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def kept_runs(n_lines: Column, dropped: Column) -> Column:
     """The kept lines as runs of (start, length), from the sorted positions of the dropped ones."""
     def between(edges: Column) -> Column:
