@@ -1,15 +1,14 @@
-"""Scores of texts under a probabilistic suffix tree over the characters of words.
+"""Scores of texts under a probabilistic suffix tree over words.
 
-The tree keeps contexts of varying length: those frequent enough to trust whose next-character
-distribution differs from that of the context one character shorter.  A context never reaches
-before the blank in front of its word, so the tree learns from the distinct words and their
-counts, which Spark gathers from the whole corpus.
+The tree's states are runs of preceding words, of varying length: those whose next-word
+distribution differs from that of the run one word shorter.  Each state is smoothed with the next
+shorter one, and single words with the chance of their spelling, so that new words have one too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -18,162 +17,166 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontime.llm.spelling import SpellingTree, spelling_tree
 from ontime.llm.tables import stored
-from ontime.llm.words import filled, mixed, slices, split_words, sums, word_codes
+from ontime.llm.words import filled, find, mixed, slices, split_words, sums, word_codes
 
-DEPTH = 8
-LEAST_SHARE = 1e-4
-LEAST_GAIN = 8.0
-PRIOR = 4.0
+DEPTH = 2
 FREQUENT_SHARE = 1e-6
+LEAST_GAIN = 8.0
+PRIOR = 1.0
 SLICE_BYTES = 12 << 20
-SYMBOLS = 0x110000  # all code points; blanks inside words cannot occur and mark ends instead
-BLANK, END = ord(" "), ord("\n")
-FACTORS = mixed(np.arange(101, 101 + DEPTH)) | np.uint64(1)
+HASH_SEED = 42
+END = xxhash.xxh64_intdigest(b"\n", HASH_SEED)  # no word is a line break
 
 
-def symbols_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word between two blanks as code points, each symbol's place in its word, and where words start."""
-    texts = [f" {word} " for word in words.to_pylist()]
-    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    starts = np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64)))
-    return codes, np.arange(len(codes)) - np.repeat(starts[:-1], np.diff(starts)), starts
-
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``word`` and its count ``n`` over all texts, with A-Z in lower case."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, max_bytes=SLICE_BYTES):
+            codes, words = word_codes(split_words(filled(part["text"]), lower=True)[1])
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(codes, minlength=len(words)))], names=["word", "n"])
 
-def longer(contexts: np.ndarray, codes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Context hashes for symbols ``at``, one character longer than before."""
-    return contexts + (codes[at - length].astype(np.uint64) + np.uint64(1)) * FACTORS[length - 1]
+    return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the wanted values in sorted keys, and whether they are there."""
-    places = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    return places, keys[places] == wanted if len(keys) else np.zeros(len(wanted), bool)
+def hashed(words: pa.Array) -> np.ndarray:
+    """The hash of each word that Spark's ``xxhash64`` gives as well, unsigned."""
+    return np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
 
 
-def pair_key(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return mixed(contexts) + mixed(symbols + 3)
+@dataclass
+class Tokens:
+    """The tokens of some texts in a row: an end, then each text's words with an end behind them."""
+
+    hashes: np.ndarray
+    place: np.ndarray
+    starts: np.ndarray
+    codes: np.ndarray
+    words: pa.Array
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        word_starts, found = split_words(filled(texts), lower=True)
+        codes, words = word_codes(found)
+        n = np.diff(word_starts) + 1
+        starts = 1 + np.concatenate(([0], np.cumsum(n)))
+        all_codes = np.full(starts[-1], len(words))
+        is_word = np.ones(starts[-1], bool)
+        is_word[starts - 1] = False
+        all_codes[is_word] = codes
+        place = np.arange(starts[-1]) - np.repeat(np.concatenate(([0], starts[:-1])), np.concatenate(([1], n)))
+        return cls(np.append(hashed(words), np.uint64(END))[all_codes], place, starts, all_codes, words)
+
+
+def run_keys(before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Keys of runs of tokens one longer than those that ``before`` names, which end one token earlier."""
+    return mixed(before) + hashes * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 @dataclass
-class Level:
-    """Contexts of one length: their hashes and totals, whether the tree keeps them, and the counts behind them."""
+class Runs:
+    """Frequent runs of tokens of one length: keys, counts, and how often all but the last token occur."""
 
-    contexts: np.ndarray
-    totals: np.ndarray
-    retained: np.ndarray
-    pairs: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
+    context_counts: np.ndarray
 
 
 @dataclass
-class SuffixTree:
-    levels: list[Level] = field(default_factory=list)
-
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """log10 of the probability of each word and the blank behind it, after a blank."""
-        codes, place, starts = symbols_of(words)
-        at = np.flatnonzero(place)
-        chance = self._chances(codes, place, at)
-        total = np.zeros(len(codes))
-        total[at] = np.log10(chance)
-        return sums(total, starts)
-
-    def end_score(self) -> float:
-        """log10 of the probability that the text ends where a word could begin."""
-        return float(np.log10(self._chances(np.array([BLANK, END]), np.array([0, 1]), np.array([1]))[0]))
-
-    def _chances(self, codes: np.ndarray, place: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Each symbol's probability in the state of its longest retained context.
-
-        A state's counts are smoothed with the distribution of the next shorter state, and the
-        empty context's with an equal chance for every code point, so all sum to one.
-        """
-        result = np.full(len(at), 1 / SYMBOLS)
-        live, contexts = np.arange(len(at)), np.zeros(len(at), np.uint64)
-        for length, level in enumerate(self.levels):
-            if length:
-                deep = place[at[live]] >= length
-                live, contexts = live[deep], contexts[deep]
-                contexts = longer(contexts, codes, at[live], length)
-            row, known = find(level.contexts, contexts)
-            live, contexts, row = live[known], contexts[known], row[known]
-            use = level.retained[row]
-            where, row = live[use], row[use]
-            pair, seen = find(level.pairs, pair_key(contexts[use], codes[at[where]]))
-            count = np.where(seen, level.counts[pair], 0) if len(level.counts) else 0
-            result[where] = (count + PRIOR * result[where]) / (level.totals[row] + PRIOR)
-        return result
+class States:
+    """Retained contexts of one length: keys, counts, and the count left for words not seen often there."""
 
+    keys: np.ndarray
+    counts: np.ndarray
+    rest: np.ndarray
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """``word`` and its count ``n`` over all texts, with A-Z in lower case."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, max_bytes=SLICE_BYTES):
-            codes, words = word_codes(split_words(filled(part["text"]), lower=True)[1])
-            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(codes, minlength=len(words)))], names=["word", "n"])
 
-    return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def frequent_runs(training: DataFrame, shorter: Runs, size: int, least: float) -> pd.DataFrame:
+    """Runs of ``size`` tokens that occur ``least`` times, with the keys of their two shorter parts.
 
+    Both parts of a frequent run are frequent, so only such runs are counted.  Fewer than
+    ``1 / FREQUENT_SHARE`` runs can reach the share that ``least`` stands for.
+    """
+    keys = training.sparkSession.sparkContext.broadcast(shorter.keys)
 
-def context_counts(words: DataFrame, length: int, above: list[np.ndarray]) -> DataFrame:
-    """How often each symbol follows each context of one length whose shorter contexts are all frequent."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, place, starts = symbols_of(batch["word"])
-            weights = np.repeat(batch["n"].to_numpy(), np.diff(starts))
-            at = np.flatnonzero(place >= max(length, 1))
-            contexts = np.zeros(len(at), np.uint64)
-            for size, frequent in enumerate(above):
-                if size:
-                    contexts = longer(contexts, codes, at, size)
-                known = find(frequent, contexts)[1]
-                at, contexts = at[known], contexts[known]
-            parents = contexts
-            if length:
-                contexts = longer(contexts, codes, at, length)
-            found = pd.DataFrame({"context": contexts.view(np.int64), "parent": parents.view(np.int64),
-                                  "symbol": codes[at], "n": weights[at]})
-            yield pa.RecordBatch.from_pandas(
-                found.groupby(["context", "parent", "symbol"], as_index=False, sort=False)["n"].sum(), preserve_index=False)
-
-    schema = "context long, parent long, symbol long, n long"
-    return words.select("word", "n").mapInArrow(count, schema).groupBy("context", "parent", "symbol").agg(F.sum("n").alias("n"))
-
-
-def suffix_tree(words: DataFrame, texts: int) -> SuffixTree:
-    """Learn the tree from word counts and the number of texts, one context length at a time.
-
-    A context must precede at least ``LEAST_SHARE`` of all symbols, so each length has at most
-    ``1 / LEAST_SHARE`` contexts whatever the corpus size, and the tree can go to every task.  It
-    is retained if its distribution gains ``LEAST_GAIN`` nats over its parent's on the corpus.
+        for part in slices(batches, max_bytes=SLICE_BYTES):
+            tokens = Tokens.of(part["text"])
+            run = tokens.hashes
+            for _ in range(size - 2):
+                run = np.append(np.uint64(0), run_keys(run[:-1], tokens.hashes[1:]))
+            known = find(keys.value, run)[1]
+            at = 1 + np.flatnonzero(known[1:] & known[:-1] & (tokens.place[1:] >= size - 2))
+            found = pd.DataFrame({"run": run_keys(run[at - 1], tokens.hashes[at]).view(np.int64),
+                                  "context": run[at - 1].view(np.int64), "tail": run[at].view(np.int64)})
+            counted = found.groupby(["run", "context", "tail"], sort=False).size().reset_index(name="n")
+            yield pa.RecordBatch.from_pandas(counted, preserve_index=False)
+
+    return (training.select("text").mapInArrow(count, "run long, context long, tail long, n long")
+            .groupBy("run", "context", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas())
+
+
+def longer_states(found: pd.DataFrame, shorter: Runs) -> tuple[Runs, States]:
+    """The runs as a table, and those of their contexts that a divergence test retains.
+
+    A context stays if its distribution gains ``LEAST_GAIN`` nats over the shorter context's on
+    the training texts; words below the frequency limit count as one.
     """
-    tree = SuffixTree()
-    size = words.agg(F.coalesce(F.sum(F.col("n") * (F.length("word") + 1)), F.lit(0))).first()[0] + texts
-    for length in range(DEPTH + 1):
-        counted = context_counts(words, length, [level.contexts for level in tree.levels])
-        totals = counted.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_SHARE * size)
-        rows = counted.join(totals, "context").toPandas()
-        if length < 2 and texts:  # a text ends after the blank behind its last word
-            context = int(np.uint64(0) if not length else longer(np.zeros(1, np.uint64), np.array([BLANK, END]), np.array([1]), 1)[0])
-            signed = context - (1 << 64) if context >> 63 else context
-            rows = pd.concat([rows, pd.DataFrame({"context": [signed], "parent": [0], "symbol": [END], "n": [texts]})])
-        if not len(rows):
-            break
-        contexts = rows["context"].to_numpy(np.int64).view(np.uint64)
-        counts, symbols = rows["n"].to_numpy(np.int64), rows["symbol"].to_numpy(np.int64)
-        keys, inverse = np.unique(contexts, return_inverse=True)
-        total = np.bincount(inverse, counts)
-        retained = np.ones(len(keys), bool)
-        if length:
-            above = tree.levels[-1]
-            parents = rows["parent"].to_numpy(np.int64).view(np.uint64)
-            shorter = above.counts[find(above.pairs, pair_key(parents, symbols))[0]] / above.totals[find(above.contexts, parents)[0]]
-            retained = np.bincount(inverse, counts * np.log(counts / total[inverse] / shorter)) >= LEAST_GAIN
-        pairs = pair_key(contexts, symbols)
-        order = np.argsort(pairs)
-        tree.levels.append(Level(keys, total, retained, pairs[order], counts[order]))
-    return tree
+    run, context, tail = (found[c].to_numpy(np.int64).view(np.uint64) for c in ("run", "context", "tail"))
+    n = found["n"].to_numpy(np.float64)
+    keys, inverse = np.unique(context, return_inverse=True)
+    totals = shorter.counts[find(shorter.keys, keys)[0]].astype(np.float64)
+    row = find(shorter.keys, tail)[0]
+    expected = shorter.counts[row] / shorter.context_counts[row]
+    often = np.bincount(inverse, n, len(keys))
+    rest = np.maximum(totals - often, 0)
+    rest_expected = np.maximum(1 - np.bincount(inverse, expected, len(keys)), 1e-12)
+    gain = np.bincount(inverse, n * np.log(n / totals[inverse] / expected), len(keys))
+    gain += rest * np.log(np.maximum(rest / totals, 1e-12) / rest_expected)
+    kept = gain >= LEAST_GAIN
+    order = np.argsort(run)
+    return (Runs(run[order], found["n"].to_numpy(np.int64)[order], totals[inverse][order]),
+            States(keys[kept], totals[kept], rest[kept]))
+
+
+@dataclass
+class SuffixTree:
+    """Single words first, then the runs and states of each context length."""
+
+    runs: list[Runs]
+    states: list[States]
+    spelling: SpellingTree
+    new_words: int
+    weight: float
+
+    def unseen(self, words: pa.Array) -> np.ndarray:
+        """log10 of the chance of each word as one that the training texts do not hold."""
+        return self.spelling.word_scores(words) + np.log10(self.new_words / self.weight)
+
+    def scores(self, tokens: Tokens) -> np.ndarray:
+        """log10 of each token's chance; words outside the frequent ones are taken as new."""
+        singles = self.runs[0]
+        distinct = np.append(hashed(tokens.words), np.uint64(END))
+        row, known = find(singles.keys, distinct)
+        chance = np.append(self.unseen(tokens.words), -np.inf)
+        if len(singles.keys):
+            chance[known] = np.logaddexp2(chance[known] * np.log2(10), np.log2((singles.counts[row[known]] + 1) / self.weight)) / np.log2(10)
+        if not known[-1]:
+            chance[-1] = -np.log10(self.weight)
+        score, run = chance[tokens.codes], tokens.hashes
+        for size, (runs, states) in enumerate(zip(self.runs[1:], self.states, strict=True), 1):
+            row, held = find(states.keys, run[:-1])
+            at = 1 + np.flatnonzero(held & (tokens.place[1:] >= size - 1))
+            row = row[at - 1]
+            keys = run_keys(run[at - 1], tokens.hashes[at])
+            pair, seen = find(runs.keys, keys)
+            count = np.where(seen, runs.counts[pair], 0) if len(runs.keys) else np.zeros(len(at))
+            total = np.log10(states.counts[row] + PRIOR)
+            shared = score[at] + np.log10(states.rest[row] + PRIOR)
+            score[at] = np.where(count > 0, np.log10(np.maximum(count, 1) + 10 ** np.minimum(shared, 300)), shared) - total
+            run = np.append(np.uint64(0), run_keys(run[:-1], tokens.hashes[1:]))
+        return score
 
 
 def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -194,42 +197,57 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     training = texts.where("NOT held_out")
     n_texts = training.count()
     words = stored(word_counts(training), "word-counts")
-    distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    distinct, once, total = words.agg(F.count("*"), F.count_if(F.col("n") == 1), F.coalesce(F.sum("n"), F.lit(0))).first()
     total, distinct = total + n_texts, distinct + (n_texts > 0)
-    keyed = words.select(F.xxhash64("word").alias("key"), "n")
-    is_frequent = F.col("n") >= FREQUENT_SHARE * total
-    top = keyed.where(is_frequent).toPandas().sort_values("key")
-    model = spark.sparkContext.broadcast((suffix_tree(words, n_texts), top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+    least = FREQUENT_SHARE * total
+    top = words.where(F.col("n") >= least).select(F.xxhash64("word").alias("key"), "n").toPandas()
+    ends = [n_texts] * (n_texts > 0)
+    keys = np.append(top["key"].to_numpy(np.int64).view(np.uint64), np.array([END] * len(ends), np.uint64))
+    order = np.argsort(keys)
+    runs = [Runs(keys[order], np.append(top["n"].to_numpy(np.int64), np.array(ends, np.int64))[order], np.full(len(keys), total))]
+    states = []
+    for size in range(2, DEPTH + 2):
+        found, kept = longer_states(frequent_runs(training, runs[-1], size, max(least, 2)), runs[-1])
+        runs.append(found)
+        states.append(kept)
+    tree = SuffixTree(runs, states, spelling_tree(words), once + 1, float(total + distinct + once + 1))
+    model = spark.sparkContext.broadcast(tree)
+
+    def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            n = part["n"].to_numpy()
+            unseen = model.value.unseen(part["word"])
+            gain = np.log10((n + 1) / model.value.weight + 10 ** unseen) - unseen
+            yield pa.RecordBatch.from_arrays([pa.array(hashed(part["word"]).view(np.int64)), part["n"], pa.array(gain)],
+                                             names=["key", "n", "gain"])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, counts = model.value
-        end = tree.end_score()
+        singles = model.value.runs[0]
         for part in slices(batches, max_bytes=SLICE_BYTES):
-            starts, found = split_words(filled(part["text"]), lower=True)
-            codes, words = word_codes(found)
-            hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words.cast(pa.binary()).to_pylist()),
-                                 np.uint64, len(words)).view(np.int64)
-            row, known = find(keys, hashes)
-            base = np.zeros(len(words))
-            base[known] = np.log10(counts[row[known]] + 1)
-            rare = ~known[codes]
-            rare_starts = np.concatenate(([0], np.cumsum(rare)))[starts]
+            tokens = Tokens.of(part["text"])
+            row, known = find(singles.keys, np.append(hashed(tokens.words), np.uint64(END)))
+            base = np.where(known, np.log10(singles.counts[row] + 1), 0) if len(singles.keys) else np.zeros(len(known))
+            rare = ~known[tokens.codes] & (tokens.codes < len(tokens.words))
+            rare_starts = np.concatenate(([0], np.cumsum(rare)))[tokens.starts]
             yield pa.RecordBatch.from_arrays([
-                part["doc_id"], part["held_out"], pa.array(np.diff(starts) + 1),
-                pa.array(sums(known[codes].astype(np.int64), starts) + (n_texts > 0)),
-                pa.array(sums(base[codes], starts) + np.log10(n_texts + 1)),
-                pa.array(sums(tree.word_scores(words)[codes], starts) + end),
-                pa.ListArray.from_arrays(pa.array(rare_starts, pa.int32()), pa.array(hashes[codes[rare]])),
+                part["doc_id"], part["held_out"], pa.array(np.diff(tokens.starts)),
+                pa.array(sums(known[tokens.codes].astype(np.int64), tokens.starts)),
+                pa.array(sums(base[tokens.codes], tokens.starts)),
+                pa.array(sums(model.value.scores(tokens), tokens.starts)),
+                pa.ListArray.from_arrays(pa.array(rare_starts, pa.int32()), pa.array(tokens.hashes[rare].view(np.int64))),
             ], names=["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = stored(texts.mapInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"),
         "text-scores")
-    rare = (scored.select("doc_id", F.explode("rare").alias("key")).join(keyed.where(~is_frequent), "key")
-            .groupBy(F.col("doc_id").alias("of_doc")).agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain")))
+    less_frequent = words.where(F.col("n") < least).mapInArrow(rare_words, "key long, n long, gain double")
+    rare = (scored.select("doc_id", F.explode("rare").alias("key")).join(less_frequent, "key")
+            .groupBy(F.col("doc_id").alias("of_doc"))
+            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum("gain").alias("gain")))
     unit = float(np.log10(total + distinct + 1))
     return scored.join(rare, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"),
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))
