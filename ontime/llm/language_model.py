@@ -22,7 +22,7 @@ from ontime.llm.tables import stored
 from ontime.llm.words import filled, find, mixed, slices, split_words, sums, word_codes
 
 DEPTH = 2
-FREQUENT_SHARE = 1e-6
+FREQUENT_SHARE = 4e-6
 LEAST_GAIN = 8.0
 PRIOR = 1.0
 SLICE_BYTES = 12 << 20
@@ -95,25 +95,40 @@ class States:
 def frequent_runs(training: DataFrame, shorter: Runs, size: int, least: float) -> pd.DataFrame:
     """Runs of ``size`` tokens that occur ``least`` times, with the keys of their two shorter parts.
 
-    Both parts of a frequent run are frequent, so only such runs are counted.  Fewer than
-    ``1 / FREQUENT_SHARE`` runs can reach the share that ``least`` stands for.
+    Both parts of a frequent run are frequent, and in some slice of the texts the run reaches its
+    share of the tokens.  One pass finds the runs that do so; a second counts those in full.
     """
-    keys = training.sparkSession.sparkContext.broadcast(shorter.keys)
+    context = training.sparkSession.sparkContext
+    keys = context.broadcast(shorter.keys)
+
+    def places(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tokens = Tokens.of(part["text"])
+        run = tokens.hashes
+        for _ in range(size - 2):
+            run = np.append(np.uint64(0), run_keys(run[:-1], tokens.hashes[1:]))
+        known = find(keys.value, run)[1]
+        at = 1 + np.flatnonzero(known[1:] & known[:-1] & (tokens.place[1:] >= size - 2))
+        return run_keys(run[at - 1], tokens.hashes[at]), run[at - 1], run[at]
+
+    def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, max_bytes=SLICE_BYTES):
+            runs = places(part)[0]
+            found, n = np.unique(runs, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[n >= FREQUENT_SHARE * len(runs)].view(np.int64))], names=["run"])
+
+    texts = training.select("text")
+    proposed = texts.mapInArrow(propose, "run long").distinct().toPandas()["run"].to_numpy(np.int64)
+    candidates = context.broadcast(np.sort(proposed.view(np.uint64)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, max_bytes=SLICE_BYTES):
-            tokens = Tokens.of(part["text"])
-            run = tokens.hashes
-            for _ in range(size - 2):
-                run = np.append(np.uint64(0), run_keys(run[:-1], tokens.hashes[1:]))
-            known = find(keys.value, run)[1]
-            at = 1 + np.flatnonzero(known[1:] & known[:-1] & (tokens.place[1:] >= size - 2))
-            found = pd.DataFrame({"run": run_keys(run[at - 1], tokens.hashes[at]).view(np.int64),
-                                  "context": run[at - 1].view(np.int64), "tail": run[at].view(np.int64)})
-            counted = found.groupby(["run", "context", "tail"], sort=False).size().reset_index(name="n")
-            yield pa.RecordBatch.from_pandas(counted, preserve_index=False)
-
-    return (training.select("text").mapInArrow(count, "run long, context long, tail long, n long")
+            runs, before, tail = places(part)
+            wanted = np.flatnonzero(find(candidates.value, runs)[1])
+            found, first, n = np.unique(runs[wanted], return_index=True, return_counts=True)
+            columns = (found, before[wanted][first], tail[wanted][first], n)
+            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["run", "context", "tail", "n"])
+
+    return (texts.mapInArrow(count, "run long, context long, tail long, n long")
             .groupBy("run", "context", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas())
 
 
@@ -159,11 +174,11 @@ class SuffixTree:
         singles = self.runs[0]
         distinct = np.append(hashed(tokens.words), np.uint64(END))
         row, known = find(singles.keys, distinct)
-        chance = np.append(self.unseen(tokens.words), -np.inf)
+        chance = np.full(len(distinct), -np.log10(self.weight))
+        new = np.flatnonzero(~known[:-1])
+        chance[new] = self.unseen(tokens.words.take(pa.array(new)))
         if len(singles.keys):
-            chance[known] = np.logaddexp2(chance[known] * np.log2(10), np.log2((singles.counts[row[known]] + 1) / self.weight)) / np.log2(10)
-        if not known[-1]:
-            chance[-1] = -np.log10(self.weight)
+            chance[known] += np.log10(singles.counts[row[known]] + 1)
         score, run = chance[tokens.codes], tokens.hashes
         for size, (runs, states) in enumerate(zip(self.runs[1:], self.states, strict=True), 1):
             row, held = find(states.keys, run[:-1])
@@ -217,7 +232,7 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
         for part in batches:
             n = part["n"].to_numpy()
             unseen = model.value.unseen(part["word"])
-            gain = np.log10((n + 1) / model.value.weight + 10 ** unseen) - unseen
+            gain = np.log10((n + 1) / model.value.weight) - unseen
             yield pa.RecordBatch.from_arrays([pa.array(hashed(part["word"]).view(np.int64)), part["n"], pa.array(gain)],
                                              names=["key", "n", "gain"])
 

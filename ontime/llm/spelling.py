@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from ontime.llm.words import find, mixed, sums
 
-DEPTH = 8
-LEAST_SHARE = 1e-5
+DEPTH = 4
+LEAST_SHARE = 1e-4
 LEAST_GAIN = 8.0
 PRIOR = 4.0
 SYMBOLS = 0x110000  # all code points; blanks inside words cannot occur and mark ends instead
