@@ -22,7 +22,8 @@ from ontime.llm.tables import stored
 from ontime.llm.words import filled, find, mixed, slices, split_words, sums, word_codes
 
 DEPTH = 2
-FREQUENT_SHARE = 4e-6
+FREQUENT_SHARE = 2e-6
+TOKENS_A_TASK = 2_000_000
 LEAST_GAIN = 8.0
 PRIOR = 1.0
 SLICE_BYTES = 12 << 20
@@ -117,7 +118,8 @@ def frequent_runs(training: DataFrame, shorter: Runs, size: int, least: float) -
             yield pa.RecordBatch.from_arrays([pa.array(found[n >= FREQUENT_SHARE * len(runs)].view(np.int64))], names=["run"])
 
     texts = training.select("text")
-    proposed = texts.mapInArrow(propose, "run long").distinct().toPandas()["run"].to_numpy(np.int64)
+    tasks = max(1, int(least / FREQUENT_SHARE) // TOKENS_A_TASK)  # few tokens would make every run look frequent
+    proposed = texts.coalesce(tasks).mapInArrow(propose, "run long").distinct().toPandas()["run"].to_numpy(np.int64)
     candidates = context.broadcast(np.sort(proposed.view(np.uint64)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +150,7 @@ def longer_states(found: pd.DataFrame, shorter: Runs) -> tuple[Runs, States]:
     rest = np.maximum(totals - often, 0)
     rest_expected = np.maximum(1 - np.bincount(inverse, expected, len(keys)), 1e-12)
     gain = np.bincount(inverse, n * np.log(n / totals[inverse] / expected), len(keys))
-    gain += rest * np.log(np.maximum(rest / totals, 1e-12) / rest_expected)
+    gain = gain + rest * np.log(np.maximum(rest / totals, 1e-12) / rest_expected)
     kept = gain >= LEAST_GAIN
     order = np.argsort(run)
     return (Runs(run[order], found["n"].to_numpy(np.int64)[order], totals[inverse][order]),

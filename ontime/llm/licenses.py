@@ -45,15 +45,15 @@ def word_pairs(text: Column) -> Column:
 
 
 def license_notices(documents: DataFrame, templates: DataFrame | None = None, least: float = 0.8) -> DataFrame:
-    """Licences that a document names: ``doc_id``, ``license``, ``n_notices`` and the best ``similarity``.
+    """Licences that a document names: ``doc_id``, ``license`` and the best ``similarity``.
 
     Each line, and each paragraph of several lines, is compared with the templates by the Dice
     coefficient over distinct word pairs.  A coefficient of ``least`` or more bounds the ratio of
     the sizes, so only templates of a fitting size are compared: each template is joined under
     every size that it allows.
 
-    Documents without a notice have no row, and so have NULL and empty texts.  Repeated rows add
-    to the count of their ``doc_id``.  Templates of fewer than two words match nothing.  Either
+    Documents without a notice have no row, and so have NULL and empty texts.  Repeated rows
+    of a ``doc_id`` count as one.  Templates of fewer than two words match nothing.  Either
     table may be empty.
     """
     templates = notices(documents.sparkSession) if templates is None else templates
@@ -75,5 +75,5 @@ def license_notices(documents: DataFrame, templates: DataFrame | None = None, le
         units.join(sized, "n_pairs").select("doc_id", "license", dice.alias("similarity"))
         .where(F.col("similarity") >= least)
         .groupBy("doc_id", "license")
-        .agg(F.count("*").alias("n_notices"), F.max("similarity").alias("similarity"))
+        .agg(F.max("similarity").alias("similarity"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ontime.llm.words import find, mixed, sums
 
-DEPTH = 4
+DEPTH = 3
 LEAST_SHARE = 1e-4
 LEAST_GAIN = 8.0
 PRIOR = 4.0

@@ -125,7 +125,7 @@ class PrefixCounter:
             units = UNIT.findall(text, at, special.start())
             found += map(self.unit_steps, units)
             before = units[-1] if units else ""
-            tokens = lambda piece: sum(self.char_counts(p)[-1] for p in PIECE.findall(piece))
+            tokens = lambda piece: sum(self.char_counts(p)[-1] for p in PIECE.findall(piece))
             counts = [tokens(before + special[0][:n]) - tokens(before) for n in range(1, len(special[0]))]
             found.append(changes([*counts, 1]))
             at = special.end()
