@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ontime.llm.columns import once
 from ontime.llm.line_dedup import text_lines
+from ontime.operators.joins import broadcast_if_small
 
 # Licence names with the wording of their usual notices.
 NOTICES = (
@@ -72,7 +73,7 @@ def license_notices(documents: DataFrame, templates: DataFrame | None = None, le
     )
     dice = 2 * F.size(F.array_intersect("pairs", "wanted")) / (F.size("pairs") + m)
     return (
-        units.join(sized, "n_pairs").select("doc_id", "license", dice.alias("similarity"))
+        units.join(broadcast_if_small(sized), "n_pairs").select("doc_id", "license", dice.alias("similarity"))
         .where(F.col("similarity") >= least)
         .groupBy("doc_id", "license")
         .agg(F.max("similarity").alias("similarity"))
