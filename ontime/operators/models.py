@@ -105,17 +105,10 @@ class MedianDelayModel:
         return out.withColumn(name, guess.cast("double")).drop(*[f"_m{i}" for i in range(len(self.tables))])
 
 
-def fit_days_model(history: DataFrame, levels=DAYS_LEVELS, min_rows: int = 30,
-                   recent_months: int = 12) -> MedianDelayModel:
-    """Fit the backed-off median model on delivered orders of the last ``recent_months``.
-
-    Only recent history is used because delay levels drift; the window ends
-    at the latest order date in ``history`` (one scalar read back).
-    """
+def fit_days_model(history: DataFrame, levels=DAYS_LEVELS, min_rows: int = 30) -> MedianDelayModel:
+    """Fit the backed-off median model on all delivered orders of ``history``."""
     delivered = history.where(F.col("delivery_date").isNotNull())
-    latest = delivered.agg(F.max("order_date")).first()[0]
-    recent = delivered.where(F.col("order_date") > F.add_months(F.lit(latest), -recent_months))
-    train = order_time_features(recent).withColumn("_d", dl.delay_days())
+    train = order_time_features(delivered).withColumn("_d", dl.delay_days())
     tables = []
     for i, level in enumerate(levels):
         t = (train.groupBy(*level).agg(F.percentile("_d", 0.5).alias(f"_m{i}"), F.count(F.lit(1)).alias("_n"))

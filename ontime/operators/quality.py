@@ -126,7 +126,10 @@ def dedupe_projected(df: DataFrame, keep: list[str], landed: str = "recorded_at"
 
 def delay_alerts(df: DataFrame, severe_after: int = 3, min_severity: str = "moderate",
                  keep=("order_id", "city", "carrier", "expected_date", "delivery_date")) -> DataFrame:
-    """One alert per distinct late record of at least ``min_severity``.
+    """One alert per distinct delivered record of at least ``min_severity``.
+
+    ``low`` takes every delivered order, ``moderate`` the late ones, ``high`` those more than
+    ``severe_after`` days late; other values are refused.
 
     Replays (rows equal but for ``recorded_at``) alert once, at the earliest
     landing time.  The late filter runs before de-duplication - both depend
@@ -134,7 +137,10 @@ def delay_alerts(df: DataFrame, severe_after: int = 3, min_severity: str = "mode
     fingerprint and the ``keep`` columns.
     """
     d = dl.delay_days()
-    late = df.where(d > (0 if min_severity == "moderate" else severe_after))
+    chosen = {"low": d.isNotNull(), "moderate": d > 0, "high": d > severe_after}
+    if min_severity not in chosen:
+        raise ValueError(f"min_severity is one of {', '.join(chosen)}, not {min_severity!r}")
+    late = df.where(chosen[min_severity])
     cols = list(dict.fromkeys(list(keep) + ["expected_date", "delivery_date"]))
     unique = dedupe_projected(late, cols)
     return (unique.withColumn("delay_days", dl.delay_days())

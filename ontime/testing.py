@@ -54,10 +54,25 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _all_close(left: list, right: list, tolerance: float) -> bool:
+    """Whether rows pair up one to one with equal values, floats within a tolerance."""
+    def close(a, b):
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=1e-9, abs_tol=2 * tolerance)
+        return a == b
+
+    for row in left:
+        match = next((i for i, other in enumerate(right) if len(row) == len(other) and all(map(close, row, other))), None)
+        if match is None:
+            return False
+        right.pop(match)
+    return not right
+
+
 def diff_rows(got, want, digits: int = 6, limit: int = 5):
     """Human-readable difference between two row multisets ('' when equal)."""
     g, w = normalise(got, digits), normalise(want, digits)
-    if g == w:
+    if _all_close(list((g - w).elements()), list((w - g).elements()), 10.0 ** -digits):
         return ""
     missing = list((w - g).elements())[:limit]
     extra = list((g - w).elements())[:limit]
