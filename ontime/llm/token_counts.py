@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
@@ -25,6 +26,10 @@ PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # A run of blanks stays with what follows, because its split changes once a character follows.
 UNIT = regex.compile(r"""(?:\s*[^\S ])?(?:'s|'t|'re|'ve|'m|'ll|'d)|\s*(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+""")
 PLAIN = regex.compile(r""" ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}']+)|\s+""")
+# Units between blanks, found faster, for texts whose only white space is spaces and line breaks.
+CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+BLANKS = regex.compile(r"\s*")
+OTHER_SPACE = re.compile(r"[^\S \n]")
 CACHED = 400_000
 
 
@@ -38,6 +43,21 @@ def byte_letters() -> dict[int, str]:
 LETTERS = byte_letters()
 
 
+class Chunks(dict):
+    """The steps of chunks of text, worked out at first use; long chunks are not kept."""
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        self.work_out = work_out
+
+    def __missing__(self, chunk: str) -> bytes:
+        steps = self.work_out(chunk)
+        if len(chunk) <= 64:
+            if len(self) >= CACHED:
+                self.clear()
+            self[chunk] = steps
+        return steps
+
+
 class PrefixCounter:
     """Token counts of all prefixes, by dynamic programming over the last token of each prefix."""
 
@@ -49,7 +69,8 @@ class PrefixCounter:
         specials = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.specials = regex.compile("|".join(map(regex.escape, specials))) if specials else None
         self.adjacent: dict[tuple[str, str], bool] = {}
-        self.units: dict[str, bytes] = {}
+        self.units = Chunks(lambda unit: changes(self.unit_counts(unit)))
+        self.chunks = Chunks(lambda chunk: b"".join(map(self.units.__getitem__, UNIT.findall(chunk))))
 
     def follows(self, before: str, token: str) -> bool:
         """Whether the two tokens stay as they are when they stand together."""
@@ -86,8 +107,8 @@ class PrefixCounter:
         """Token counts after each character of a unit, each as if the text ended there."""
         if PLAIN.fullmatch(unit):
             return self.char_counts(unit)
-        bare = unit.lstrip()
-        blanks = len(unit) - len(bare)
+        blanks = BLANKS.match(unit).end()  # str.lstrip would take control characters too
+        bare = unit[blanks:]
         if blanks and "'" not in bare:
             run = self.char_counts(unit[:blanks])
             joined = unit[blanks - 1] == " "
@@ -106,30 +127,22 @@ class PrefixCounter:
             counts.append(base + sum(self.char_counts(p)[-1] for p in pieces))
         return counts
 
-    def unit_steps(self, unit: str) -> bytes:
-        known = self.units.get(unit)
-        if known is None:
-            known = changes(self.unit_counts(unit))
-            if len(unit) <= 64:
-                if len(self.units) >= CACHED:
-                    self.units.clear()
-                self.units[unit] = known
-        return known
-
     def steps(self, text: str) -> bytes:
         """The change of the token count with each character, as signed bytes."""
         if self.specials is None or not self.specials.search(text):
-            return b"".join(map(self.unit_steps, UNIT.findall(text)))
+            if OTHER_SPACE.search(text):
+                return b"".join(map(self.units.__getitem__, UNIT.findall(text)))
+            return b"".join(map(self.chunks.__getitem__, CHUNK.findall(text)))
         found, at = [], 0
         for special in self.specials.finditer(text):
             units = UNIT.findall(text, at, special.start())
-            found += map(self.unit_steps, units)
+            found += map(self.units.__getitem__, units)
             before = units[-1] if units else ""
             tokens = lambda piece: sum(self.char_counts(p)[-1] for p in PIECE.findall(piece))
             counts = [tokens(before + special[0][:n]) - tokens(before) for n in range(1, len(special[0]))]
             found.append(changes([*counts, 1]))
             at = special.end()
-        found += map(self.unit_steps, UNIT.findall(text, at))
+        found += map(self.units.__getitem__, UNIT.findall(text, at))
         return b"".join(found)
 
 

@@ -157,6 +157,19 @@ def test_prefix_token_counts(documents, texts):
     assert all(tokens(r.fitting) <= 9 for r in token_counts.within_budget(documents, 9).collect())
 
 
+def test_prefix_token_counts_of_odd_characters():
+    vocabulary = token_counts.default_vocabulary()
+    tokenizer = token_counts.counter_of(open(vocabulary, encoding="utf-8").read())
+    library = token_counts.Tokenizer.from_file(vocabulary)
+    rng = random.Random(3)
+    pieces = ["a", "B", "7", "'", "s", "ll", "re", " ", " ", "\n", "\t", "\x1c", "\u00a0", "é", "٣", "一", "!", "<|endoftext|>"]
+    for _ in range(500):
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 14)))
+        steps = tokenizer.steps(text)
+        for end in range(len(text) + 1):
+            assert token_counts.prefix_tokens(steps, end) == len(library.encode(text[:end], add_special_tokens=False)), text[:end]
+
+
 @pytest.mark.parametrize(("text", "found"), [  # all made up for the test
     ("mail joe [at] site [dot] org now", ["joe [at] site [dot] org"]),
     ("call plus one five five five one two three four five six seven.", ["plus one five five five one two three four five six seven"]),
