@@ -32,13 +32,16 @@ END = xxhash.xxh64_intdigest(b"\n", HASH_SEED)  # no word is a line break
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
-    """``word`` and its count ``n`` over all texts, with A-Z in lower case."""
+    """Every ``word`` with its count ``n`` in the texts not ``held_out``, with A-Z in lower case."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, max_bytes=SLICE_BYTES):
-            codes, words = word_codes(split_words(filled(part["text"]), lower=True)[1])
-            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(codes, minlength=len(words)))], names=["word", "n"])
+            starts, found = split_words(filled(part["text"]), lower=True)
+            codes, words = word_codes(found)
+            taught = np.repeat(~part["held_out"].to_numpy(zero_copy_only=False), np.diff(starts))
+            n = np.bincount(codes[taught], minlength=len(words))
+            yield pa.RecordBatch.from_arrays([words, pa.array(n)], names=["word", "n"])
 
-    return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return documents.select("text", "held_out").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def hashed(words: pa.Array) -> np.ndarray:
@@ -172,15 +175,17 @@ class SuffixTree:
         return self.spelling.word_scores(words) + np.log10(self.new_words / self.weight)
 
     def scores(self, tokens: Tokens) -> np.ndarray:
-        """log10 of each token's chance; words outside the frequent ones are taken as new."""
+        """log10 of each token's chance, without the chance of a word's own where it is not frequent.
+
+        No run with such a word is frequent, so its own chance is a factor that can be added later.
+        """
         singles = self.runs[0]
         distinct = np.append(hashed(tokens.words), np.uint64(END))
         row, known = find(singles.keys, distinct)
-        chance = np.full(len(distinct), -np.log10(self.weight))
-        new = np.flatnonzero(~known[:-1])
-        chance[new] = self.unseen(tokens.words.take(pa.array(new)))
+        chance = np.zeros(len(distinct))
+        chance[-1] = -np.log10(self.weight)
         if len(singles.keys):
-            chance[known] += np.log10(singles.counts[row[known]] + 1)
+            chance[known] = np.log10((singles.counts[row[known]] + 1) / self.weight)
         score, run = chance[tokens.codes], tokens.hashes
         for size, (runs, states) in enumerate(zip(self.runs[1:], self.states, strict=True), 1):
             row, held = find(states.keys, run[:-1])
@@ -205,7 +210,7 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     probabilities of the whole text.
 
     Counts of frequent words go to every task: at most ``1 / FREQUENT_SHARE`` words can be
-    frequent.  All others meet their counts in a join.  A NULL or empty text is its end alone.
+    frequent.  All others meet their chances in a join, each worked out once.  A NULL or empty text is its end alone.
     Without training texts every word is unknown and characters are equally likely.  Repeated
     rows each get their result, and an empty table gives an empty one.
     """
@@ -213,11 +218,12 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where("NOT held_out")
     n_texts = training.count()
-    words = stored(word_counts(training), "word-counts")
-    distinct, once, total = words.agg(F.count("*"), F.count_if(F.col("n") == 1), F.coalesce(F.sum("n"), F.lit(0))).first()
+    words = stored(word_counts(texts), "word-counts")
+    taught = words.where("n > 0")
+    distinct, once, total = taught.agg(F.count("*"), F.count_if(F.col("n") == 1), F.coalesce(F.sum("n"), F.lit(0))).first()
     total, distinct = total + n_texts, distinct + (n_texts > 0)
     least = FREQUENT_SHARE * total
-    top = words.where(F.col("n") >= least).select(F.xxhash64("word").alias("key"), "n").toPandas()
+    top = taught.where(F.col("n") >= least).select(F.xxhash64("word").alias("key"), "n").toPandas()
     ends = [n_texts] * (n_texts > 0)
     keys = np.append(top["key"].to_numpy(np.int64).view(np.uint64), np.array([END] * len(ends), np.uint64))
     order = np.argsort(keys)
@@ -227,16 +233,17 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
         found, kept = longer_states(frequent_runs(training, runs[-1], size, max(least, 2)), runs[-1])
         runs.append(found)
         states.append(kept)
-    tree = SuffixTree(runs, states, spelling_tree(words), once + 1, float(total + distinct + once + 1))
+    tree = SuffixTree(runs, states, spelling_tree(taught), once + 1, float(total + distinct + once + 1))
     model = spark.sparkContext.broadcast(tree)
 
     def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             n = part["n"].to_numpy()
-            unseen = model.value.unseen(part["word"])
-            gain = np.log10((n + 1) / model.value.weight) - unseen
-            yield pa.RecordBatch.from_arrays([pa.array(hashed(part["word"]).view(np.int64)), part["n"], pa.array(gain)],
-                                             names=["key", "n", "gain"])
+            chance = np.log10((n + 1) / model.value.weight)
+            new = np.flatnonzero(n == 0)
+            chance[new] = model.value.unseen(part["word"].take(pa.array(new)))
+            yield pa.RecordBatch.from_arrays([pa.array(hashed(part["word"]).view(np.int64)), part["n"], pa.array(chance)],
+                                             names=["key", "n", "chance"])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         singles = model.value.runs[0]
@@ -258,13 +265,14 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     scored = stored(texts.mapInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"),
         "text-scores")
-    less_frequent = words.where(F.col("n") < least).mapInArrow(rare_words, "key long, n long, gain double")
+    less_frequent = words.where((F.col("n") < least) | (F.col("n") == 0)).mapInArrow(rare_words, "key long, n long, chance double")
     rare = (scored.select("doc_id", F.explode("rare").alias("key")).join(less_frequent, "key")
             .groupBy(F.col("doc_id").alias("of_doc"))
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum("gain").alias("gain")))
+            .agg(F.count_if(F.col("n") > 0).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
+                 F.sum("chance").alias("chance")))
     unit = float(np.log10(total + distinct + 1))
     return scored.join(rare, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"),
-        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))
+        (F.col("score") + F.coalesce("chance", F.lit(0.0))).alias("score"))
