@@ -23,7 +23,9 @@ from ontime.llm.words import filled, find, mixed, slices, split_words, sums, wor
 
 DEPTH = 2
 FREQUENT_SHARE = 2e-6
-TOKENS_A_TASK = 2_000_000
+TOKENS_A_TASK = 5_000_000
+BUCKET_BITS = 21
+CHUNK = 1024
 LEAST_GAIN = 8.0
 PRIOR = 1.0
 SLICE_BYTES = 12 << 20
@@ -51,13 +53,16 @@ def hashed(words: pa.Array) -> np.ndarray:
 
 @dataclass
 class Tokens:
-    """The tokens of some texts in a row: an end, then each text's words with an end behind them."""
+    """The tokens of some texts in a row: an end, then each text's words with an end behind them.
+
+    ``distinct`` has the hash of each distinct token, the end last; ``codes`` are places in it.
+    """
 
     hashes: np.ndarray
     place: np.ndarray
     starts: np.ndarray
     codes: np.ndarray
-    words: pa.Array
+    distinct: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
@@ -70,7 +75,8 @@ class Tokens:
         is_word[starts - 1] = False
         all_codes[is_word] = codes
         place = np.arange(starts[-1]) - np.repeat(np.concatenate(([0], starts[:-1])), np.concatenate(([1], n)))
-        return cls(np.append(hashed(words), np.uint64(END))[all_codes], place, starts, all_codes, words)
+        distinct = np.append(hashed(words), np.uint64(END))
+        return cls(distinct[all_codes], place, starts, all_codes, distinct)
 
 
 def run_keys(before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -96,39 +102,59 @@ class States:
     rest: np.ndarray
 
 
+def crowded_buckets(runs: DataFrame, least: float) -> np.ndarray:
+    """Which buckets hold ``least`` runs or more, from each task's counts in ``CHUNK`` buckets as bytes."""
+    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums_: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                sums_[chunk] = sums_.get(chunk, 0) + np.frombuffer(counts, np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums_), pa.int32()), pa.array([(n >= least).tobytes() for n in sums_.values()], pa.binary())],
+            names=["chunk", "crowded"])
+
+    crowded = np.zeros(1 << BUCKET_BITS, bool).reshape(-1, CHUNK)
+    for chunk, marks in runs.repartition("chunk").mapInArrow(total, "chunk int, crowded binary").collect():
+        crowded[chunk] = np.frombuffer(marks, bool)
+    return crowded.ravel()
+
+
 def frequent_runs(training: DataFrame, shorter: Runs, size: int, least: float) -> pd.DataFrame:
     """Runs of ``size`` tokens that occur ``least`` times, with the keys of their two shorter parts.
 
-    Both parts of a frequent run are frequent, and in some slice of the texts the run reaches its
-    share of the tokens.  One pass finds the runs that do so; a second counts those in full.
+    Both parts of a frequent run are frequent, and so is the bucket that its hash falls into.  One
+    pass counts the runs of each bucket, whose number is fixed; a second counts each run of the
+    crowded buckets.
     """
     context = training.sparkSession.sparkContext
     keys = context.broadcast(shorter.keys)
+    shift = np.uint64(64 - BUCKET_BITS)
 
     def places(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         tokens = Tokens.of(part["text"])
         run = tokens.hashes
         for _ in range(size - 2):
             run = np.append(np.uint64(0), run_keys(run[:-1], tokens.hashes[1:]))
-        known = find(keys.value, run)[1]
+        known = find(keys.value, tokens.distinct)[1][tokens.codes] if size == 2 else find(keys.value, run)[1]
         at = 1 + np.flatnonzero(known[1:] & known[:-1] & (tokens.place[1:] >= size - 2))
         return run_keys(run[at - 1], tokens.hashes[at]), run[at - 1], run[at]
 
-    def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << BUCKET_BITS, np.int64)
         for part in slices(batches, max_bytes=SLICE_BYTES):
-            runs = places(part)[0]
-            found, n = np.unique(runs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found[n >= FREQUENT_SHARE * len(runs)].view(np.int64))], names=["run"])
+            held += np.bincount((places(part)[0] >> shift).astype(np.int64), minlength=len(held))
+        chunks = held.reshape(-1, CHUNK)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(chunks), dtype=np.int32)), pa.array([c.tobytes() for c in chunks])],
+                                         names=["chunk", "counts"])
 
     texts = training.select("text")
-    tasks = max(1, int(least / FREQUENT_SHARE) // TOKENS_A_TASK)  # few tokens would make every run look frequent
-    proposed = texts.coalesce(tasks).mapInArrow(propose, "run long").distinct().toPandas()["run"].to_numpy(np.int64)
-    candidates = context.broadcast(np.sort(proposed.view(np.uint64)))
+    tasks = max(1, int(least / FREQUENT_SHARE) // TOKENS_A_TASK)  # each task sends all of its buckets
+    crowded = context.broadcast(crowded_buckets(texts.coalesce(tasks).mapInArrow(fill, "chunk int, counts binary"), least))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, max_bytes=SLICE_BYTES):
             runs, before, tail = places(part)
-            wanted = np.flatnonzero(find(candidates.value, runs)[1])
+            wanted = np.flatnonzero(crowded.value[runs >> shift])
             found, first, n = np.unique(runs[wanted], return_index=True, return_counts=True)
             columns = (found, before[wanted][first], tail[wanted][first], n)
             yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["run", "context", "tail", "n"])
@@ -180,9 +206,8 @@ class SuffixTree:
         No run with such a word is frequent, so its own chance is a factor that can be added later.
         """
         singles = self.runs[0]
-        distinct = np.append(hashed(tokens.words), np.uint64(END))
-        row, known = find(singles.keys, distinct)
-        chance = np.zeros(len(distinct))
+        row, known = find(singles.keys, tokens.distinct)
+        chance = np.zeros(len(known))
         chance[-1] = -np.log10(self.weight)
         if len(singles.keys):
             chance[known] = np.log10((singles.counts[row[known]] + 1) / self.weight)
@@ -249,9 +274,9 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
         singles = model.value.runs[0]
         for part in slices(batches, max_bytes=SLICE_BYTES):
             tokens = Tokens.of(part["text"])
-            row, known = find(singles.keys, np.append(hashed(tokens.words), np.uint64(END)))
+            row, known = find(singles.keys, tokens.distinct)
             base = np.where(known, np.log10(singles.counts[row] + 1), 0) if len(singles.keys) else np.zeros(len(known))
-            rare = ~known[tokens.codes] & (tokens.codes < len(tokens.words))
+            rare = ~known[tokens.codes] & (tokens.codes < len(tokens.distinct) - 1)
             rare_starts = np.concatenate(([0], np.cumsum(rare)))[tokens.starts]
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"], part["held_out"], pa.array(np.diff(tokens.starts)),

@@ -78,6 +78,18 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the wanted values in sorted keys, and whether they are there."""
-    places = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    return places, keys[places] == wanted if len(keys) else np.zeros(len(wanted), bool)
+    """Places of the wanted values in sorted 64-bit hashes, and whether they are there (else the place is 0).
+
+    A table of the leading bits of all keys spares most absent values the search.
+    """
+    places, known = np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    if len(keys):
+        bits = min(24, len(keys).bit_length() + 4)
+        shift = np.uint64(64 - bits)
+        table = np.zeros(1 << bits, bool)
+        table[keys >> shift] = True
+        maybe = np.flatnonzero(table[wanted >> shift])
+        values = wanted[maybe]
+        found = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
+        places[maybe], known[maybe] = found, keys[found] == values
+    return places, known
