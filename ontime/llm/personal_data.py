@@ -69,7 +69,7 @@ def plain_spans(text: str) -> list[Span]:
     """Personal data written plainly: (kind, start, end) in code points, by start and then kind."""
     found = list(emails(text))
     for match in ADDRESS.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match[0].split("."))):
             found.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         if match.end() - match.start() <= 37:
