@@ -91,4 +91,21 @@ def reason_coverage(df: DataFrame, reasons: DataFrame, key: str = "carrier") ->
     return agg.withColumn("coverage", F.col("known_code") / F.col("late_orders") * F.lit(100.0))
 
 
+def recurring_causes(df: DataFrame, key: str = "zone") -> DataFrame:
+    """Runs of two or more consecutive weeks in which a group has late orders with the same cause code.
+
+    Weeks start on Monday and follow the promised date.  Rows without a group or a code are left out.
+    """
+    per = (_late(df).withColumn("reason", reason_key("delay_reason"))
+           .where(F.col(key).isNotNull() & (F.col("reason") != ""))
+           .groupBy(key, "reason", F.trunc("expected_date", "week").alias("week"))
+           .agg(F.count(F.lit(1)).alias("late_orders")))
+    nth = F.row_number().over(Window.partitionBy(key, "reason").orderBy("week"))
+    # Going back as many weeks as its number leads every week of a run to the same date.
+    return (per.withColumn("_run", F.date_sub("week", nth * 7)).groupBy(key, "reason", "_run")
+            .agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"),
+                 F.count(F.lit(1)).cast("int").alias("weeks"), F.sum("late_orders").alias("late_orders"))
+            .where("weeks >= 2").drop("_run"))
+
+
 delay_causes = cause_pareto

@@ -295,13 +295,13 @@ def _nearest(centres):
     return F.array_min(best)["i"]
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 11, max_rounds: int = 50) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 11, max_rounds: int = 1000) -> DataFrame:
     """K-means on (late share, early share, mean delay / 10), numbered by centroid late share.
 
     MLlib's k-means gives the starting partition; Lloyd rounds then continue
     until no member changes cluster, so every group ends nearest to the mean
-    of its own cluster.  Only the k centroids (k x 3 numbers) reach the Spark
-    driver between rounds.
+    of its own cluster; an error says so if that takes over ``max_rounds``.
+    Only the k centroids (k x 3 numbers) reach the Spark driver between rounds.
     """
     data = _scaled(profiles).cache()
     vec = VectorAssembler(inputCols=["late_share", "early_share", "_m10"], outputCol="features")
@@ -319,6 +319,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 11, max_rounds
             break
         checkpoint_root(assigned.sparkSession)
         assigned = moved.select(*data.columns, F.col("_n").alias("_c")).checkpoint(eager=True)
+    else:
+        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
     order = (assigned.groupBy("_c").agg(F.avg("late_share").alias("_ls"))
              .withColumn("cluster", (F.row_number().over(Window.orderBy("_ls", "_c")) - 1).cast("int")))
     return assigned.join(order, "_c").drop("_c", "_ls", "_x")

@@ -84,3 +84,21 @@ SELECT carrier, count(*) AS late_orders,
   (count(*) FILTER (WHERE reason IN (SELECT reason_code FROM delay_reasons)))::DOUBLE / count(*) * 100 AS coverage
 FROM l GROUP BY carrier
 """
+
+
+def zone_reason_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones where the same cause code recurs on late orders in consecutive weeks."""
+    return ca.recurring_causes(_read(spark, data_dir, "zone"))
+
+
+ZONE_REASON_RECURRENCE_SQL = f"""
+WITH w AS (SELECT zone, {REASON} AS reason, CAST(date_trunc('week', expected_date) AS DATE) AS week,
+             count(*) AS late_orders
+           FROM deliveries WHERE {D} > 0 AND zone IS NOT NULL AND {REASON} <> '' GROUP BY 1, 2, 3),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY zone, reason ORDER BY week) AS run FROM (
+  SELECT *, CASE WHEN lag(week) OVER (PARTITION BY zone, reason ORDER BY week) = week - 7 THEN 0 ELSE 1 END AS fresh
+  FROM w))
+SELECT zone, reason, min(week) AS first_week, max(week) AS last_week, CAST(count(*) AS INTEGER) AS weeks,
+  CAST(sum(late_orders) AS BIGINT) AS late_orders
+FROM s GROUP BY zone, reason, run HAVING count(*) >= 2
+"""

@@ -8,6 +8,8 @@ front end to read.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,7 +102,7 @@ def log_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     log = work_dir(spark, "run-log")
     for run_id in ("r1", "r2", "r2"):
         sinks.log_results(per_city, log, run_id)
-    return spark.read.parquet(log).select("run_id", "city", "avg_delay")
+    return sinks.read_results(spark, log, "city string, avg_delay double").select("run_id", "city", "avg_delay")
 
 
 LOG_RUN_RESULTS_SQL = f"""
@@ -123,12 +125,16 @@ def refresh_daily_metrics(orders: DataFrame, table: str, first_month: str, last_
     """Recompute the daily KPIs of months ``first_month``..``last_month`` and replace only them.
 
     The month filter reaches the Parquet reader, so only those months' orders
-    are read; every other partition of ``table`` stays byte-identical.
+    are read.  A month without orders now ends up empty; every other partition
+    of ``table`` stays byte-identical.
     """
-    lo = F.lit(first_month).cast("date")
-    hi = F.add_months(F.lit(last_month).cast("date"), 1)
-    part = orders.where((F.col("expected_date") >= lo) & (F.col("expected_date") < hi))
-    return sinks.replace_partitions(daily_metrics(part), table, ["month"])
+    month, last = date.fromisoformat(first_month), date.fromisoformat(last_month)
+    while month <= last:
+        after = (month + timedelta(days=31)).replace(day=1)
+        part = orders.where((F.col("expected_date") >= F.lit(month)) & (F.col("expected_date") < F.lit(after)))
+        sinks.replace_partition(daily_metrics(part).drop("month"), table, "month", month.isoformat())
+        month = after
+    return table
 
 
 def partitioned_daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs run to completion over a stored table read as a stream.
 
 Each job processes everything available (``availableNow``) and returns the
-table it maintains, read back.  Run again with the same folders, it picks up
-only what arrived since.
+table it maintains, read back.  Run again with the same ``out_dir``, it picks
+up only what arrived since; without one it starts in a new folder.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ontime.session import work_dir
-from ontime.sources.tables import DELIVERIES, ORDER_ENTRIES
+from ontime.sources.tables import DELIVERIES, ORDER_ENTRIES, table_path
 from ontime.streaming import jobs
 
 
-def streaming_city_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_city_delay_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per city, late and total records in daily windows of landing time, from the record stream."""
-    out = work_dir(spark, "city-windows")
-    jobs.city_delay_windows(jobs.read_stream(spark, data_dir, f"{DELIVERIES}.parquet"),
+    out = out_dir or work_dir(spark, "city-windows")
+    jobs.city_delay_windows(jobs.read_stream(spark, table_path(data_dir, DELIVERIES)),
                             f"{out}/table", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table").select("city", "window_start", "records", "late_records")
 
@@ -29,10 +29,10 @@ FROM deliveries GROUP BY 1, 2
 """
 
 
-def streaming_daily_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_metrics_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A daily delay KPI table kept current from the record stream."""
-    out = work_dir(spark, "daily-upsert")
-    jobs.daily_metrics_upsert(jobs.read_stream(spark, data_dir, f"{DELIVERIES}.parquet"),
+    out = out_dir or work_dir(spark, "daily-upsert")
+    jobs.daily_metrics_upsert(jobs.read_stream(spark, table_path(data_dir, DELIVERIES)),
                               f"{out}/table", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table").select("day", "total_orders", "late_orders", "delay_rate")
 
@@ -45,29 +45,26 @@ FROM deliveries GROUP BY 1
 """
 
 
-def streaming_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_delay_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delay alerts from the record stream, each replayed record alerted once."""
-    out = work_dir(spark, "alerts")
-    jobs.delay_alerts(jobs.read_stream(spark, data_dir, f"{DELIVERIES}.parquet"),
-                      f"{out}/table", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    out = out_dir or work_dir(spark, "alerts")
+    return jobs.delay_alerts(jobs.read_stream(spark, table_path(data_dir, DELIVERIES)),
+                             f"{out}/table", f"{out}/checkpoint")
 
 
-def streaming_entry_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_entry_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw order lines from the landing stream with re-sent copies dropped."""
-    out = work_dir(spark, "entry-dedupe")
-    jobs.entry_dedupe(jobs.read_stream(spark, data_dir, f"{ORDER_ENTRIES}.parquet"),
-                      f"{out}/table", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    out = out_dir or work_dir(spark, "entry-dedupe")
+    return jobs.entry_dedupe(jobs.read_stream(spark, table_path(data_dir, ORDER_ENTRIES)),
+                             f"{out}/table", f"{out}/checkpoint")
 
 
-def streaming_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_order_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed orders ingested continuously from arriving lines, re-sent copies dropped."""
-    out = work_dir(spark, "order-ingest")
-    jobs.order_ingest(jobs.read_stream(spark, data_dir, f"{ORDER_ENTRIES}.parquet"),
-                      f"{out}/orders", f"{out}/quarantine", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/orders").select(
-        "order_id", "city", "expected_date", "delivery_date", "arrived_at")
+    out = out_dir or work_dir(spark, "order-ingest")
+    orders = jobs.order_ingest(jobs.read_stream(spark, table_path(data_dir, ORDER_ENTRIES)),
+                               f"{out}/orders", f"{out}/quarantine", f"{out}/checkpoint")
+    return orders.select("order_id", "city", "expected_date", "delivery_date", "arrived_at")
 
 
 _D = "date_diff('day', expected_date, delivery_date)"

@@ -61,13 +61,26 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     return r.format(fmt).load(path)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> str:
+    """Replace the one partition ``column=value`` of a Parquet table by ``df``, which may be empty."""
+    name = "".join(c if c.isalnum() or c in "-_. " or ord(c) > 127 else f"%{ord(c):02X}" for c in value)
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={name}")
+    return path
+
+
 def log_results(df: DataFrame, path: str, run_id: str) -> str:
     """Append a result set to a history table under ``run_id``.
 
     The table is partitioned by run; writing a run again (a retry) replaces
-    that run's rows and leaves every other run untouched.
+    that run's rows, also when it has none now, and leaves every other run
+    untouched.  Read the table with :func:`read_results`.
     """
-    return replace_partitions(df.withColumn("run_id", F.lit(run_id)), path, ["run_id"])
+    return replace_partition(df, path, "run_id", run_id)
+
+
+def read_results(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The history table with ``run_id`` as text; ``columns`` declares the others, as in SQL."""
+    return spark.read.schema(f"{columns}, run_id string").parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):

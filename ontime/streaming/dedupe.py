@@ -1,122 +1,36 @@
-"""Dropping re-sent copies from a stream with bucketed state.
+"""Leaving re-sent copies out of a table that a stream appends to.
 
-A row is a copy of another when the chosen key columns are equal (NULLs
-equal).  A row is dropped when a copy with a time at most ``horizon``
-earlier has been seen, or a copy with the same time came first in the tie
-order.  The rule chains: a copy is compared with every earlier copy, kept
-or not.
+A row is a copy of another when the key columns are equal (NULLs equal).  A
+row is dropped when a copy has a time at most ``days`` earlier, or the same
+time and comes first in the tie order.  The rule chains: a copy is compared
+with every earlier copy, kept or not.
 
-Spark's ``dropDuplicatesWithinWatermark`` forgets a key once the watermark
-passes its first copy and drops late rows, so the rule is a custom stateful
-operator, ``applyInPandasWithState``.  To keep the Python side vectorised,
-state is kept per hash bucket of the key rather than per key: each bucket
-holds (fingerprint, time) pairs of copies seen within three horizons of its
-newest time, at most eight per key (see :func:`compact_state`), and one call
-decides a whole bucket's rows with pandas.
-Fingerprints are two seeded 64-bit hashes of the NULL-flagged key values,
-computed in the JVM.  Rows are never dropped for arriving late.  When a
-copy arrives after a later-timed copy was already kept, the group already
-has its row and the newcomer is dropped.
+Streams append every row, and the rule applies when the table is read.  So
+neither the order of arrival nor the micro-batches matter, nothing is
+forgotten, and a row that proves to be a copy later on is withdrawn.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ontime.operators.quality import row_fingerprint
+DAY_MICROS = 86_400_000_000
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("h1", T.ArrayType(T.LongType())),
-    T.StructField("h2", T.ArrayType(T.LongType())),
-    T.StructField("t", T.ArrayType(T.LongType())),
-])
-HELPERS = ["_h1", "_h2", "_t", "_bucket"]
 
+def first_copies(rows: DataFrame, key: list[str], time: str, ties: list[str], days: int) -> DataFrame:
+    """``key``, ``time`` and ``ties`` of the rows that are no copies of an earlier one.
 
-def decide(new: pd.DataFrame, seen: tuple, order_cols: list[str], horizon_us: int):
-    """Positions of ``new`` rows to keep, and the bucket's next state.
-
-    ``new`` has ``_h1``, ``_h2`` (key fingerprint), ``_t`` (microseconds) and
-    the tie columns; ``seen`` is the state triple of arrays.
-    """
-    h1, h2, t = (np.asarray(a if a is not None else [], dtype="int64") for a in seen)
-    n = len(new)
-    frame = pd.DataFrame({
-        "_h1": np.concatenate([h1, new["_h1"].to_numpy("int64")]),
-        "_h2": np.concatenate([h2, new["_h2"].to_numpy("int64")]),
-        "_t": np.concatenate([t, new["_t"].to_numpy("int64")]),
-        "_seen": np.concatenate([np.ones(len(t), "int8"), np.zeros(n, "int8")]),
-        "_row": np.concatenate([np.full(len(t), -1), np.arange(n)]),
-    })
-    for c in order_cols:
-        frame[c] = pd.concat([pd.Series([None] * len(t), dtype=object),
-                              new[c].reset_index(drop=True).astype(object)], ignore_index=True)
-    frame = frame.sort_values(["_h1", "_h2", "_t", "_seen", *order_cols],
-                              ascending=[True, True, True, False] + [True] * len(order_cols),
-                              kind="stable", na_position="first").reset_index(drop=True)
-    same_prev = (frame["_h1"].eq(frame["_h1"].shift())) & (frame["_h2"].eq(frame["_h2"].shift()))
-    drop = same_prev & (frame["_t"].shift() >= frame["_t"] - horizon_us)
-    same_next = same_prev.shift(-1, fill_value=False)
-    seen_t = frame["_t"].where(frame["_seen"] == 1).astype("float64")
-    group = (~same_prev).cumsum()
-    later_seen = seen_t.shift(-1).where(same_next).groupby(group).bfill()
-    drop |= later_seen <= frame["_t"] + horizon_us
-    mine = frame["_seen"] == 0
-    keep_rows = np.sort(frame.loc[mine & ~drop, "_row"].to_numpy())
-    return keep_rows, compact_state(frame, horizon_us)
-
-
-def compact_state(frame: pd.DataFrame, horizon_us: int) -> tuple:
-    """The (fingerprint, time) pairs a bucket keeps for later batches.
-
-    Only times within three horizons of the bucket's newest time are kept.
-    The rule only asks whether some earlier copy lies within one horizon of
-    a new row, and two times in the same horizon-wide cell are less than a
-    horizon apart, so the earliest and latest time of each key in each cell
-    answer that question as all of its times do.  A key therefore keeps at
-    most eight times however often it is re-sent, and rows up to two
-    horizons behind the newest time are decided exactly.
+    Times fall into cells as wide as the horizon.  Only the first row of a cell can be kept, and
+    it is when the last copy before the cell is far enough back.  Cells are aggregated before
+    the shuffle, so a key that is re-sent without end costs one row per task and cell.
     """
-    newest = frame["_t"].max()
-    recent = frame.loc[frame["_t"] >= newest - 3 * horizon_us, ["_h1", "_h2", "_t"]]
-    cells = recent.assign(_c=recent["_t"] // max(horizon_us, 1)).groupby(
-        ["_h1", "_h2", "_c"], sort=False)["_t"]
-    kept = pd.concat([cells.min(), cells.max()]).reset_index().drop_duplicates()
-    return kept["_h1"].tolist(), kept["_h2"].tolist(), kept["_t"].tolist()
-
-
-def drop_resent(stream: DataFrame, key_cols: list[str], time_col: str, order_cols: list[str],
-                horizon: str, buckets: int = 256) -> DataFrame:
-    """Stream of rows with re-sent copies removed (see the module docstring).
-
-    ``horizon`` is a Spark interval string such as ``"7 days"``; ``buckets``
-    sets how many state groups the keys spread over (raise it with the data).
-    """
-    spark = stream.sparkSession
-    horizon_us = spark.sql(
-        f"SELECT unix_micros(TIMESTAMP'1970-01-01 00:00:00 UTC' + INTERVAL {horizon})").first()[0]
-    schema = stream.schema
-    cols = [f.name for f in schema.fields]
-    fp = row_fingerprint(key_cols)
-    tagged = (stream.withColumn("_fp", fp)
-              .withColumn("_h1", F.col("_fp.h1")).withColumn("_h2", F.col("_fp.h2")).drop("_fp")
-              .withColumn("_t", F.unix_micros(F.col(time_col)))
-              .withColumn("_bucket", F.pmod(F.col("_h1"), F.lit(buckets))))
-
-    def fn(key, pdfs, state):
-        frames = [f for f in pdfs if len(f)]
-        if not frames:
-            return
-        new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seen = state.get if state.exists else ([], [], [])
-        keep, nxt = decide(new, seen, order_cols, horizon_us)
-        state.update(nxt)
-        yield new.iloc[keep][cols]
-
-    return tagged.groupBy("_bucket").applyInPandasWithState(
-        fn, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    width = F.lit(days * DAY_MICROS)
+    at = F.unix_micros(F.col(time))
+    first = F.min(F.struct(time, *ties)) if ties else F.struct(F.min(time).alias(time))
+    cells = (rows.groupBy(*key, (at - F.pmod(at, width)).alias("_cell"))
+             .agg(first.alias("_first"), F.max(at).alias("_last")))
+    before = F.lag("_last").over(Window.partitionBy(*key).orderBy("_cell"))
+    return (cells.withColumn("_before", before)
+            .where(F.col("_before").isNull() | (F.col("_before") < F.unix_micros(F.col("_first")[time]) - width))
+            .select(*key, "_first.*"))

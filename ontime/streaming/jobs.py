@@ -13,22 +13,24 @@ from pyspark.sql import functions as F
 
 from ontime.functions import delay as dl
 from ontime.functions.kpis import late_rate
+from ontime.operators.quality import row_fingerprint
 from ontime.schema import ORDER_FIELDS
 from ontime.sources.entries import accepted_orders, validate_entries
 from ontime.sources.sinks import upsert_by_key
-from ontime.streaming.dedupe import drop_resent
+from ontime.streaming.dedupe import first_copies
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                max_files: int = 100) -> DataFrame:
-    """The Parquet files of ``folder`` matching ``file_glob`` as a stream.
+def read_stream(spark: SparkSession, table: str, max_files: int = 100) -> DataFrame:
+    """A Parquet table, one file or a folder of them, as a stream.
 
     New files dropped into the folder are picked up by later runs; the schema
     is taken from the files present now.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+    schema = spark.read.parquet(table).schema
+    folder, name = table.rstrip("/").rsplit("/", 1)
+    # Spark streams from a single file only when the path is a pattern.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+            .parquet(f"{folder}/{{{name}}}"))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -36,6 +38,12 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def append(rows: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
+    """Append a stream's rows to a table, each exactly once, and return the whole table."""
+    _run(rows.writeStream.format("parquet").option("path", table_dir), checkpoint)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table_dir)
+
+
 def city_delay_windows(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
     """Per city and UTC day of landing: records and late records, merged into ``table_dir``.
 
@@ -74,62 +82,52 @@ def daily_metrics_upsert(stream: DataFrame, table_dir: str, checkpoint: str) ->
     _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
-RECORD_KEY = ["order_id", "city", "region", "zone", "carrier", "priority", "order_type",
-              "order_size", "order_date", "expected_date", "delivery_date", "delivered_at",
-              "delay_reason", "notes"]
+ALERT_COLUMNS = ["order_id", "city", "carrier", "delay_days", "severity", "recorded_at"]
 
 
 def delay_alerts(stream: DataFrame, table_dir: str, checkpoint: str, severe_after: int = 3,
-                 replay_horizon: str = "30 days", state_buckets: int = 256) -> None:
-    """Append one alert per kept late record of moderate or higher severity to ``table_dir``.
-
-    A record is a replay, and dropped, when an equal record (all columns but
-    ``recorded_at``) landed at most ``replay_horizon`` earlier.  Only late
-    rows reach the stateful step.  ``state_buckets`` is the number of state
-    groups (see :func:`drop_resent`); it is fixed for the life of a checkpoint,
-    so set it for the stream's expected rate before the first run.
+                 replay_days: int = 30) -> DataFrame:
+    """The current alerts: one per late record that is no replay.
+
+    A record is a replay when an equal record (all columns but ``recorded_at``) landed at most
+    ``replay_days`` earlier.  Every late record goes to ``table_dir`` with a fingerprint of its
+    columns instead of their text; an alert is withdrawn once its record proves to be a replay.
     """
-    d = dl.delay_days()
-    late = stream.where(d > 0)
-    key = [c for c in RECORD_KEY if c in late.columns]
-    kept = drop_resent(late, key, "recorded_at", [], replay_horizon, state_buckets)
-    alerts = kept.select("order_id", "city", "carrier", dl.delay_days().alias("delay_days"),
-                         dl.severity(dl.delay_days(), severe_after).alias("severity"), "recorded_at")
-    _run(alerts.writeStream.format("parquet").option("path", table_dir), checkpoint)
+    record = row_fingerprint([c for c in stream.columns if c != "recorded_at"])
+    late = stream.withColumn("delay_days", dl.delay_days()).where("delay_days > 0").select(
+        record["h1"].alias("record_1"), record["h2"].alias("record_2"), "order_id", "city", "carrier",
+        "delay_days", dl.severity(F.col("delay_days"), severe_after).alias("severity"), "recorded_at")
+    table = append(late, table_dir, checkpoint)
+    key = [c for c in table.columns if c != "recorded_at"]
+    return first_copies(table, key, "recorded_at", [], replay_days).select(ALERT_COLUMNS)
 
 
-ENTRY_COLUMNS = ["source_file", "line_no", *ORDER_FIELDS, "arrived_at"]
+LINE = ["source_file", "line_no"]
+ENTRY_COLUMNS = [*LINE, *ORDER_FIELDS, "arrived_at"]
 
 
-def entry_dedupe(stream: DataFrame, table_dir: str, checkpoint: str, horizon: str = "7 days",
-                 state_buckets: int = 256) -> None:
-    """Drop re-sent raw order lines, keeping the first copy; append kept lines to ``table_dir``.
+def entry_dedupe(stream: DataFrame, table_dir: str, checkpoint: str, resend_days: int = 7) -> DataFrame:
+    """Raw order lines without re-sent copies; all lines are kept in ``table_dir``.
 
     Lines are copies when the four order fields are equal as raw text; ties
     at the same arrival go to the smaller (source_file, line_no).
-    ``state_buckets`` is fixed for the life of a checkpoint.
     """
-    kept = drop_resent(stream.select(*ENTRY_COLUMNS), ORDER_FIELDS, "arrived_at",
-                       ["source_file", "line_no"], horizon, state_buckets)
-    _run(kept.writeStream.format("parquet").option("path", table_dir), checkpoint)
+    table = append(stream.select(*ENTRY_COLUMNS), table_dir, checkpoint)
+    return first_copies(table, ORDER_FIELDS, "arrived_at", LINE, resend_days).select(ENTRY_COLUMNS)
 
 
 def order_ingest(stream: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
-                 horizon: str = "7 days", state_buckets: int = 256) -> None:
-    """Validate arriving order lines, quarantine the bad ones, de-duplicate and append the good.
+                 resend_days: int = 7) -> DataFrame:
+    """Typed orders from arriving lines, without re-sent copies.
 
     Two queries share the source, each with its own checkpoint and
     exactly-once file sink: rejected lines with their reason go to
-    ``quarantine_dir``; accepted lines, with re-sent copies (equal trimmed
-    fields within ``horizon``) dropped, go to ``table_dir`` with typed dates.
-    ``state_buckets`` is fixed for the life of the orders checkpoint.
+    ``quarantine_dir``; accepted lines go to ``table_dir`` with typed dates.
+    Copies are lines with equal trimmed fields within ``resend_days``.
     """
     checked = validate_entries(stream.select(*ENTRY_COLUMNS))
     rejected = checked.where(~F.col("valid")).select(*ENTRY_COLUMNS, "reject_reason")
-    _run(rejected.writeStream.format("parquet").option("path", quarantine_dir),
-         f"{checkpoint}/quarantine")
-    good = accepted_orders(checked, ["source_file", "line_no", "arrived_at"])
-    kept = drop_resent(good, ORDER_FIELDS, "arrived_at", ["source_file", "line_no"], horizon,
-                       state_buckets)
-    out = kept.select(*ORDER_FIELDS, "arrived_at", "source_file", "line_no")
-    _run(out.writeStream.format("parquet").option("path", table_dir), f"{checkpoint}/orders")
+    append(rejected, quarantine_dir, f"{checkpoint}/quarantine")
+    good = accepted_orders(checked, [*LINE, "arrived_at"]).select(*ORDER_FIELDS, "arrived_at", *LINE)
+    table = append(good, table_dir, f"{checkpoint}/orders")
+    return first_copies(table, ORDER_FIELDS, "arrived_at", LINE, resend_days)

@@ -43,6 +43,23 @@ def test_retry_replaces_only_its_run(spark, scratch):
     assert {k: v for k, v in _digest(scratch).items() if k.startswith("run_id=r1")} == before
 
 
+def test_empty_retry_and_run_ids_that_look_like_numbers(spark, scratch):
+    rows = spark.createDataFrame([("x", 1.0)], "city string, avg_delay double")
+    for run_id in ("01", "1", "a/b=c"):
+        sinks.log_results(rows, scratch, run_id)
+    sinks.log_results(rows.limit(0), scratch, "1")
+    got = sinks.read_results(spark, scratch, "city string, avg_delay double")
+    assert sorted(r.run_id for r in got.collect()) == ["01", "a/b=c"]
+
+
+def test_refresh_empties_a_month_that_lost_its_orders(spark, scratch):
+    orders = spark.createDataFrame([(dt.date(2025, m, 9), dt.date(2025, m, 9)) for m in (4, 5, 6)],
+                                   "expected_date date, delivery_date date")
+    sinks.write_table(publishing.daily_metrics(orders), scratch, partition_by=["month"])
+    publishing.refresh_daily_metrics(orders.where("month(expected_date) <> 5"), scratch, "2025-04-01", "2025-05-01")
+    assert sorted(r.day.month for r in spark.read.parquet(scratch).collect()) == [4, 6]
+
+
 def test_refresh_leaves_other_months_byte_identical(spark, sf001, scratch):
     orders = read_deliveries(spark, sf001)
     sinks.write_table(publishing.daily_metrics(orders), scratch, partition_by=["month"])

@@ -1,10 +1,15 @@
 """Streams: restart safety and replay rules, compared with the same rules over a batch."""
 
 import datetime as dt
+import glob
+import random
+import shutil
 
 import pandas as pd
 
+from ontime.plans import streams
 from ontime.streaming import jobs
+from ontime.streaming.dedupe import first_copies
 
 UTC = dt.timezone.utc
 
@@ -36,23 +41,35 @@ D0 = dt.date(2024, 1, 1)
 LATE = dt.date(2024, 1, 6)
 
 
+def _alerts(spark, scratch):
+    """Run the alert job over what has landed and return its current alerts."""
+    found = jobs.delay_alerts(jobs.read_stream(spark, f"{scratch}/src"), f"{scratch}/alerts", f"{scratch}/ckpt")
+    return sorted((r.recorded_at.astimezone(UTC), r.city, r.severity, r.delay_days) for r in found.collect())
+
+
 def test_alerts_replays_and_restart(spark, scratch):
-    src, out, ckpt = f"{scratch}/src", f"{scratch}/alerts", f"{scratch}/ckpt"
-    _drop(spark, src, "b1", [("1", "A", D0, LATE, _ts(5)), ("1", "A", D0, LATE, _ts(5)),
-                             ("2", "B", D0, D0, _ts(5))])
-    jobs.delay_alerts(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
-    assert spark.read.parquet(out).count() == 1
+    _drop(spark, f"{scratch}/src", "b1", [("1", "A", D0, LATE, _ts(5)), ("1", "A", D0, LATE, _ts(5)),
+                                          ("2", "B", D0, D0, _ts(5))])
+    assert _alerts(spark, scratch) == [(_ts(5), "A", "high", 5)]
     # Restart with nothing new: no alert twice.
-    jobs.delay_alerts(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
-    assert spark.read.parquet(out).count() == 1
+    assert _alerts(spark, scratch) == [(_ts(5), "A", "high", 5)]
     # A replay 20 days later is dropped; one 40 days after that copy is a new alert;
     # a different order sharing the id is its own alert.
-    _drop(spark, src, "b2", [("1", "A", D0, LATE, _ts(25)), ("1", "A", D0, LATE, _ts(65)),
-                             ("1", "Other", D0, LATE, _ts(25))])
-    jobs.delay_alerts(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
-    got = sorted((r.recorded_at.astimezone(UTC), r.city, r.severity, r.delay_days)
-                 for r in spark.read.parquet(out).collect())
-    assert got == [(_ts(5), "A", "high", 5), (_ts(25), "Other", "high", 5), (_ts(65), "A", "high", 5)]
+    _drop(spark, f"{scratch}/src", "b2", [("1", "A", D0, LATE, _ts(25)), ("1", "A", D0, LATE, _ts(65)),
+                                          ("1", "Other", D0, LATE, _ts(25))])
+    assert _alerts(spark, scratch) == [(_ts(5), "A", "high", 5), (_ts(25), "Other", "high", 5),
+                                       (_ts(65), "A", "high", 5)]
+
+
+def test_alerts_are_withdrawn_when_an_earlier_copy_lands_later(spark, scratch):
+    _drop(spark, f"{scratch}/src", "b1", [("1", "A", D0, LATE, _ts(0)), ("1", "A", D0, LATE, _ts(40)),
+                                          ("2", "B", D0, LATE, _ts(10))])
+    assert [(t, city) for t, city, *_ in _alerts(spark, scratch)] == [(_ts(0), "A"), (_ts(10), "B"), (_ts(40), "A")]
+    # Day 20 links day 40 to day 0; a record far ahead changes nothing for others.
+    _drop(spark, f"{scratch}/src", "b2", [("1", "A", D0, LATE, _ts(20)), ("2", "B", D0, LATE, _ts(5)),
+                                          ("3", "C", D0, LATE, _ts(9000))])
+    _drop(spark, f"{scratch}/src", "b3", [("1", "A", D0, LATE, _ts(15))])
+    assert [(t, city) for t, city, *_ in _alerts(spark, scratch)] == [(_ts(0), "A"), (_ts(5), "B"), (_ts(9000), "C")]
 
 
 def test_chained_copies_are_dropped(spark, scratch):
@@ -73,18 +90,18 @@ def test_chained_copies_are_dropped(spark, scratch):
     schema = ("source_file string, line_no int, order_id string, city string, expected_date string, "
               "delivery_date string, arrived_at timestamp")
     spark.createDataFrame(lines, schema).coalesce(1).write.parquet(src)
-    jobs.entry_dedupe(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
-    kept = sorted((r.source_file, r.line_no) for r in spark.read.parquet(out).collect())
+    found = jobs.entry_dedupe(jobs.read_stream(spark, src), out, ckpt)
+    kept = sorted((r.source_file, r.line_no) for r in found.collect())
     assert kept == [("f0", 3), ("f1", 2)]
 
 
 def test_daily_upsert_merges_late_records(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/daily", f"{scratch}/ckpt"
     _drop(spark, src, "b1", [("1", "A", D0, LATE, _ts(5)), ("2", "A", D0, D0, _ts(5))])
-    jobs.daily_metrics_upsert(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
+    jobs.daily_metrics_upsert(jobs.read_stream(spark, src), out, ckpt)
     _drop(spark, src, "b2", [("3", "A", D0, LATE, _ts(60)), ("4", "A", LATE, LATE, _ts(60))])
-    jobs.daily_metrics_upsert(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
-    jobs.daily_metrics_upsert(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
+    jobs.daily_metrics_upsert(jobs.read_stream(spark, src), out, ckpt)
+    jobs.daily_metrics_upsert(jobs.read_stream(spark, src), out, ckpt)
     got = {r.day: (r.total_orders, r.late_orders) for r in spark.read.parquet(out).collect()}
     assert got == {D0: (3, 2), LATE: (1, 0)}
 
@@ -92,9 +109,9 @@ def test_daily_upsert_merges_late_records(spark, scratch):
 def test_city_windows_count_out_of_order(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/win", f"{scratch}/ckpt"
     _drop(spark, src, "b1", [("1", "A", D0, LATE, _ts(5, 3)), ("2", "A", D0, D0, _ts(5, 20))])
-    jobs.city_delay_windows(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
+    jobs.city_delay_windows(jobs.read_stream(spark, src), out, ckpt)
     _drop(spark, src, "b2", [("3", "A", D0, LATE, _ts(5, 1)), ("4", None, D0, LATE, _ts(1))])
-    jobs.city_delay_windows(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
+    jobs.city_delay_windows(jobs.read_stream(spark, src), out, ckpt)
     got = {(r.city, r.window_start.astimezone(UTC)): (r.records, r.late_records)
            for r in spark.read.parquet(out).collect()}
     assert got == {("A", _ts(5)): (3, 2), (None, _ts(1)): (1, 1)}
@@ -112,67 +129,32 @@ def _brute_force(rows, horizon):
     return kept
 
 
-def test_bucket_decision_matches_rule_batch_by_batch():
-    from hypothesis import given, settings
-    from hypothesis import strategies as st
-
-    from ontime.streaming.dedupe import decide
-
-    @settings(max_examples=60, deadline=None)
-    @given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 40)), min_size=1, max_size=40),
-           st.integers(1, 4))
-    def check(pairs, batches):
-        # Unique tie values; rows arrive in time order, split into consecutive batches.
-        rows = sorted((k, t, i) for i, (k, t) in enumerate(pairs))
-        rows = sorted(rows, key=lambda r: (r[1], r[2]))
-        want = {rows[i][2] for i in _brute_force(rows, 7)}
-        state, got = ([], [], []), set()
-        size = max(1, len(rows) // batches)
-        for start in range(0, len(rows), size):
-            part = rows[start:start + size]
-            new = pd.DataFrame({"_h1": [k for k, _, _ in part], "_h2": [k * 7 for k, _, _ in part],
-                                "_t": [t for _, t, _ in part], "tie": [i for _, _, i in part]})
-            keep, state = decide(new, state, ["tie"], 7)
-            got |= {part[i][2] for i in keep}
-        assert got == want
-
-    check()
-
-
-def test_compact_state_decides_as_full_history_does():
-    from hypothesis import given, settings
-    from hypothesis import strategies as st
-
-    from ontime.streaming.dedupe import decide
-
-    horizon = 7
-
-    @settings(max_examples=80, deadline=None)
-    @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-2 * horizon, horizon)),
-                    min_size=1, max_size=80),
-           st.integers(1, 6))
-    def check(steps, batches):
-        # Few keys, many re-sent copies, arriving out of order but never more than two
-        # horizons behind the newest time seen so far.
-        rows, newest = [], 0
-        for i, (k, step) in enumerate(steps):
-            t = max(0, newest + step)
-            newest = max(newest, t)
-            rows.append((k, t, i))
-        state, full = ([], [], []), ([], [], [])
-        size = max(1, len(rows) // batches)
-        for start in range(0, len(rows), size):
-            part = rows[start:start + size]
-            new = pd.DataFrame({"_h1": [k for k, _, _ in part], "_h2": [k * 7 for k, _, _ in part],
-                                "_t": [t for _, t, _ in part], "tie": [i for _, _, i in part]})
-            keep, state = decide(new, state, ["tie"], horizon)
-            want, _ = decide(new, full, ["tie"], horizon)
-            assert list(keep) == list(want)
-            full = tuple(a + list(new[c]) for a, c in zip(full, ["_h1", "_h2", "_t"]))
-            per_key = pd.Series(state[0]).value_counts()
-            assert per_key.empty or per_key.max() <= 8
-
-    check()
+def test_copies_are_dropped_as_the_rule_says(spark):
+    # Few keys (one NULL), times around cell edges and equal times; each row a line of its own.
+    draw = random.Random(5)
+    rows = [(draw.choice(["a", "b", "c", None]), group, draw.choice([7 * draw.randint(0, 9), draw.randint(0, 60)]), i)
+            for group in range(60) for i in range(draw.randint(1, 14))]
+    landed = spark.createDataFrame([(k, g, _ts(t), i) for k, g, t, i in rows],
+                                   "key string, group int, at timestamp, line int").repartition(5)
+    found = first_copies(landed, ["key", "group"], "at", ["line"], 7).collect()
+    want = [rows[i] for i in _brute_force([((k, g), t, line) for k, g, t, line in rows], 7)]
+    assert sorted(((r.key, r.group, r["at"].astimezone(UTC), r.line) for r in found), key=str) == \
+        sorted(((k, g, _ts(t), i) for k, g, t, i in want), key=str)
+
+
+def test_streams_read_a_file_or_a_folder_and_resume(spark, sf001, scratch):
+    folder = f"{scratch}/tables"
+    for table in ("deliveries", "order_entries"):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet").limit(3000)
+        rows.coalesce(1).write.parquet(f"{scratch}/one/{table}")
+        shutil.copy(*glob.glob(f"{scratch}/one/{table}/part-*"), f"{scratch}/{table}.parquet")
+        spark.read.parquet(f"{scratch}/{table}.parquet").repartition(4).write.parquet(f"{folder}/{table}.parquet")
+    for job in (streams.streaming_city_delay_windows, streams.streaming_daily_metrics_upsert,
+                streams.streaming_delay_alerts, streams.streaming_entry_dedupe, streams.streaming_order_ingest):
+        out = f"{scratch}/{job.__name__}"
+        first, again = (sorted(job(spark, folder, out).collect(), key=str) for _ in range(2))
+        assert first and first == again
+        assert sorted(job(spark, scratch).collect(), key=str) == first
 
 
 def test_order_ingest_quarantines_dedupes_and_restarts(spark, scratch):
@@ -189,13 +171,12 @@ def test_order_ingest_quarantines_dedupes_and_restarts(spark, scratch):
     # blanks two days later, a bad date, and one with an unpadded date.
     land([("a.csv", 2, "1", "Oslo", "2024-01-05", "2024-01-07", _ts(0)),
           ("a.csv", 3, "2", "Oslo", "2024-02-30", "2024-03-01", _ts(0))])
-    jobs.order_ingest(jobs.read_stream(spark, src, "*.parquet"), out, bad, ckpt)
-    jobs.order_ingest(jobs.read_stream(spark, src, "*.parquet"), out, bad, ckpt)
+    jobs.order_ingest(jobs.read_stream(spark, src), out, bad, ckpt)
+    jobs.order_ingest(jobs.read_stream(spark, src), out, bad, ckpt)
     land([("a_retry1.csv", 2, " 1 ", "Oslo ", "2024-01-05", "2024-1-7", _ts(2)),
           ("b.csv", 2, "3", "Bergen", "2024-3-1", "2024-03-02", _ts(2))])
-    jobs.order_ingest(jobs.read_stream(spark, src, "*.parquet"), out, bad, ckpt)
-    got = sorted((r.order_id, r.city, r.expected_date, r.delivery_date)
-                 for r in spark.read.parquet(out).collect())
+    orders = jobs.order_ingest(jobs.read_stream(spark, src), out, bad, ckpt)
+    got = sorted((r.order_id, r.city, r.expected_date, r.delivery_date) for r in orders.collect())
     assert got == [("1", "Oslo", dt.date(2024, 1, 5), dt.date(2024, 1, 7)),
                    ("3", "Bergen", dt.date(2024, 3, 1), dt.date(2024, 3, 2))]
     rejected = spark.read.parquet(bad).collect()
@@ -205,8 +186,8 @@ def test_order_ingest_quarantines_dedupes_and_restarts(spark, scratch):
 def test_null_keys_are_merged_not_repeated(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/win", f"{scratch}/ckpt"
     _drop(spark, src, "b1", [("1", None, D0, LATE, _ts(3, 1))])
-    jobs.city_delay_windows(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
+    jobs.city_delay_windows(jobs.read_stream(spark, src), out, ckpt)
     _drop(spark, src, "b2", [("2", None, D0, D0, _ts(3, 5))])
-    jobs.city_delay_windows(jobs.read_stream(spark, src, "*.parquet"), out, ckpt)
+    jobs.city_delay_windows(jobs.read_stream(spark, src), out, ckpt)
     got = [(r.city, r.records, r.late_records) for r in spark.read.parquet(out).collect()]
     assert got == [(None, 2, 1)]
