@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from ontime.llm.words import filled, owners, slices, split_words, word_codes
 
 SPAN = 12
-STRIDE = 4
+CLASSES = (0, 1, 2, 3, 4, 0, 1, 2, 3, 4, 4, 0)
 SHORTEST = 6
 BLOCK_WORDS = 200_000
 TABLE_BITS = 22
@@ -27,23 +27,21 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, distinct.cast(pa.binary()).to_pylist()), np.uint64, len(distinct))[codes]
 
 
-def seeds(hashes: np.ndarray) -> list[np.ndarray]:
-    """Hashes of each window of ``SPAN`` words under each mask.
+def seeds(hashes: np.ndarray, length: int = SPAN) -> list[np.ndarray]:
+    """Hashes of each window of ``length`` words under each mask.
 
-    Window positions fall into ``STRIDE`` classes by their remainder.  A mask reads two classes
-    and ignores the others, so any two replaced words leave one mask that still matches.
+    The positions in a window fall into classes.  A mask reads two classes and ignores the others,
+    so replaced words leave one mask that still matches unless they touch all classes but one.
+    Every overlap of ``SPAN`` words or more with four of five words equal has a window with at most
+    three replaced words, or is 20 words with the middle four replaced, which ``CLASSES`` covers by
+    giving two neighbours the same class.  Shorter windows have two classes more than words that
+    may differ.
     """
-    n = max(0, len(hashes) - SPAN + 1)
-    classes = [sum((hashes[j:n + j] * FACTORS[j] for j in range(c, SPAN, STRIDE)), np.zeros(n, np.uint64))
-               for c in range(STRIDE)]
-    return [(classes[a] ^ (classes[b] >> np.uint64(7))) * FACTORS[k] for k, (a, b) in
-            enumerate(combinations(range(STRIDE), 2))]
-
-
-def whole(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of all runs of ``length`` words."""
+    classes = CLASSES if length == SPAN else [j % (length // 5 + 2) for j in range(length)]
     n = max(0, len(hashes) - length + 1)
-    return sum((hashes[j:n + j] * FACTORS[j] for j in range(length)), np.full(n, length, np.uint64))
+    read = [sum((hashes[j:n + j] * FACTORS[j] for j in range(length) if classes[j] == c), np.full(n, length, np.uint64))
+            for c in range(max(classes) + 1)]
+    return [(a ^ (b >> np.uint64(7))) * FACTORS[k] for k, (a, b) in enumerate(combinations(read, 2))]
 
 
 @dataclass
@@ -70,19 +68,30 @@ class Passages:
         short = sorted({int(n) for n in lengths if SHORTEST <= n < SPAN})
         for length in short:
             at = starts[:-1][lengths == length]
-            keys.append(whole(hashes, length)[at])
-            places.append(at)
+            for found in seeds(hashes, length):
+                keys.append(found[at])
+                places.append(at)
         all_keys, all_places = np.concatenate(keys), np.concatenate(places)
         order = np.argsort(all_keys, kind="stable")
         return cls(ids, starts, hashes, all_keys[order], all_places[order], short)
 
 
-def best_run(equal: np.ndarray) -> tuple[int, int]:
-    """Start and end of the longest-scoring run in which at least four of five words are equal."""
+def longest_overlap(equal: np.ndarray, least: int) -> tuple[int, int] | None:
+    """Start and end of the run with the most equal words, among those of ``least`` words or more
+    in which at least four of five are equal.  Replaced words at its ends are left out as far as
+    ``least`` allows."""
     total = np.concatenate(([0], np.cumsum(np.where(equal, 1, -4))))
-    lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    return int(np.argmin(total[:end + 1])), end
+    same = np.concatenate(([0], np.cumsum(equal)))
+    highest = np.maximum.accumulate(total[::-1])  # of what follows each place, from the last place on
+    ends = len(equal) - np.searchsorted(highest, total, "left")
+    starts = np.flatnonzero(ends - np.arange(len(total)) >= least)
+    if not len(starts):
+        return None
+    left = int(starts[np.argmax(same[ends[starts]] - same[starts])])
+    right = int(ends[left])
+    places = left + np.flatnonzero(equal[left:right])
+    left = min(int(places[0]), right - least)
+    return left, max(int(places[-1]) + 1, left + least)
 
 
 def overlaps(texts: pa.Array, passages: Passages, table: np.ndarray) -> list[tuple[int, int, int, int, int]]:
@@ -90,7 +99,7 @@ def overlaps(texts: pa.Array, passages: Passages, table: np.ndarray) -> list[tup
     starts, words = split_words(texts, lower=True)
     hashes, owner = word_hashes(words), owners(starts)
     diagonals = []
-    for found in [*seeds(hashes), *(whole(hashes, n) for n in passages.short)]:
+    for found in [*seeds(hashes), *(found for n in passages.short for found in seeds(hashes, n))]:
         at = np.flatnonzero(table[found >> np.uint64(64 - TABLE_BITS)])
         first = np.searchsorted(passages.keys, found[at], "left")
         count = np.searchsorted(passages.keys, found[at], "right") - first
@@ -105,9 +114,12 @@ def overlaps(texts: pa.Array, passages: Passages, table: np.ndarray) -> list[tup
         begin, stop = int(passages.starts[which]), int(passages.starts[which + 1])
         low, high = max(begin, int(starts[text]) - shift), min(stop, int(starts[text + 1]) - shift)
         equal = passages.hashes[low:high] == hashes[low + shift:high + shift]
-        left, right = best_run(equal)
+        run = longest_overlap(equal, min(SPAN, stop - begin))
+        if run is None:
+            continue
+        left, right = run
         same = int(equal[left:right].sum())
-        if right - left >= min(SPAN, stop - begin) and same > best.get((text, which), (0, 0, 0))[2]:
+        if same > best.get((text, which), (0, 0, 0))[2]:
             best[text, which] = (low + left + shift - int(starts[text]), right - left, same)
     return [(*key, *value) for key, value in sorted(best.items())]
 
@@ -139,7 +151,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``start`` is the passage's first word in the document, ``n_words`` its length and ``n_equal``
     how many of its words equal the item's.  A passage counts from 12 words on when at least four
     of five words are equal in place; words are lower-cased in A-Z.  Items of 6 to 11 words must
-    occur whole, and shorter ones are too common to tell anything.
+    occur over their whole length, and shorter ones are too common to tell anything.
 
     The benchmark is a set of queries: it goes to the tasks in blocks of bounded size, and each
     block reads the documents once, without a shuffle.  NULL and empty texts match nothing,

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -135,6 +136,21 @@ def test_packing(documents, texts):
     for row in rows:
         placed[row.doc_id] += row.length
         bins.setdefault(row.bin, []).append(row)
+def test_benchmark_passages_with_replaced_words():
+    rng = random.Random(7)
+    cases = [(12, [1]), (12, [0, 11]), (15, [4, 5, 6]), (20, [8, 9, 10, 11]), (6, [3]), (11, [4, 5])]
+    cases += [(n, rng.sample(range(n), n // 5)) for n in range(6, 60) for _ in range(20)]
+    for n, replaced in cases:
+        item = [f"q{i}" for i in range(n)]
+        text = " ".join(["x", "y", *("other" if i in replaced else w for i, w in enumerate(item)), "z"])
+        passages = decontamination.Passages.of([1], [" ".join(item)])
+        found = decontamination.overlaps(pa.array([text]), passages, decontamination._table(passages))
+        assert len(found) == 1 and found[0][3] >= min(n, 12) and 5 * found[0][4] >= 4 * found[0][3], (n, replaced)
+    too_many = " ".join("other" if i in (1, 5, 9) else f"q{i}" for i in range(12))
+    passages = decontamination.Passages.of([1], [" ".join(f"q{i}" for i in range(12))])
+    assert decontamination.overlaps(pa.array([too_many]), passages, decontamination._table(passages)) == []
+
+
     assert placed == length
     for held in bins.values():
         held.sort(key=lambda r: r.offset)
