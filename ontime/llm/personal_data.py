@@ -6,6 +6,7 @@ import hashlib
 import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,13 +37,21 @@ GLYPH = re.compile(f"[{re.escape(''.join(map(chr, GLYPHS)))}]")
 
 NUMBERS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
 NUMBER = "(?:" + "|".join(NUMBERS) + ")"
-SPELLED = rf"(?:\bplus[ -]+)?\b{NUMBER}\b(?:(?:[ -]+|[ ]+(?:dot|point)[ ]+){NUMBER}\b){{3,}}"
 SIGN = r"[ ]?[\[({{<][ ]?(?:{})[ ]?[\])}}>][ ]?"
+AT, DOT = SIGN.format("at|@"), SIGN.format(r"dot|\.")
+NEXT_LABEL = rf"(?:\.|[ ]dot[ ]|{DOT})"
+# The word "at" stands for the sign before a host name that is not itself the name in an address.
+HOST = (rf"[a-z0-9-]{{1,63}}(?:{NEXT_LABEL}[a-z0-9-]{{1,63}}){{0,7}}{NEXT_LABEL}[a-z]{{2,63}}\b"
+        rf"(?![a-z0-9._%+-]{{0,64}}(?:@|{AT}|[ ]at[ ]))")
 DISGUISE = re.compile(
-    rf"(?P<at>{SIGN.format('at|@')})|(?P<dot>{SIGN.format('dot|[.]')})|(?P<spelled>{SPELLED})"
-    r"|(?<=[A-Za-z0-9])(?P<words> at (?P<host>[A-Za-z0-9-]{1,63}(?: dot [A-Za-z0-9-]{1,63}){1,8})\b)",
-    re.IGNORECASE)
-HINT = re.compile(r"[\[({<] ?(?:at|dot|@|\.) ?[\])}>]| dot |" + rf"\b{NUMBER}[ -]+(?:dot |point )?{NUMBER}\b", re.IGNORECASE)
+    rf"(?P<at>{AT}|(?<=[a-z0-9])[ ]at[ ](?={HOST}))"
+    rf"|(?P<dot>{DOT}|(?<=[a-z0-9])[ ](?:dot[ ](?=[a-z0-9])|point[ ](?=[0-9]|{NUMBER}\b)))"
+    rf"|(?P<plus>\bplus[ -]+(?=[0-9]|{NUMBER}\b))"
+    rf"|\b(?P<digit>{NUMBER})\b(?:[ -]+(?={NUMBER}\b))?",
+    re.IGNORECASE | re.ASCII)
+HINT = re.compile(
+    rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]| dot | at [a-z0-9-]+\.[a-z0-9]|\bplus[ -]+[0-9]"
+    rf"|\b{NUMBER}[ -]+(?:point |[0-9]|{NUMBER}\b)|[0-9][ -]+{NUMBER}\b", re.IGNORECASE | re.ASCII)
 
 
 def luhn(digits: str) -> bool:
@@ -96,15 +105,7 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     text = text.translate(GLYPHS)
     pieces, parts, done, size = [], [], 0, 0
     for match in DISGUISE.finditer(text):
-        if match["at"]:
-            plain = "@"
-        elif match["dot"]:
-            plain = "."
-        elif match["words"]:
-            plain = "@" + re.sub(" dot ", ".", match["host"], flags=re.IGNORECASE)
-        else:
-            words = re.findall(r"[a-z]+", match["spelled"].lower())
-            plain = "".join(NUMBERS.get(w, "+" if w == "plus" else ".") for w in words)
+        plain = {"at": "@", "dot": ".", "plus": "+"}.get(match.lastgroup) or NUMBERS[match["digit"].lower()]
         pieces += (text[done:match.start()], plain)
         size += match.start() - done
         parts.append((size, size + len(plain), *match.span()))
@@ -125,18 +126,22 @@ def source_position(parts: list[tuple[int, int, int, int]], at: int, is_end: boo
 
 
 def all_spans(text: str, plain: list[Span] | None = None) -> list[Span]:
-    """Plain and disguised personal data; disguised spans never overlap a plain one."""
+    """Plain and disguised personal data.
+
+    A disguised span may hold a plain one, which then is only a part of the address or number.
+    """
     plain = plain_spans(text) if plain is None else plain
     glyphs = not text.isascii() and GLYPH.search(text)
     if not glyphs and not HINT.search(text):
         return plain
     rewritten, parts = undisguised(text)
-    taken = sorted((start, end) for _, start, end in plain)
+    starts = [start for _, start, _ in plain]
+    reach = list(accumulate((end for *_, end in plain), max))
     added = []
     for kind, start, end in plain_spans(rewritten):
         start, end = source_position(parts, start, False), source_position(parts, end, True)
-        before = bisect_right(taken, (end - 1, len(text)))
-        if not any(stop > start for _, stop in taken[max(0, before - len(KINDS)):before]):
+        before = bisect_right(starts, start)
+        if not before or reach[before - 1] < end:
             added.append((kind, start, end))
     return sorted(plain + added, key=order)
 

@@ -212,6 +212,16 @@ def test_quality_of_held_out_documents(spark):
     one_class = quality_model.quality_scores(documents, labels.where("quality = 1"), F.lit(False))
     assert one_class.where("score < 0.5").count() == 0
 
+    ("jоhn@example.com", ["jоhn@example.com", "hn@example.com"]),
+    ("to john [dot] smith@example.com", ["john [dot] smith@example.com", "smith@example.com"]),
+    ("ask john at example.com", ["john at example.com"]),
+    ("ask john [at] example dot com", ["john [at] example dot com"]),
+    ("ask john@example dot com", ["john@example dot com"]),
+    ("host 192 dot 168 dot 1 dot 1 is up", ["192 dot 168 dot 1 dot 1"]),
+    ("host one nine two dot 168 point one dot 1 is up", ["one nine two dot 168 point one dot 1"]),
+    ("call +1 555 one two three 4567 now", ["+1 555 one two three 4567"]),
+    ("look at john.smith@example.com", ["john.smith@example.com"]),
+    ("left at 10.30 with one or two", []),
 
 def test_language_model(documents, texts):
     got = by_doc(language_model.text_scores(documents, F.col("doc_id") % 5 == 2))
