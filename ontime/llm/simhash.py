@@ -195,7 +195,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
 
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, with all its columns."""
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return documents.join(first, documents["doc_id"] == first["_first"], "left_semi")
+    """One row of each group of near-duplicates, with all its columns: that with the smallest ``doc_id``.
+
+    Rows count one by one, so of rows that repeat a ``doc_id`` and text one stays.  Rows without a
+    ``doc_id`` take part as well, and stay where no row of their group has one.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    ids = rows.select("_row", F.col("doc_id").alias("_id"))
+    first = (groups.join(ids, groups["doc_id"] == ids["_row"]).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(documents.columns)

@@ -98,6 +98,14 @@ def test_near_duplicates(documents, texts):
     assert {i: row.component_id for i, row in got.items()} == group
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(2, texts[0]), (2, texts[0]), (1, texts[0]), (3, texts[1]), (3, texts[1]), (None, texts[1]),
+            (None, texts[2]), (None, texts[2]), (None, texts[3])]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, [1, 3, None, None], strict=True))
+
+
 def test_dense_cells_lose_no_link():
     rng = np.random.default_rng(3)
     prints = np.concatenate([(np.uint64(rng.integers(1 << 63)) ^ (np.uint64(1) << rng.integers(0, 64, 60).astype(np.uint64)))
