@@ -33,7 +33,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document goes in the training sequences."""
-    return packing.packed(packing.word_pieces(docs))
+    return packing.packed(packing.token_pieces(docs))
 
 
 STAGES = [

@@ -57,8 +57,8 @@ def benchmark_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequence and place in it of each piece of each document, in words."""
-    return packing.packed(packing.word_pieces(read_documents(spark, data_dir, "source")))
+    """The training sequence and place in it of each piece of each document, in tokens."""
+    return packing.packed(packing.token_pieces(read_documents(spark, data_dir, "source")))
 
 
 def token_count_report(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:

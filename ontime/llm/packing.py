@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontime.llm.tables import stored
-from ontime.llm.words import filled, slices, split_words
+from ontime.llm.token_counts import default_vocabulary, total_counter_of
+from ontime.llm.words import filled, slices
 
 SHARD_DOCUMENTS = 5_000
+SLICE_BYTES = 12 << 20  # the more text at once, the fewer words are counted again
 PACKED_COLUMNS = "bin long, offset int, doc_id {doc_id}, start long, length int"
 
 
@@ -91,21 +94,22 @@ def packed(pieces: DataFrame, capacity: int = 2048, per_source: int = 2) -> Data
             .applyInArrow(pack, PACKED_COLUMNS.format(doc_id=doc_type)))
 
 
-def word_pieces(documents: DataFrame) -> DataFrame:
-    """Each document with its length in words plus one for the end mark, and its exact copies as cluster.
+def token_pieces(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Each document with its length in tokens plus one for the end mark, and its exact copies as cluster.
 
-    Copies are texts with the same words when A-Z is lower-cased.  A NULL or empty text has
-    length 1 and no cluster.
+    ``vocabulary`` is a file as ``token_counts`` takes it.  Copies are texts with the same words
+    when A-Z is lower-cased.  A text without words has no cluster, and a NULL or empty one length 1.
     """
+    spec = documents.sparkSession.sparkContext.broadcast(Path(vocabulary or default_vocabulary()).read_text("utf-8"))
+
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        counter = total_counter_of(spec.value)
+        for part in slices(batches, max_bytes=SLICE_BYTES):
             texts = filled(part["text"])
-            starts, _ = split_words(texts)
-            plain = pc.ascii_lower(texts).to_pylist()
-            clusters = [xxhash.xxh64_intdigest(b" ".join(text.encode().split())) >> 1 if n else None
-                        for text, n in zip(plain, np.diff(starts), strict=True)]
+            words = [text.encode().split() for text in pc.ascii_lower(texts).to_pylist()]
+            clusters = [xxhash.xxh64_intdigest(b" ".join(found)) >> 1 if found else None for found in words]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["source"], pa.array(np.diff(starts) + 1), pa.array(clusters, pa.int64())],
+                [part["doc_id"], part["source"], pa.array(counter.totals(texts) + 1), pa.array(clusters, pa.int64())],
                 names=["doc_id", "source", "length", "cluster"])
 
     types = documents.schema

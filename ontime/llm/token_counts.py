@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ontime.llm.words import filled, slices
+from ontime.llm.words import filled, slices, sums, word_codes
 
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # A run of blanks stays with what follows, because its split changes once a character follows.
@@ -30,6 +30,8 @@ PLAIN = regex.compile(r""" ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}']+)|\s+""")
 CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 BLANKS = regex.compile(r"\s*")
 OTHER_SPACE = re.compile(r"[^\S \n]")
+# A space inside or at the end of a run of blanks, where the tokenizer may not split.
+INNER_SPACE = r"[\s\v\x1c-\x1f\x{85}\p{Z}] (?:[\s\v\x1c-\x1f\x{85}\p{Z}]|$)"
 CACHED = 400_000
 
 
@@ -41,15 +43,17 @@ def byte_letters() -> dict[int, str]:
 
 
 LETTERS = byte_letters()
+# The pieces of printable ASCII text with one space at most, at its start, spelled as in vocabularies.
+ASCII_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|_?[A-Za-z]+|_?[0-9]+|_?[^A-Za-z0-9_]+|_".replace("_", LETTERS[32]))
 
 
 class Chunks(dict):
-    """The steps of chunks of text, worked out at first use; long chunks are not kept."""
+    """The steps or token counts of chunks of text, worked out at first use; long chunks are not kept."""
 
-    def __init__(self, work_out: Callable[[str], bytes]):
+    def __init__(self, work_out: Callable[[str], bytes | int]):
         self.work_out = work_out
 
-    def __missing__(self, chunk: str) -> bytes:
+    def __missing__(self, chunk: str) -> bytes | int:
         steps = self.work_out(chunk)
         if len(chunk) <= 64:
             if len(self) >= CACHED:
@@ -146,6 +150,40 @@ class PrefixCounter:
         return b"".join(found)
 
 
+class TotalCounter:
+    """Token counts of whole texts.  What stands between two spaces is counted once for all its places."""
+
+    def __init__(self, spec: str):
+        tokenizer = Tokenizer.from_str(spec)
+        self.specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+        self.tokens = Chunks(self.part_tokens)
+
+    def part_tokens(self, part: str) -> int:
+        if part.isascii() and part.isprintable():
+            pieces = ASCII_PIECE.findall(part.replace(" ", LETTERS[32]))
+        else:
+            pieces = [piece.encode().decode("latin-1").translate(LETTERS) for piece in PIECE.findall(part)]
+        return sum(map(len, map(self.tokenize, pieces)))
+
+    def totals(self, texts: pa.Array) -> np.ndarray:
+        uncut = pc.match_substring_regex(texts, INNER_SPACE)
+        for special in self.specials:
+            uncut = pc.or_(uncut, pc.match_substring(texts, special))
+        totals = np.zeros(len(texts), np.int64)
+        totals[uncut.to_numpy(zero_copy_only=False)] = [
+            len(self.tokenizer.encode(text, add_special_tokens=False)) for text in texts.filter(uncut).to_pylist()]
+        cut = pc.invert(uncut)
+        lists = pc.split_pattern(texts.filter(cut), " ")
+        starts = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)))
+        pieces = lists.flatten()
+        codes, distinct = word_codes(pieces)
+        counts = np.array([self.tokens[" " + piece] for piece in distinct.to_pylist()], np.int64)[codes]
+        counts[starts[:-1]] = [self.tokens[piece] for piece in pieces.take(pa.array(starts[:-1])).to_pylist()]
+        totals[cut.to_numpy(zero_copy_only=False)] = sums(counts, starts)
+        return totals
+
+
 def changes(counts: list[int]) -> bytes:
     """The differences of neighbouring counts as signed bytes; a token's length bounds them."""
     return bytes((b - a) & 0xFF for a, b in zip([0, *counts], counts, strict=False))
@@ -157,6 +195,12 @@ def counter_of(spec: str) -> PrefixCounter:
     return PrefixCounter(spec)
 
 
+@functools.lru_cache(maxsize=2)
+def total_counter_of(spec: str) -> TotalCounter:
+    """The counter of whole texts for a vocabulary; a Python worker keeps it from task to task."""
+    return TotalCounter(spec)
+
+
 def prefix_tokens(steps: bytes, n_chars: int | None = None) -> int:
     """The token count of the first ``n_chars`` characters, or of the whole text."""
     return int(np.frombuffer(steps, np.int8)[:n_chars].sum(dtype=np.int64))

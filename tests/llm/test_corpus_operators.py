@@ -136,14 +136,6 @@ def test_benchmark_passages(spark, documents, texts):
     assert {r.doc_id for r in kept.collect()} == {*texts, 901}
 
 
-def test_packing(documents, texts):
-    pieces = packing.word_pieces(documents)
-    rows = packing.packed(pieces, capacity=50, per_source=2).collect()
-    length = {i: len(WORD.findall(text or "")) + 1 for i, text in texts.items()}
-    placed, bins = dict.fromkeys(texts, 0), {}
-    for row in rows:
-        placed[row.doc_id] += row.length
-        bins.setdefault(row.bin, []).append(row)
 def test_benchmark_passages_with_replaced_words():
     rng = random.Random(7)
     cases = [(12, [1]), (12, [0, 11]), (15, [4, 5, 6]), (20, [8, 9, 10, 11]), (6, [3]), (11, [4, 5])]
@@ -159,13 +151,23 @@ def test_benchmark_passages_with_replaced_words():
     assert decontamination.overlaps(pa.array([too_many]), passages, decontamination._table(passages)) == []
 
 
+def test_packing(documents, texts):
+    pieces = packing.token_pieces(documents)
+    rows = packing.packed(pieces, capacity=50, per_source=2).collect()
+    library = token_counts.Tokenizer.from_file(token_counts.default_vocabulary())
+    length = {i: len(library.encode(text or "", add_special_tokens=False)) + 1 for i, text in texts.items()}
+    worded = {i for i, text in texts.items() if WORD.search(text or "")}
+    placed, bins = dict.fromkeys(texts, 0), {}
+    for row in rows:
+        placed[row.doc_id] += row.length
+        bins.setdefault(row.bin, []).append(row)
     assert placed == length
     for held in bins.values():
         held.sort(key=lambda r: r.offset)
         assert all(a.offset + a.length == b.offset for a, b in itertools.pairwise(held))
         assert held[0].offset == 0 and held[-1].offset + held[-1].length <= 50
         assert sum(r.doc_id % 3 > 0 for r in held) <= 2
-        assert len({(texts[r.doc_id] or "").lower() for r in held if length[r.doc_id] > 1}) == sum(length[r.doc_id] > 1 for r in held)
+        assert len({texts[r.doc_id].lower() for r in held if r.doc_id in worded}) == sum(r.doc_id in worded for r in held)
 
 
 def test_prefix_token_counts(documents, texts):
@@ -194,12 +196,32 @@ def test_prefix_token_counts_of_odd_characters():
             assert token_counts.prefix_tokens(steps, end) == len(library.encode(text[:end], add_special_tokens=False)), text[:end]
 
 
+def test_total_token_counts_of_odd_characters():
+    vocabulary = token_counts.default_vocabulary()
+    counter = token_counts.total_counter_of(open(vocabulary, encoding="utf-8").read())
+    library = token_counts.Tokenizer.from_file(vocabulary)
+    rng = random.Random(4)
+    pieces = ["a", "B", "7", "'", "s", "ll", " ", " ", " ", "\n", "\t", "\v", "\x1c", "\x85", "\u00a0", "\u2003", "é", "一", "!", "<|endoftext|>"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(20_000)]
+    assert counter.totals(pa.array(texts)).tolist() == [len(library.encode(text, add_special_tokens=False)) for text in texts]
+
+
 @pytest.mark.parametrize(("text", "found"), [  # all made up for the test
     ("mail joe [at] site [dot] org now", ["joe [at] site [dot] org"]),
     ("call plus one five five five one two three four five six seven.", ["plus one five five five one two three four five six seven"]),
     ("jоe@exаmple.com, 10.0.0.1 and 10.0.0.999", ["jоe@exаmple.com", "10.0.0.1"]),
     ("4111-1111-1111-1111; 4111 1111 1111 1112", ["4111-1111-1111-1111"]),
     ("meet at ten dot", []),
+    ("jоhn@example.com", ["jоhn@example.com", "hn@example.com"]),
+    ("to john [dot] smith@example.com", ["john [dot] smith@example.com", "smith@example.com"]),
+    ("ask john at example.com", ["john at example.com"]),
+    ("ask john [at] example dot com", ["john [at] example dot com"]),
+    ("ask john@example dot com", ["john@example dot com"]),
+    ("host 192 dot 168 dot 1 dot 1 is up", ["192 dot 168 dot 1 dot 1"]),
+    ("host one nine two dot 168 point one dot 1 is up", ["one nine two dot 168 point one dot 1"]),
+    ("call +1 555 one two three 4567 now", ["+1 555 one two three 4567"]),
+    ("look at john.smith@example.com", ["john.smith@example.com"]),
+    ("left at 10.30 with one or two", []),
 ])
 def test_personal_data(text, found):
     assert [text[start:end] for _, start, end in personal_data.all_spans(text)] == found
@@ -220,16 +242,6 @@ def test_quality_of_held_out_documents(spark):
     one_class = quality_model.quality_scores(documents, labels.where("quality = 1"), F.lit(False))
     assert one_class.where("score < 0.5").count() == 0
 
-    ("jоhn@example.com", ["jоhn@example.com", "hn@example.com"]),
-    ("to john [dot] smith@example.com", ["john [dot] smith@example.com", "smith@example.com"]),
-    ("ask john at example.com", ["john at example.com"]),
-    ("ask john [at] example dot com", ["john [at] example dot com"]),
-    ("ask john@example dot com", ["john@example dot com"]),
-    ("host 192 dot 168 dot 1 dot 1 is up", ["192 dot 168 dot 1 dot 1"]),
-    ("host one nine two dot 168 point one dot 1 is up", ["one nine two dot 168 point one dot 1"]),
-    ("call +1 555 one two three 4567 now", ["+1 555 one two three 4567"]),
-    ("look at john.smith@example.com", ["john.smith@example.com"]),
-    ("left at 10.30 with one or two", []),
 
 def test_language_model(documents, texts):
     got = by_doc(language_model.text_scores(documents, F.col("doc_id") % 5 == 2))
@@ -249,7 +261,7 @@ def test_empty_tables(documents):
     items = none.select(F.col("doc_id").alias("item_id"), "text")
     for result in (
         repetition.repetition_rules(none), line_dedup.shared_lines(none), simhash.near_duplicates(none),
-        decontamination.benchmark_overlaps(none, items), packing.packed(packing.word_pieces(none)),
+        decontamination.benchmark_overlaps(none, items), packing.packed(packing.token_pieces(none)),
         token_counts.token_counts(none), personal_data.personal_data(none), licenses.license_notices(none),
         quality_model.quality_scores(none, none.select("doc_id", F.lit(1).alias("quality")), F.lit(False)),
         language_model.text_scores(none, F.lit(False)),
