@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.llm import (
+    collocations,
     decontamination,
     language_model,
     licenses,
@@ -17,8 +18,10 @@ from ontime.llm import (
     personal_data,
     quality_model,
     repetition,
+    setsketch,
     simhash,
     token_counts,
+    variants,
 )
 
 
@@ -86,3 +89,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its log10 probability under models learned from six folds of seven."""
     return language_model.text_scores(read_documents(spark, data_dir), in_fold(7, 2))
+
+
+def alike_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the smallest document id among those that share 85 percent of their three-word shingles."""
+    return setsketch.alike_documents(read_documents(spark, data_dir), shingle_words=3, percent=85)
+
+
+def spelling_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of seven letters or more: its more frequent spelling, with planted misspellings to find."""
+    counts = variants.word_counts(read_documents(spark, data_dir), least_letters=7, typo_every=31)
+    return variants.spelling_variants(counts)
+
+
+def collocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(read_documents(spark, data_dir, "lang"))
