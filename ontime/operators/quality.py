@@ -7,7 +7,7 @@ remove that noise without dropping distinct records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontime.functions import delay as dl
@@ -146,4 +146,20 @@ def delay_alerts(df: DataFrame, severe_after: int = 3, min_severity: str = "mode
     return (unique.withColumn("delay_days", dl.delay_days())
             .withColumn("severity", dl.severity("delay_days", severe_after)))
 
+
+def failed_date_checks() -> Column:
+    """The names of the checks that a record's own dates fail; unknown dates fail none.
+
+    One day is left between delivery and landing, since delivery dates are local and landing times UTC.
+    """
+    delivered = F.col("delivery_date")
+    checks = {
+        "promised_before_order": F.col("expected_date") < F.col("order_date"),
+        "delivered_before_order": delivered < F.col("order_date"),
+        "time_contradicts_date": F.col("delivered_at").isNotNull() & ~delivered.eqNullSafe(F.to_date("delivered_at")),
+        "landed_before_delivery": delivered > F.date_add(dl.utc_date("recorded_at"), 1),
+    }
+    return F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks.items()]))
+
+
 duplicate_orders = duplicate_ids

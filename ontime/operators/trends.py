@@ -177,5 +177,27 @@ def forecast_trend(df: DataFrame, key: str = "city", months=("2025-07-01", "2025
                       "months_used")
 
 
+def forecast_backtest(df: DataFrame, key: str = "city") -> DataFrame:
+    """Per group, the typical error of the monthly trend line beside that of repeating the last month.
+
+    Each month with at least two earlier ones is forecast from those alone.  The line comes from
+    running sums over the earlier months, so nothing is fitted again for each month and a later month
+    never changes an earlier forecast.  Months count from the group's first one, which keeps the sums
+    small and exact.
+    """
+    per = (_with_d(df).where(F.col(key).isNotNull() & F.col("delay_days").isNotNull())
+           .groupBy(key, dl.month_index("expected_date").alias("_m")).agg(F.avg("delay_days").alias("_y"))
+           .withColumn("_x", F.col("_m") - F.min("_m").over(Window.partitionBy(key))))
+    earlier = Window.partitionBy(key).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {"n": F.count(F.lit(1)), "sx": F.sum("_x"), "sy": F.sum("_y"), "sxx": F.sum(F.col("_x") * F.col("_x")),
+            "sxy": F.sum(F.col("_x") * F.col("_y")), "last": F.last("_y")}
+    known = per.select(key, "_x", "_y", *[total.over(earlier).alias(name) for name, total in sums.items()]).where("n >= 2")
+    slope = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx"))
+    line = F.col("sy") / F.col("n") + slope * (F.col("_x") - F.col("sx") / F.col("n"))
+    return known.groupBy(key).agg(
+        F.count(F.lit(1)).alias("months_tested"), F.median(F.abs(line - F.col("_y"))).alias("line_error"),
+        F.median(F.abs(F.col("last") - F.col("_y"))).alias("last_error"))
+
+
 delay_trend = monthly_delay_trend
 forecast_delay = forecast_trend

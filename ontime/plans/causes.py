@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ontime.operators import causes as ca
+from ontime.operators import drivers
 from ontime.plans.reports import DELAY_SQL
 from ontime.sources.tables import read_deliveries, read_reasons
 
@@ -102,3 +103,26 @@ SELECT zone, reason, min(week) AS first_week, max(week) AS last_week, CAST(count
   CAST(sum(late_orders) AS BIGINT) AS late_orders
 FROM s GROUP BY zone, reason, run HAVING count(*) >= 2
 """
+
+
+def delay_driver_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent combinations of order attributes that run late more often than any of their parts."""
+    return drivers.driver_combinations(_read(spark, data_dir, *drivers.ATTRIBUTES))
+
+
+DELAY_DRIVER_COMBINATIONS_SQL = f"""
+WITH t AS (SELECT count(*) AS n, count(*) FILTER (WHERE {D} > 0) AS late FROM deliveries WHERE delivery_date IS NOT NULL),
+c AS (SELECT region, carrier, priority, order_type, grouping_id(region, carrier, priority, order_type) AS open,
+        count(*) AS orders, count(*) FILTER (WHERE {D} > 0) AS late_orders
+      FROM deliveries WHERE delivery_date IS NOT NULL GROUP BY CUBE (region, carrier, priority, order_type)),
+f AS (SELECT c.*, late_orders::DOUBLE / orders * 100 AS delay_rate FROM c, t WHERE orders * 100 >= n
+        AND (open & 8 > 0 OR region IS NOT NULL) AND (open & 4 > 0 OR carrier IS NOT NULL)
+        AND (open & 2 > 0 OR priority IS NOT NULL) AND (open & 1 > 0 OR order_type IS NOT NULL))
+SELECT region, carrier, priority, order_type, orders, late_orders, delay_rate,
+  delay_rate / (late::DOUBLE / n * 100) AS lift
+FROM f, t WHERE open < 15 AND NOT EXISTS (
+  SELECT 1 FROM f p WHERE p.open & f.open = f.open AND bit_count(xor(p.open, f.open)) = 1
+    AND (p.open & 8 > 0 OR p.region = f.region) AND (p.open & 4 > 0 OR p.carrier = f.carrier)
+    AND (p.open & 2 > 0 OR p.priority = f.priority) AND (p.open & 1 > 0 OR p.order_type = f.order_type)
+    AND p.delay_rate >= f.delay_rate)
+"""

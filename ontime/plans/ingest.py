@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ontime.session import work_dir
-from ontime.sources import entries
+from ontime.sources import entries, loads
 from ontime.sources.tables import read_order_entries
 
 # Java's Unicode white space, written for DuckDB's regular expressions.
@@ -78,3 +78,27 @@ SELECT source_file, line_no, {trim_sql('order_id')} AS order_id, {trim_sql('city
   {trim_sql('expected_date')} AS expected_date, {trim_sql('delivery_date')} AS delivery_date
 FROM order_entries WHERE {parse_sql('expected_date')} IS NULL OR {parse_sql('delivery_date')} IS NULL
 """
+
+
+def order_store_monthly_loads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Add every month of arrived order lines that the store lacks; report its KPIs after each load.
+
+    Called again with the same ``store``, it adds only months that are not stored yet.
+    """
+    log = loads.add_monthly_loads(read_order_entries(spark, data_dir), store or work_dir(spark, "order-store"))
+    return loads.running_kpis(log)
+
+
+ORDER_STORE_MONTHLY_LOADS_SQL = f"""
+WITH l AS (SELECT CAST(date_trunc('month', timezone('UTC', arrived_at)) AS DATE) AS load_month, expected, delivered,
+             expected IS NOT NULL AND delivered IS NOT NULL AS ok
+           FROM (SELECT arrived_at, {parse_sql('expected_date')} AS expected, {parse_sql('delivery_date')} AS delivered
+                 FROM order_entries)),
+m AS (SELECT load_month, count(*) FILTER (WHERE ok) AS added_orders,
+        count(*) FILTER (WHERE ok AND delivered > expected) AS late FROM l GROUP BY 1),
+r AS (SELECT load_month, added_orders, sum(added_orders) OVER (ORDER BY load_month)::BIGINT AS total_orders,
+        sum(late) OVER (ORDER BY load_month)::BIGINT AS late_orders FROM m)
+SELECT *, total_orders - late_orders AS on_time_orders,
+  CASE WHEN total_orders > 0 THEN late_orders::DOUBLE / total_orders * 100 END AS delay_rate
+FROM r
+"""

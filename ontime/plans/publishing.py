@@ -48,9 +48,9 @@ def _orders(spark, data_dir):
     return read_deliveries(spark, data_dir).select("order_id", "city", "expected_date", "delivery_date")
 
 
-def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dashboard datasets and return the ranked city table read back."""
-    paths = publish_report(_orders(spark, data_dir), work_dir(spark, "dashboard"))
+def dashboard_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the dashboard datasets, replacing those under ``out_dir``; return the ranked city table read back."""
+    paths = publish_report(_orders(spark, data_dir), out_dir or work_dir(spark, "dashboard"))
     return spark.read.parquet(paths["ranking"])
 
 
@@ -63,9 +63,9 @@ FROM ({RANKED_CITIES_SQL})
 """
 
 
-def menu_analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The menu's analysis run: publish the datasets and return the one-row summary."""
-    paths = publish_report(_orders(spark, data_dir), work_dir(spark, "menu-analysis"))
+def menu_analysis_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The menu's analysis run: publish the datasets, replacing those under ``out_dir``; return the one-row summary."""
+    paths = publish_report(_orders(spark, data_dir), out_dir or work_dir(spark, "menu-analysis"))
     return spark.read.parquet(paths["summary"])
 
 

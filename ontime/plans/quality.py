@@ -161,3 +161,38 @@ _ALL = ("order_id, city, region, zone, carrier, priority, order_type, order_size
 DUPLICATE_ORDER_IDS_SQL = DUPLICATE_ORDER_IDS_SQL.replace("ALL_COLUMNS", _ALL + ", recorded_at")
 DELAY_ALERTS_SQL = DELAY_ALERTS_SQL.replace("ALL_BUT_RECORDED", _ALL)
 DEDUPE_REPLAYED_ORDERS_SQL = DEDUPE_REPLAYED_ORDERS_SQL.replace("ALL_BUT_RECORDED", _ALL)
+
+
+def quarantine(orders: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Split stored orders by whether their own dates contradict each other; return clean and quarantined rows.
+
+    Both parts come from one pass over the orders and are written together, as ``failed=false`` and
+    ``failed=true`` under ``out_dir``, replacing an earlier run.  An error says so if they do not add
+    up to the orders.
+    """
+    spark = orders.sparkSession
+    checked = orders.withColumn("failed_checks", qa.failed_date_checks())
+    sinks.write_table(checked.withColumn("failed", F.size("failed_checks") > 0), out_dir, partition_by=["failed"])
+    both = spark.read.schema(checked.schema.add("failed", "boolean")).parquet(out_dir)
+    written, expected = both.count(), orders.count()
+    if written != expected:
+        raise RuntimeError(f"{written} rows were written for {expected} orders")
+    return both.where("NOT failed").drop("failed", "failed_checks"), both.where("failed").drop("failed")
+
+
+def quarantine_contradictory_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set apart stored orders whose own dates contradict each other, and store the clean rest."""
+    _, failed = quarantine(read_deliveries(spark, data_dir), out_dir or work_dir(spark, "date-checks"))
+    return failed.select("order_id", "order_date", "expected_date", "delivery_date", "delivered_at", "recorded_at", "failed_checks")
+
+
+QUARANTINE_CONTRADICTORY_ORDERS_SQL = """
+SELECT order_id, order_date, expected_date, delivery_date, delivered_at, recorded_at, failed_checks
+FROM (SELECT *, list_filter([
+    CASE WHEN expected_date < order_date THEN 'promised_before_order' END,
+    CASE WHEN delivery_date < order_date THEN 'delivered_before_order' END,
+    CASE WHEN delivered_at IS NOT NULL AND delivery_date IS DISTINCT FROM CAST(delivered_at AS DATE) THEN 'time_contradicts_date' END,
+    CASE WHEN delivery_date > CAST(timezone('UTC', recorded_at) AS DATE) + 1 THEN 'landed_before_delivery' END],
+    lambda x: x IS NOT NULL) AS failed_checks FROM deliveries)
+WHERE len(failed_checks) > 0
+"""

@@ -188,3 +188,15 @@ def severity_counts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 SEVERITY_COUNTS_BY_REGION_SQL = f"""
 SELECT region, {SEVERITY_SQL} AS severity, count(*) AS orders FROM deliveries GROUP BY ALL
 """
+
+
+def cities_by_mean_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city with late orders and its unrounded mean delay, worst first."""
+    df = read_deliveries(spark, data_dir).select("city", "expected_date", "delivery_date")
+    return ranking.sort_by_delay(metrics.average_delay(df, "city"))
+
+
+CITIES_BY_MEAN_DELAY_SQL = f"""
+SELECT city, avg({DELAY_SQL}) AS avg_delay FROM deliveries WHERE {DELAY_SQL} > 0 GROUP BY city
+ORDER BY avg_delay DESC, city ASC NULLS LAST
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ontime.operators import backlog
 from ontime.operators import trends as tr
 from ontime.plans.reports import DELAY_SQL
 from ontime.sources.tables import read_deliveries
@@ -146,3 +147,53 @@ t AS (SELECT unnest([DATE '2025-07-01', DATE '2025-08-01', DATE '2025-09-01']) A
 SELECT city, month, CASE WHEN months_used >= 2 THEN a + b * {MI.format(c='month')} END AS forecast_delay, months_used
 FROM f, t
 """
+
+
+def delay_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the past error of the monthly trend forecast beside that of repeating the last month."""
+    return tr.forecast_backtest(_read(spark, data_dir, "city"))
+
+
+DELAY_FORECAST_BACKTEST_SQL = f"""
+WITH m AS (SELECT city, {MI.format(c='expected_date')} AS x, avg({D}) AS y FROM deliveries
+           WHERE city IS NOT NULL AND {D} IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT a.city, a.x, a.y, regr_intercept(b.y, b.x - a.x) AS line, max_by(b.y, b.x) AS last
+      FROM m a JOIN m b ON b.city = a.city AND b.x < a.x GROUP BY ALL HAVING count(*) >= 2)
+SELECT city, count(*) AS months_tested, median(abs(line - y)) AS line_error, median(abs(last - y)) AS last_error
+FROM t GROUP BY city
+"""
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every calendar day, how many orders were open at its end and how many of those overdue."""
+    return backlog.daily_backlog(read_deliveries(spark, data_dir))
+
+
+DAILY_ORDER_BACKLOG_SQL = """
+WITH r AS (SELECT DISTINCT * EXCLUDE (recorded_at) FROM deliveries),
+g AS (SELECT order_date, expected_date, delivery_date, count(*) AS n FROM r GROUP BY ALL),
+d AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS day FROM r)
+SELECT day, coalesce(sum(n), 0)::BIGINT AS open_orders,
+  coalesce(sum(n) FILTER (WHERE expected_date < day), 0)::BIGINT AS overdue_orders
+FROM d LEFT JOIN g ON order_date <= day AND (delivery_date IS NULL OR delivery_date > day) GROUP BY day
+"""
+
+AS_OF = "2025-06-30"
+
+
+def delivery_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per priority, the share of orders still undelivered after each number of days, open orders included."""
+    df = read_deliveries(spark, data_dir).select("priority", "order_date", "delivery_date")
+    return backlog.delivery_curve(df, AS_OF)
+
+
+DELIVERY_TIME_CURVE_SQL = f"""
+WITH r AS (SELECT priority, coalesce(delivery_date <= DATE '{AS_OF}', false) AS done,
+             date_diff('day', order_date, CASE WHEN delivery_date <= DATE '{AS_OF}' THEN delivery_date ELSE DATE '{AS_OF}' END) AS days
+           FROM deliveries WHERE order_date <= DATE '{AS_OF}' AND (delivery_date IS NULL OR delivery_date >= order_date)),
+e AS (SELECT priority, days, count(*) AS delivered FROM r WHERE done GROUP BY 1, 2),
+k AS (SELECT e.*, (SELECT count(*) FROM r WHERE r.priority IS NOT DISTINCT FROM e.priority AND r.days >= e.days) AS at_risk FROM e)
+SELECT priority, CAST(days AS INTEGER) AS days, at_risk, delivered,
+  100 * product(1 - delivered / at_risk) OVER (PARTITION BY priority ORDER BY days) AS open_rate
+FROM k
+"""

@@ -7,12 +7,12 @@ which replaces exactly the partitions present in the written rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.session import checkpoint_root
-
 # CSV options that keep text intact on a round trip: quotes doubled inside
 # quoted fields (RFC 4180), outer blanks kept, embedded line breaks allowed.
 CSV_WRITE = {"header": "true", "escape": '"', "quote": '"',
@@ -89,18 +89,23 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Names of the committed version folders (``v00001`` ...) of a versioned table, in order."""
-    fs, root = _fs(spark, table_dir)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write was finished, in order."""
+    fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and name[1:].isdigit() \
-                and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(name)
-    return sorted(out)
+    return sorted(st.getPath().getName() for st in fs.listStatus(root)
+                  if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")))
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the committed version folders (``v00001`` ...) of a versioned table, in order."""
+    return [name for name in finished_folders(spark, table_dir) if name.startswith("v") and name[1:].isdigit()]
 
 
 def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
@@ -127,6 +132,26 @@ def commit_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
 MAX_PRUNED_PARTITIONS = 10_000
 
 
+def _apply_journal(spark: SparkSession, table_dir: str, partition_col: str, entry: str, schema) -> None:
+    """Replace the partitions that a finished journal entry holds, then mark it as applied."""
+    replace_partitions(spark.read.schema(schema).parquet(entry), table_dir, [partition_col])
+    fs, mark = _fs(spark, f"{entry}/_APPLIED")
+    fs.create(mark, True).close()
+
+
+def recover_upserts(spark: SparkSession, table_dir: str, partition_col: str, schema) -> None:
+    """Finish an upsert that was stopped while it replaced partitions.
+
+    Its journal entry is complete once it has a ``_SUCCESS`` marker.  Entries without one belong to
+    upserts that had not touched the table yet, and are ignored.
+    """
+    fs, journal = _fs(spark, f"{table_dir.rstrip('/')}_journal")
+    for entry in fs.listStatus(journal) if fs.exists(journal) else []:
+        path = entry.getPath()
+        if fs.exists(path.suffix("/_SUCCESS")) and not fs.exists(path.suffix("/_APPLIED")):
+            _apply_journal(spark, table_dir, partition_col, path.toString(), schema)
+
+
 def upsert_by_key(batch: DataFrame, table_dir: str, keys: list[str], partition_col: str) -> str:
     """Merge rows into a keyed table, rewriting only the partitions the rows touch.
 
@@ -135,6 +160,11 @@ def upsert_by_key(batch: DataFrame, table_dir: str, keys: list[str], partition_c
     same table.  Keys match NULL-safely.  Untouched partitions stay
     byte-identical.
 
+    The merged partitions are first written in full to a journal beside the
+    table, then replaced from there.  If the replacement is stopped half-way,
+    the next call (or :func:`recover_upserts`) repeats it from the journal, so
+    no key is lost.  One writer at a time.
+
     The batch is persisted while it is merged, since the plan reads it three
     times.  Up to ``MAX_PRUNED_PARTITIONS`` touched partition values are read
     back and become a partition filter, so the scan of the stored table reads
@@ -142,11 +172,12 @@ def upsert_by_key(batch: DataFrame, table_dir: str, keys: list[str], partition_c
     them.  A NULL partition value matches the NULL partition either way.
     """
     spark = batch.sparkSession
-    fs, root = _fs(spark, table_dir)
+    recover_upserts(spark, table_dir, partition_col, batch.schema)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    entry = f"{table_dir.rstrip('/')}_journal/{uuid.uuid4().hex}"
     try:
-        if fs.exists(root):
-            stored = spark.read.parquet(table_dir)
+        if path_exists(spark, table_dir):
+            stored = spark.read.schema(batch.schema).parquet(table_dir)
             touched = batch.select(partition_col).distinct()
             values = [r[0] for r in touched.limit(MAX_PRUNED_PARTITIONS + 1).collect()]
             if len(values) <= MAX_PRUNED_PARTITIONS:
@@ -161,8 +192,10 @@ def upsert_by_key(batch: DataFrame, table_dir: str, keys: list[str], partition_c
             merged = old.join(fresh, same, "left_anti").unionByName(batch)
         else:
             merged = batch
-        checkpoint_root(spark)
-        stable = merged.checkpoint(eager=True)
+        write_table(merged, entry)
     finally:
         batch.unpersist()
-    return replace_partitions(stable, table_dir, [partition_col])
+    _apply_journal(spark, table_dir, partition_col, entry, batch.schema)
+    fs, used = _fs(spark, entry)
+    fs.delete(used, True)
+    return table_dir

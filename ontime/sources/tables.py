@@ -13,6 +13,7 @@ DELIVERIES = "deliveries"
 ORDER_ENTRIES = "order_entries"
 CARRIER_PARTNERS = "carrier_partners"
 DELAY_REASONS = "delay_reasons"
+SHIPMENT_UPDATES = "shipment_updates"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,3 +43,8 @@ def read_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known delay cause codes with their category."""
     return read_table(spark, data_dir, DELAY_REASONS)
+
+
+def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates of orders' hand-over to the carrier and promised time window."""
+    return read_table(spark, data_dir, SHIPMENT_UPDATES)

@@ -11,7 +11,7 @@ import datetime as _dt
 import math
 from collections import Counter
 
-TABLES = ("deliveries", "order_entries", "carrier_partners", "delay_reasons")
+TABLES = ("deliveries", "order_entries", "carrier_partners", "delay_reasons", "shipment_updates")
 
 
 def duckdb_rows(sql: str, data_dir: str, tables=TABLES):
