@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -27,6 +27,7 @@ ORDER_TIME_CATEGORIES = ["city_norm", "region", "zone", "priority", "order_type"
 ORDER_TIME_NUMBERS = ["size", "size_missing", "lead_days", "expected_weekday", "expected_month",
                       "order_weekday"]
 MISSING = "(missing)"
+CITY_WIDTH = 4096
 
 
 def _category(c):
@@ -47,14 +48,15 @@ def order_time_features(df: DataFrame) -> DataFrame:
             .withColumn("order_weekday", F.weekday("order_date").cast("double")))
 
 
-def _encoder_stages(categories, numbers, prefix=""):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{prefix}{c}_idx", handleInvalid="keep")
-           for c in categories]
-    ohe = OneHotEncoder(inputCols=[f"{prefix}{c}_idx" for c in categories],
-                        outputCols=[f"{prefix}{c}_vec" for c in categories], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{prefix}{c}_vec" for c in categories] + numbers,
+def _encoder_stages(categories, numbers):
+    """One column per category value; cities, whose number grows with the data, share ``CITY_WIDTH`` hashed columns."""
+    listed = [c for c in categories if c != "city_norm"]
+    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in listed]
+    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in listed], outputCols=[f"{c}_vec" for c in listed], handleInvalid="keep")
+    city = FeatureHasher(inputCols=["city_norm"], outputCol="city_norm_vec", numFeatures=CITY_WIDTH)
+    vec = VectorAssembler(inputCols=[f"{c}_vec" for c in categories] + numbers,
                           outputCol="features", handleInvalid="keep")
-    return idx + [ohe, vec]
+    return idx + [ohe, city, vec]
 
 
 def late_label(df: DataFrame) -> DataFrame:
@@ -79,6 +81,20 @@ def predict_delay_risk(history: DataFrame, pending: DataFrame) -> DataFrame:
     return score_risk(fit_risk_model(history), pending)
 
 
+def risk_holdout(history: DataFrame, days: int = 90) -> DataFrame:
+    """How well a risk model ranks orders that it has not seen: one row with ``held_out_orders`` and ``auc``.
+
+    The model learns from delivered orders without those placed in the last ``days`` days, which it
+    then scores.  0.5 is no better than chance; NULL if the held-out orders are all late or all on time.
+    """
+    train, held_out = holdout_split(history.where(F.col("delivery_date").isNotNull()), days)
+    if held_out.isEmpty() or train.select(dl.delay_days() > 0).distinct().count() < 2:
+        return held_out.agg(F.count(F.lit(1)).alias("held_out_orders"), F.lit(None).cast("double").alias("auc"))
+    scored = score_risk(fit_risk_model(train), late_label(held_out), "score").select(F.lit(1).alias("_all"), "score", "label")
+    counted = scored.groupBy("_all").agg(F.count(F.lit(1)).alias("held_out_orders"))
+    return counted.join(ranking_auc(scored, ["_all"]), "_all").drop("_all")
+
+
 DAYS_LEVELS = (("priority", "order_type", "city_norm"), ("priority", "order_type", "zone"),
                ("priority", "order_type"), ("priority",))
 
@@ -191,7 +207,7 @@ def risk_evaluation(history: DataFrame, split_date: str, segment: str = "priorit
             .select("segment", "rows", "actual_rate", "mean_risk", "auc"))
 
 
-REASON_CATEGORIES = ["carrier_norm", "region", "zone", "priority", "order_type", "month_name"]
+REASON_CATEGORIES = ["carrier_norm", "city_norm", "region", "zone", "priority", "order_type", "month_name"]
 REASON_NUMBERS = ["size", "size_missing", "delay", "expected_weekday", "expected_month"]
 
 
@@ -295,12 +311,29 @@ def _nearest(centres):
     return F.array_min(best)["i"]
 
 
+SAME_POINT = 1e-12  # squared distances below this are rounding errors of a centre among equal points
+
+
+def _with_empty_refilled(points: DataFrame, centres: list, k: int) -> list:
+    """Add the point farthest from every centre as a new one until there are ``k``, or no other points."""
+    while len(centres) < k:
+        gaps = [F.aggregate(F.zip_with("_x", F.array(*map(F.lit, c)), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+                for c in centres]
+        far = points.agg(F.max(F.struct(F.array_min(F.array(*gaps)).alias("gap"), "_x")).alias("far")).first().far
+        if far.gap < SAME_POINT:
+            break
+        centres = [*centres, list(far["_x"])]
+    return centres
+
+
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 11, max_rounds: int = 1000) -> DataFrame:
     """K-means on (late share, early share, mean delay / 10), numbered by centroid late share.
 
     MLlib's k-means gives the starting partition; Lloyd rounds then continue
     until no member changes cluster, so every group ends nearest to the mean
     of its own cluster; an error says so if that takes over ``max_rounds``.
+    A cluster that runs empty starts again from the point farthest from all
+    centres, so there are ``k`` clusters whenever there are ``k`` different points.
     Only the k centroids (k x 3 numbers) reach the Spark driver between rounds.
     """
     data = _scaled(profiles).cache()
@@ -311,8 +344,9 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 11, max_rounds
     for _ in range(max_rounds):
         cent = (assigned.groupBy("_c").agg(*[F.avg(F.col("_x")[j]).alias(f"m{j}") for j in range(3)])
                 .orderBy("_c").collect())
-        centres = [[r["m0"], r["m1"], r["m2"]] for r in cent]
+        centres = _with_empty_refilled(data, [[r["m0"], r["m1"], r["m2"]] for r in cent], k)
         ids = [r["_c"] for r in cent]
+        ids += [c for c in range(k) if c not in ids][:len(centres) - len(ids)]
         lookup = F.element_at(F.array(*[F.lit(i) for i in ids]), _nearest(centres) + 1)
         moved = assigned.withColumn("_n", lookup)
         if moved.where(F.col("_n") != F.col("_c")).limit(1).count() == 0:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from ontime.functions import delay as dl
 from ontime.functions.text import reason_key
 from ontime.operators import models as md
 from ontime.operators.joins import broadcast_if_small
+from ontime.session import work_dir
+from ontime.sources import sinks
 from ontime.sources.tables import read_deliveries, read_reasons
 
 MODEL_COLUMNS = ["order_id", "city", "region", "zone", "priority", "order_type", "order_size",
@@ -19,9 +23,20 @@ def _orders(spark, data_dir, *extra):
     return read_deliveries(spark, data_dir).select(*MODEL_COLUMNS, *extra)
 
 
-def predict_delay_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chance that each undelivered order will be late, learned from delivered orders."""
+LEAST_AUC = 0.65
+
+
+def predict_delay_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Chance that each undelivered order will be late, learned from delivered orders.
+
+    The model is first checked on the orders of the last 90 days, without having seen them; the
+    outcome is stored in ``holdout`` under ``out_dir``, with a warning if it ranks them too poorly.
+    """
     df = _orders(spark, data_dir)
+    path = sinks.write_table(md.risk_holdout(df), f"{out_dir or work_dir(spark, 'delay-risk')}/holdout")
+    checked = spark.read.parquet(path).first()
+    if checked is None or checked.auc is None or checked.auc < LEAST_AUC:
+        warnings.warn(f"the delay risk model did not reach an AUC of {LEAST_AUC} on held-out orders: {checked}", stacklevel=2)
     pending = df.where(F.col("delivery_date").isNull())
     return md.predict_delay_risk(df, pending).select("order_id", "late_probability")
 

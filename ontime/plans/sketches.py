@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ontime.operators import sampling, sketches
 from ontime.plans.reports import DELAY_SQL
@@ -34,7 +35,8 @@ SELECT city, est_late_orders FROM c WHERE est_late_orders >= 0.01 * (SELECT sum(
 
 
 def stratified_order_sample(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
-    """Audit sample: up to one hundred uniformly drawn records from each region."""
-    df = read_deliveries(spark, data_dir).select("region", "order_id", "city", "expected_date",
-                                                 "delivery_date")
-    return sampling.stratified_sample(df, "region", 100, seed)
+    """Audit sample: up to one hundred uniformly drawn records from each region, the same in every run for a seed."""
+    columns = ["region", "order_id", "city", "expected_date", "delivery_date"]
+    df = read_deliveries(spark, data_dir).select(*columns, F.col("_metadata.file_name").alias("_file"),
+                                                 F.col("_metadata.row_index").alias("_row"))
+    return sampling.stratified_sample(df, "region", 100, seed, ("_file", "_row")).select(*columns)

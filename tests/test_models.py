@@ -38,6 +38,18 @@ def test_risk_model_holdout(spark, orders):
     assert auc >= 0.65
 
 
+def test_holdout_outcome_is_stored(spark, sf001, scratch):
+    pm.predict_delay_risk(spark, sf001, scratch)
+    held = spark.read.parquet(f"{scratch}/holdout").first()
+    assert held.held_out_orders > 0 and held.auc >= pm.LEAST_AUC
+
+
+def test_holdout_of_orders_that_are_all_on_time(spark, orders):
+    on_time = orders.where(delay_days() <= 0)
+    assert md.risk_holdout(on_time).first().auc is None
+    assert md.risk_holdout(on_time.limit(0)).first().held_out_orders == 0
+
+
 def test_risk_scores_economy_highest(spark, sf001):
     scores = pm.predict_delay_risk(spark, sf001)
     pend = read_deliveries(spark, sf001).where("delivery_date IS NULL").select("order_id", "priority")
@@ -92,3 +104,15 @@ def test_cluster_laws(spark, sf001):
     for r in rows:
         d = {k: sum((a - b) ** 2 for a, b in zip(pts[r.city], c)) for k, c in cent.items()}
         assert d[r.cluster] <= min(d.values()) + 1e-6
+
+
+def test_no_cluster_stays_empty(spark):
+    # Three tight groups for four clusters, and then too few different points for four.
+    rows = [(f"{g}{i}", 0.1 * g + 0.0001 * i, 0.2, float(g)) for g in range(3) for i in range(5)]
+    schema = "city string, late_share double, early_share double, mean_delay double"
+    found = md.cluster_profiles(spark.createDataFrame(rows, schema), 4).collect()
+    assert {r.cluster for r in found} == {0, 1, 2, 3}
+    same = md.cluster_profiles(spark.createDataFrame([(r[0], 0.1, 0.2, 1.0) for r in rows], schema), 4).collect()
+    assert {r.cluster for r in same} == {0}
+    one_lost = md._with_empty_refilled(spark.createDataFrame([([0.0, 0.0],), ([1.0, 0.0],), ([5.0, 5.0],)], "_x array<double>"), [[0.0, 0.0]], 2)
+    assert one_lost == [[0.0, 0.0], [5.0, 5.0]]

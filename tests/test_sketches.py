@@ -81,3 +81,15 @@ def test_distinct_per_group_matches_brute_force(spark):
         mine = [o for c, o in rows if c == city]
         want[city] = (len(mine), len({o for o in mine if o is not None}))
     assert got == want
+
+
+def test_sample_repeats_however_files_are_split(spark, sf001):
+    whole = sorted(map(tuple, sketches.stratified_order_sample(spark, sf001).collect()), key=str)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        split = sorted(map(tuple, sketches.stratified_order_sample(spark, sf001).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert split == whole
+    assert whole != sorted(map(tuple, sketches.stratified_order_sample(spark, sf001, seed=4).collect()), key=str)
