@@ -33,6 +33,8 @@ OTHER_SPACE = re.compile(r"[^\S \n]")
 # A space inside or at the end of a run of blanks, where the tokenizer may not split.
 INNER_SPACE = r"[\s\v\x1c-\x1f\x{85}\p{Z}] (?:[\s\v\x1c-\x1f\x{85}\p{Z}]|$)"
 CACHED = 400_000
+HEAD = 7
+ENDING = 3
 
 
 def byte_letters() -> dict[int, str]:
@@ -69,40 +71,53 @@ class PrefixCounter:
         tokenizer = Tokenizer.from_str(spec)
         self.model = tokenizer.model
         self.tokens = frozenset(tokenizer.get_vocab(with_added_tokens=False))
-        self.longest = max(map(len, self.tokens), default=1)
+        self.longest: dict[str, int] = {}
+        for token in self.tokens:
+            if len(token) >= ENDING:
+                self.longest[token[-ENDING:]] = max(len(token), self.longest.get(token[-ENDING:], 0))
         specials = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.specials = regex.compile("|".join(map(regex.escape, specials))) if specials else None
         self.adjacent: dict[tuple[str, str], bool] = {}
+        self.heads: dict[str, str] = {}
         self.units = Chunks(lambda unit: changes(self.unit_counts(unit)))
         self.chunks = Chunks(lambda chunk: b"".join(map(self.units.__getitem__, UNIT.findall(chunk))))
 
     def follows(self, before: str, token: str) -> bool:
         """Whether the two tokens stay as they are when they stand together."""
-        known = self.adjacent.get((before, token))
-        if known is None:
-            if len(self.adjacent) >= CACHED:
-                self.adjacent.clear()
-            merged = self.model.tokenize(before + token)
-            known = self.adjacent[before, token] = merged[-1].value == token and len(merged) == 1 + bool(before)
-        return known
+        if len(self.adjacent) >= CACHED:
+            self.adjacent.clear()
+        merged = self.model.tokenize(before + token)
+        self.adjacent[before, token] = fits = merged[-1].value == token and len(merged) == 1 + bool(before)
+        return fits
 
     def char_counts(self, piece: str) -> list[int]:
         """Token counts after each character of one pre-split piece.
 
         A row of tokens is the encoding exactly if each neighbouring pair is, so the last token of
-        a prefix is the one that may follow the last token of the prefix before it.
+        a prefix is the one that may follow the last token of the prefix before it.  Words share
+        their first letters, so the last tokens of short prefixes are kept; elsewhere
+        the last letters bound how long a token can be.
         """
         spelled = piece.encode().decode("latin-1").translate(LETTERS)
-        counts, last, tokens, longest = [0], [""], self.tokens, self.longest
+        counts, last, tokens, longest, heads, adjacent = [0], [""], self.tokens, self.longest, self.heads, self.adjacent
         for end in range(1, len(spelled) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = spelled[start:end]
-                if token in tokens and self.follows(last[start], token):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
-            else:
-                raise ValueError(f"the vocabulary has no token for {spelled[end - 1]!r}")
+            token = heads.get(spelled[:end]) if end <= HEAD else None
+            if token is None:
+                reach = longest.get(spelled[end - ENDING:end], ENDING - 1) if end >= ENDING else end
+                for start in range(end - reach if end > reach else 0, end):
+                    token = spelled[start:end]
+                    if token in tokens:
+                        fits = adjacent.get((last[start], token))
+                        if fits or (fits is None and self.follows(last[start], token)):
+                            break
+                else:
+                    raise ValueError(f"the vocabulary has no token for {spelled[end - 1]!r}")
+                if end <= HEAD:
+                    if len(heads) >= CACHED:
+                        heads.clear()
+                    heads[spelled[:end]] = token
+            counts.append(counts[end - len(token)] + 1)
+            last.append(token)
         if len(spelled) == len(piece):
             return counts[1:]
         return [counts[end] for end in accumulate(len(c.encode()) for c in piece)]
