@@ -279,24 +279,25 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
             rare = ~known[tokens.codes] & (tokens.codes < len(tokens.distinct) - 1)
             rare_starts = np.concatenate(([0], np.cumsum(rare)))[tokens.starts]
             yield pa.RecordBatch.from_arrays([
-                part["doc_id"], part["held_out"], pa.array(np.diff(tokens.starts)),
+                part["row"], part["doc_id"], part["held_out"], pa.array(np.diff(tokens.starts)),
                 pa.array(sums(known[tokens.codes].astype(np.int64), tokens.starts)),
                 pa.array(sums(base[tokens.codes], tokens.starts)),
                 pa.array(sums(model.value.scores(tokens), tokens.starts)),
                 pa.ListArray.from_arrays(pa.array(rare_starts, pa.int32()), pa.array(tokens.hashes[rare].view(np.int64))),
-            ], names=["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
+            ], names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    scored = stored(texts.mapInArrow(
-        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"),
+    # Rows may repeat a doc_id, so each has a number of its own.
+    scored = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        score, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"),
         "text-scores")
     less_frequent = words.where((F.col("n") < least) | (F.col("n") == 0)).mapInArrow(rare_words, "key long, n long, chance double")
-    rare = (scored.select("doc_id", F.explode("rare").alias("key")).join(less_frequent, "key")
-            .groupBy(F.col("doc_id").alias("of_doc"))
+    rare = (scored.select("row", F.explode("rare").alias("key")).join(less_frequent, "key")
+            .groupBy("row")
             .agg(F.count_if(F.col("n") > 0).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
                  F.sum("chance").alias("chance")))
     unit = float(np.log10(total + distinct + 1))
-    return scored.join(rare, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"),

@@ -267,3 +267,13 @@ def test_empty_tables(documents):
         language_model.text_scores(none, F.lit(False)),
     ):
         assert result.collect() == []
+
+
+def test_language_model_scores_repeated_rows_apart(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_SHARE", 0.01)  # so that small texts have rare words
+    twice = documents.unionByName(documents)
+    got = {}
+    for row in language_model.text_scores(twice, F.col("doc_id") % 5 == 2).collect():
+        got.setdefault(row.doc_id, []).append(row)
+    assert all(len(rows) == 2 and rows[0] == rows[1] and rows[0].n_known <= rows[0].n_tokens for rows in got.values())
+    assert any(rows[0].n_known for rows in got.values())
