@@ -1,8 +1,13 @@
 """Scores of texts under a probabilistic suffix tree over words.
 
 The tree's states are runs of preceding words, of varying length: those whose next-word
-distribution differs from that of the run one word shorter.  Each state is smoothed with the next
-shorter one, and single words with the chance of their spelling, so that new words have one too.
+distribution predicts better than that of the run one word shorter.  Each state is smoothed with
+the next shorter one, and single words with the chance of their spelling, so that new words have
+one too.
+
+The tree grows with the corpus and is nowhere held whole.  Texts are cut into slices.  Each slice
+sends the runs that it holds, with its own counts, to the tasks that add them up, and gets back
+the totals of just those runs (``totals_of_all``).
 """
 
 from __future__ import annotations
@@ -11,219 +16,212 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontime.llm.spelling import SpellingTree, spelling_tree
 from ontime.llm.tables import stored
-from ontime.llm.words import filled, find, mixed, slices, split_words, sums, word_codes
-
-DEPTH = 2
-FREQUENT_SHARE = 2e-6
-TOKENS_A_TASK = 5_000_000
-BUCKET_BITS = 21
-CHUNK = 1024
-LEAST_GAIN = 8.0
-PRIOR = 1.0
-SLICE_BYTES = 12 << 20
+from ontime.llm.words import filled, mixed, slices, split_words, sums, word_codes
+
+DEPTH = 2  # words in the longest context
+LEAST_COUNT = 2  # a context must occur this often in the training texts, whatever their size
+LEAST_GAIN = 2.0
+PRIOR = 4.0
+GAIN_UNITS = 16  # gains are added as whole numbers, so that their order does not matter
+SLICE_BYTES = 8 << 20
+BUCKET_KEYS = 1 << 21
 HASH_SEED = 42
 END = xxhash.xxh64_intdigest(b"\n", HASH_SEED)  # no word is a line break
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """Every ``word`` with its count ``n`` in the texts not ``held_out``, with A-Z in lower case."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, max_bytes=SLICE_BYTES):
-            starts, found = split_words(filled(part["text"]), lower=True)
-            codes, words = word_codes(found)
-            taught = np.repeat(~part["held_out"].to_numpy(zero_copy_only=False), np.diff(starts))
-            n = np.bincount(codes[taught], minlength=len(words))
-            yield pa.RecordBatch.from_arrays([words, pa.array(n)], names=["word", "n"])
-
-    return documents.select("text", "held_out").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def packed(values: np.ndarray) -> bytes:
+    """64-bit integers, compressed; bytes of equal weight lie together."""
+    return zstandard.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def hashed(words: pa.Array) -> np.ndarray:
-    """The hash of each word that Spark's ``xxhash64`` gives as well, unsigned."""
-    return np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
 @dataclass
 class Tokens:
     """The tokens of some texts in a row: an end, then each text's words with an end behind them.
 
-    ``distinct`` has the hash of each distinct token, the end last; ``codes`` are places in it.
+    ``codes`` are places in ``words``, or one past them for an end.  ``starts`` has each text's first token.
     """
 
-    hashes: np.ndarray
-    place: np.ndarray
+    doc_ids: pa.Array
+    held_out: np.ndarray
     starts: np.ndarray
     codes: np.ndarray
-    distinct: np.ndarray
+    words: pa.Array
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Tokens:
-        word_starts, found = split_words(filled(texts), lower=True)
+    def of(cls, part: pa.RecordBatch) -> Tokens:
+        word_starts, found = split_words(filled(part["text"]), lower=True)
         codes, words = word_codes(found)
-        n = np.diff(word_starts) + 1
-        starts = 1 + np.concatenate(([0], np.cumsum(n)))
+        starts = 1 + np.concatenate(([0], np.cumsum(np.diff(word_starts) + 1)))
         all_codes = np.full(starts[-1], len(words))
         is_word = np.ones(starts[-1], bool)
         is_word[starts - 1] = False
         all_codes[is_word] = codes
-        place = np.arange(starts[-1]) - np.repeat(np.concatenate(([0], starts[:-1])), np.concatenate(([1], n)))
-        distinct = np.append(hashed(words), np.uint64(END))
-        return cls(distinct[all_codes], place, starts, all_codes, distinct)
+        return cls(part["doc_id"], part["held_out"].to_numpy(zero_copy_only=False), starts, all_codes, words)
+
+    def to_bytes(self) -> bytes:
+        columns = {"doc_ids": self.doc_ids, "held_out": pa.array(self.held_out), "starts": pa.array(self.starts),
+                   "codes": pa.array(self.codes.astype(np.int32)), "words": self.words}
+        row = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()],
+                                         names=list(columns))
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(row)
+        return sink.getvalue().to_pybytes()
 
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Tokens:
+        row = pa.ipc.open_stream(data).read_next_batch()
+        doc_ids, held_out, starts, codes, words = (column.flatten() for column in row.columns)
+        return cls(doc_ids, held_out.to_numpy(zero_copy_only=False), starts.to_numpy(), codes.to_numpy().astype(np.int64), words)
 
-def run_keys(before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Keys of runs of tokens one longer than those that ``before`` names, which end one token earlier."""
-    return mixed(before) + hashes * np.uint64(0xC2B2AE3D27D4EB4F)
+    def taught(self) -> np.ndarray:
+        """Which tokens the model learns from."""
+        return np.concatenate(([False], np.repeat(~self.held_out, np.diff(self.starts))))
 
 
-@dataclass
 class Runs:
-    """Frequent runs of tokens of one length: keys, counts, and how often all but the last token occur."""
+    """All runs of up to ``DEPTH + 1`` tokens in a slice.
 
-    keys: np.ndarray
-    counts: np.ndarray
-    context_counts: np.ndarray
+    ``keys`` are their distinct hashes in order.  ``at[size - 1]`` has the place in ``keys`` of the
+    run that ends at each token, or one past them where the run would reach into the text before.
+    """
 
+    def __init__(self, tokens: Tokens) -> None:
+        distinct = np.append(hashed(tokens.words), np.uint64(END))
+        lengths = np.diff(tokens.starts)
+        place = np.concatenate(([-1], np.arange(len(tokens.codes) - 1) - np.repeat(tokens.starts[:-1] - 1, lengths)))
+        run = hashes = distinct[tokens.codes]
+        inside, found = [], []
+        for size in range(1, DEPTH + 2):
+            if size > 1:
+                run = np.append(np.uint64(0), mixed(run[:-1]) + hashes[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
+            inside.append(np.flatnonzero(place >= max(size - 2, 0)) if size > 1 else np.arange(len(run)))
+            found.append(run[inside[-1]])
+        self.keys, where = np.unique(np.concatenate(found), return_inverse=True)
+        self.at = []
+        for rows, part in zip(inside, np.split(where, np.cumsum([len(f) for f in found])[:-1]), strict=True):
+            self.at.append(np.full(len(run), len(self.keys)))
+            self.at[-1][rows] = part
+
+    def contexts(self, size: int) -> np.ndarray:
+        """For each token, the place in ``keys`` of the ``size`` tokens before it."""
+        before = np.append(len(self.keys), self.at[size - 1][:-1])
+        return np.where(self.at[size] < len(self.keys), before, len(self.keys))
+
+    def candidates(self, counts: np.ndarray) -> np.ndarray:
+        """Places in ``keys`` of all contexts frequent enough for a state."""
+        used = np.zeros(len(self.keys) + 1, bool)
+        for size in range(1, DEPTH + 1):
+            used[self.contexts(size)] = True
+        return np.flatnonzero(used[:-1] & (counts[:-1] >= LEAST_COUNT))
 
-@dataclass
-class States:
-    """Retained contexts of one length: keys, counts, and the count left for words not seen often there."""
 
-    keys: np.ndarray
-    counts: np.ndarray
-    rest: np.ndarray
+def hashed(words: pa.Array) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
 
 
-def crowded_buckets(runs: DataFrame, least: float) -> np.ndarray:
-    """Which buckets hold ``least`` runs or more, from each task's counts in ``CHUNK`` buckets as bytes."""
-    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums_: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                sums_[chunk] = sums_.get(chunk, 0) + np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums_), pa.int32()), pa.array([(n >= least).tobytes() for n in sums_.values()], pa.binary())],
-            names=["chunk", "crowded"])
+def messages(part: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.Table:
+    """The sorted keys of a slice with a value each, cut by their leading ``bits``; keys are sent as differences."""
+    edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
+    edges = np.concatenate(([0], edges, [len(keys)])).astype(np.int64)
+    used = np.flatnonzero(np.diff(edges))
+    pieces = [slice(edges[b], edges[b + 1]) for b in used]
+    return pa.table({
+        "slice": pa.array([part] * len(used), pa.int64()), "bucket": pa.array(used, pa.int32()),
+        "keys": pa.array([packed(np.diff(keys[p], prepend=np.uint64(0)).view(np.int64)) for p in pieces], pa.binary()),
+        "amounts": pa.array([packed(values[p]) for p in pieces], pa.binary())})
 
-    crowded = np.zeros(1 << BUCKET_BITS, bool).reshape(-1, CHUNK)
-    for chunk, marks in runs.repartition("chunk").mapInArrow(total, "chunk int, crowded binary").collect():
-        crowded[chunk] = np.frombuffer(marks, bool)
-    return crowded.ravel()
 
+MESSAGE = "slice long, bucket int, keys binary, amounts binary"
 
-def frequent_runs(training: DataFrame, shorter: Runs, size: int, least: float) -> pd.DataFrame:
-    """Runs of ``size`` tokens that occur ``least`` times, with the keys of their two shorter parts.
 
-    Both parts of a frequent run are frequent, and so is the bucket that its hash falls into.  One
-    pass counts the runs of each bucket, whose number is fixed; a second counts each run of the
-    crowded buckets.
+def totals_of_all(sent: DataFrame) -> DataFrame:
+    """Answer each message with the sums over all slices of the amounts under its keys, in the same order.
+
+    A slice sends a key once, so a frequent one costs no more than a row for each slice.
     """
-    context = training.sparkSession.sparkContext
-    keys = context.broadcast(shorter.keys)
-    shift = np.uint64(64 - BUCKET_BITS)
-
-    def places(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        tokens = Tokens.of(part["text"])
-        run = tokens.hashes
-        for _ in range(size - 2):
-            run = np.append(np.uint64(0), run_keys(run[:-1], tokens.hashes[1:]))
-        known = find(keys.value, tokens.distinct)[1][tokens.codes] if size == 2 else find(keys.value, run)[1]
-        at = 1 + np.flatnonzero(known[1:] & known[:-1] & (tokens.place[1:] >= size - 2))
-        return run_keys(run[at - 1], tokens.hashes[at]), run[at - 1], run[at]
-
-    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(1 << BUCKET_BITS, np.int64)
-        for part in slices(batches, max_bytes=SLICE_BYTES):
-            held += np.bincount((places(part)[0] >> shift).astype(np.int64), minlength=len(held))
-        chunks = held.reshape(-1, CHUNK)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(chunks), dtype=np.int32)), pa.array([c.tobytes() for c in chunks])],
-                                         names=["chunk", "counts"])
-
-    texts = training.select("text")
-    tasks = max(1, int(least / FREQUENT_SHARE) // TOKENS_A_TASK)  # each task sends all of its buckets
-    crowded = context.broadcast(crowded_buckets(texts.coalesce(tasks).mapInArrow(fill, "chunk int, counts binary"), least))
+    def add(bucket: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpacked(k).view(np.uint64), dtype=np.uint64) for k in bucket["keys"].to_pylist()]
+        amounts = np.concatenate([unpacked(a) for a in bucket["amounts"].to_pylist()])
+        distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(where, amounts, len(distinct)).astype(np.int64)[where]
+        answers = [packed(t) for t in np.split(totals, np.cumsum([len(k) for k in keys])[:-1])]
+        return pa.table({"slice": bucket["slice"], "bucket": bucket["bucket"], "totals": pa.array(answers, pa.binary())})
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, max_bytes=SLICE_BYTES):
-            runs, before, tail = places(part)
-            wanted = np.flatnonzero(crowded.value[runs >> shift])
-            found, first, n = np.unique(runs[wanted], return_index=True, return_counts=True)
-            columns = (found, before[wanted][first], tail[wanted][first], n)
-            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["run", "context", "tail", "n"])
+    return sent.groupBy("bucket").applyInArrow(add, "slice long, bucket int, totals binary")
 
-    return (texts.mapInArrow(count, "run long, context long, tail long, n long")
-            .groupBy("run", "context", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas())
 
+def answer(answers: pa.Table, kind: str) -> np.ndarray:
+    """The totals of one kind that a slice got, in the order of its keys."""
+    rows = [r for r in answers.select(["kind", "bucket", "totals"]).to_pylist() if r["kind"] == kind]
+    return np.concatenate([np.zeros(0, np.int64), *(unpacked(r["totals"]) for r in sorted(rows, key=lambda r: r["bucket"]))])
 
-def longer_states(found: pd.DataFrame, shorter: Runs) -> tuple[Runs, States]:
-    """The runs as a table, and those of their contexts that a divergence test retains.
 
-    A context stays if its distribution gains ``LEAST_GAIN`` nats over the shorter context's on
-    the training texts; words below the frequency limit count as one.
-    """
-    run, context, tail = (found[c].to_numpy(np.int64).view(np.uint64) for c in ("run", "context", "tail"))
-    n = found["n"].to_numpy(np.float64)
-    keys, inverse = np.unique(context, return_inverse=True)
-    totals = shorter.counts[find(shorter.keys, keys)[0]].astype(np.float64)
-    row = find(shorter.keys, tail)[0]
-    expected = shorter.counts[row] / shorter.context_counts[row]
-    often = np.bincount(inverse, n, len(keys))
-    rest = np.maximum(totals - often, 0)
-    rest_expected = np.maximum(1 - np.bincount(inverse, expected, len(keys)), 1e-12)
-    gain = np.bincount(inverse, n * np.log(n / totals[inverse] / expected), len(keys))
-    gain = gain + rest * np.log(np.maximum(rest / totals, 1e-12) / rest_expected)
-    kept = gain >= LEAST_GAIN
-    order = np.argsort(run)
-    return (Runs(run[order], found["n"].to_numpy(np.int64)[order], totals[inverse][order]),
-            States(keys[kept], totals[kept], rest[kept]))
+def word_counts(parts: DataFrame) -> DataFrame:
+    """Every ``word`` of the training texts with its count ``n``."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch["tokens"]:
+                tokens = Tokens.from_bytes(data.as_py())
+                n = np.bincount(tokens.codes[tokens.taught()], minlength=len(tokens.words) + 1)[:-1]
+                seen = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([tokens.words.take(pa.array(seen)), pa.array(n[seen])], names=["word", "n"])
+
+    return parts.select("tokens").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
-class SuffixTree:
-    """Single words first, then the runs and states of each context length."""
+class SingleWords:
+    """Chances of tokens without context: their counts add-one smoothed, and new words by their spelling."""
 
-    runs: list[Runs]
-    states: list[States]
     spelling: SpellingTree
     new_words: int
     weight: float
 
-    def unseen(self, words: pa.Array) -> np.ndarray:
-        """log10 of the chance of each word as one that the training texts do not hold."""
-        return self.spelling.word_scores(words) + np.log10(self.new_words / self.weight)
-
-    def scores(self, tokens: Tokens) -> np.ndarray:
-        """log10 of each token's chance, without the chance of a word's own where it is not frequent.
-
-        No run with such a word is frequent, so its own chance is a factor that can be added later.
-        """
-        singles = self.runs[0]
-        row, known = find(singles.keys, tokens.distinct)
-        chance = np.zeros(len(known))
-        chance[-1] = -np.log10(self.weight)
-        if len(singles.keys):
-            chance[known] = np.log10((singles.counts[row[known]] + 1) / self.weight)
-        score, run = chance[tokens.codes], tokens.hashes
-        for size, (runs, states) in enumerate(zip(self.runs[1:], self.states, strict=True), 1):
-            row, held = find(states.keys, run[:-1])
-            at = 1 + np.flatnonzero(held & (tokens.place[1:] >= size - 1))
-            row = row[at - 1]
-            keys = run_keys(run[at - 1], tokens.hashes[at])
-            pair, seen = find(runs.keys, keys)
-            count = np.where(seen, runs.counts[pair], 0) if len(runs.keys) else np.zeros(len(at))
-            total = np.log10(states.counts[row] + PRIOR)
-            shared = score[at] + np.log10(states.rest[row] + PRIOR)
-            score[at] = np.where(count > 0, np.log10(np.maximum(count, 1) + 10 ** np.minimum(shared, 300)), shared) - total
-            run = np.append(np.uint64(0), run_keys(run[:-1], tokens.hashes[1:]))
-        return score
+    def chances(self, tokens: Tokens, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's chance, and log10 of a factor for new words, which may be too small for a float."""
+        n = np.zeros(len(tokens.words) + 1, np.int64)
+        n[tokens.codes] = counts
+        new = np.flatnonzero(n[:-1] == 0)
+        chance, factor = (n + 1) / self.weight, np.zeros(len(n))
+        chance[new] = 1
+        factor[new] = self.spelling.word_scores(tokens.words.take(pa.array(new))) + np.log10(self.new_words / self.weight)
+        return chance[tokens.codes], factor[tokens.codes]
+
+
+def chances_by_context(runs: Runs, counts: np.ndarray, single: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each context length: the contexts' places in the keys, and each token's chance before and after using them."""
+    shorter = single
+    for size in range(1, DEPTH + 1):
+        contexts = runs.contexts(size)
+        chance = (counts[runs.at[size]] + PRIOR * shorter) / (counts[contexts] + PRIOR)
+        yield contexts, shorter, chance
+        shorter = chance
+
+
+def gains(tokens: Tokens, runs: Runs, counts: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """What each context adds to the log chance of the training tokens behind it, each token left out of its own counts."""
+    total = np.zeros(len(runs.keys) + 1)
+    taught = tokens.taught()
+    for size, (contexts, shorter, _) in enumerate(chances_by_context(runs, counts, single), 1):
+        at = np.flatnonzero(taught & (counts[contexts] >= LEAST_COUNT))
+        others, base = counts[runs.at[size][at]] - 1, PRIOR * shorter[at]
+        gain = np.log((others + base) / (counts[contexts[at]] - 1 + PRIOR) / shorter[at])
+        total += np.bincount(contexts[at], np.rint(GAIN_UNITS * gain), len(total))
+    return total
 
 
 def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -234,71 +232,71 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     ``base_score`` (single tokens, add-one smoothed) and ``score`` (the suffix tree), both log10
     probabilities of the whole text.
 
-    Counts of frequent words go to every task: at most ``1 / FREQUENT_SHARE`` words can be
-    frequent.  All others meet their chances in a join, each worked out once.  A NULL or empty text is its end alone.
-    Without training texts every word is unknown and characters are equally likely.  Repeated
-    rows each get their result, and an empty table gives an empty one.
+    A context becomes a state if it occurs ``LEAST_COUNT`` times and its next-word distribution
+    diverges from the shorter context's: it must gain ``LEAST_GAIN`` nats on the training tokens,
+    each predicted from the others.  A token's chance is that of its longest state.
+
+    A NULL or empty text is its end alone.  Without training texts every word is unknown and
+    characters are equally likely.  Repeated rows each get their result, an empty table gives an
+    empty one, and other columns than ``doc_id`` and ``text`` are left out.
     """
-    spark = documents.sparkSession
+    kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = texts.where("NOT held_out")
-    n_texts = training.count()
-    words = stored(word_counts(texts), "word-counts")
-    taught = words.where("n > 0")
-    distinct, once, total = taught.agg(F.count("*"), F.count_if(F.col("n") == 1), F.coalesce(F.sum("n"), F.lit(0))).first()
-    total, distinct = total + n_texts, distinct + (n_texts > 0)
-    least = FREQUENT_SHARE * total
-    top = taught.where(F.col("n") >= least).select(F.xxhash64("word").alias("key"), "n").toPandas()
-    ends = [n_texts] * (n_texts > 0)
-    keys = np.append(top["key"].to_numpy(np.int64).view(np.uint64), np.array([END] * len(ends), np.uint64))
-    order = np.argsort(keys)
-    runs = [Runs(keys[order], np.append(top["n"].to_numpy(np.int64), np.array(ends, np.int64))[order], np.full(len(keys), total))]
-    states = []
-    for size in range(2, DEPTH + 2):
-        found, kept = longer_states(frequent_runs(training, runs[-1], size, max(least, 2)), runs[-1])
-        runs.append(found)
-        states.append(kept)
-    tree = SuffixTree(runs, states, spelling_tree(taught), once + 1, float(total + distinct + once + 1))
-    model = spark.sparkContext.broadcast(tree)
-
-    def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            n = part["n"].to_numpy()
-            chance = np.log10((n + 1) / model.value.weight)
-            new = np.flatnonzero(n == 0)
-            chance[new] = model.value.unseen(part["word"].take(pa.array(new)))
-            yield pa.RecordBatch.from_arrays([pa.array(hashed(part["word"]).view(np.int64)), part["n"], pa.array(chance)],
-                                             names=["key", "n", "chance"])
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles = model.value.runs[0]
-        for part in slices(batches, max_bytes=SLICE_BYTES):
-            tokens = Tokens.of(part["text"])
-            row, known = find(singles.keys, tokens.distinct)
-            base = np.where(known, np.log10(singles.counts[row] + 1), 0) if len(singles.keys) else np.zeros(len(known))
-            rare = ~known[tokens.codes] & (tokens.codes < len(tokens.distinct) - 1)
-            rare_starts = np.concatenate(([0], np.cumsum(rare)))[tokens.starts]
-            yield pa.RecordBatch.from_arrays([
-                part["row"], part["doc_id"], part["held_out"], pa.array(np.diff(tokens.starts)),
-                pa.array(sums(known[tokens.codes].astype(np.int64), tokens.starts)),
-                pa.array(sums(base[tokens.codes], tokens.starts)),
-                pa.array(sums(model.value.scores(tokens), tokens.starts)),
-                pa.ListArray.from_arrays(pa.array(rare_starts, pa.int32()), pa.array(tokens.hashes[rare].view(np.int64))),
-            ], names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    # Rows may repeat a doc_id, so each has a number of its own.
-    scored = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        score, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"),
-        "text-scores")
-    less_frequent = words.where((F.col("n") < least) | (F.col("n") == 0)).mapInArrow(rare_words, "key long, n long, chance double")
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(less_frequent, "key")
-            .groupBy("row")
-            .agg(F.count_if(F.col("n") > 0).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
-                 F.sum("chance").alias("chance")))
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, part in enumerate(slices(batches, max_bytes=SLICE_BYTES), first):
+            tokens = Tokens.of(part)
+            yield pa.RecordBatch.from_pylist([{
+                "slice": number, "tokens": tokens.to_bytes(), "n_taught": int(tokens.taught().sum()),
+                "texts_taught": int((~tokens.held_out).sum()), "n": len(tokens.codes)}])
+
+    parts = stored(texts.mapInArrow(cut, "slice long, tokens binary, n_taught long, texts_taught long, n long"), "token-slices")
+    total, n_texts, size = parts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_taught", "texts_taught", "n"))).first()
+    words = stored(word_counts(parts), "word-counts")
+    distinct, once = words.agg(F.count("*"), F.count_if(F.col("n") == 1)).first()
+    distinct += n_texts > 0
+    singles = SingleWords(spelling_tree(words), once + 1, float(total + distinct + once + 1 + (n_texts == 0)))
+    model = documents.sparkSession.sparkContext.broadcast(singles)
     unit = float(np.log10(total + distinct + 1))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"),
-        (F.col("score") + F.coalesce("chance", F.lit(0.0))).alias("score"))
+    bits = max(0, int(size * (DEPTH + 1) // BUCKET_KEYS).bit_length())
+
+    def send_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                tokens = Tokens.from_bytes(row["tokens"])
+                runs, taught = Runs(tokens), tokens.taught()
+                n = sum(np.bincount(at[taught], minlength=len(runs.keys) + 1) for at in runs.at)
+                yield from messages(row["slice"], runs.keys, n[:-1], bits).to_batches()
+
+    def send_gains(part: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = Tokens.from_bytes(part["tokens"][0].as_py())
+        runs, counts = Runs(tokens), np.append(answer(answers, "count"), 0)
+        asked = runs.candidates(counts)
+        gain = gains(tokens, runs, counts, model.value.chances(tokens, counts[runs.at[0]])[0])
+        return messages(part["slice"][0].as_py(), runs.keys[asked], gain[asked], bits)
+
+    def score(part: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = Tokens.from_bytes(part["tokens"][0].as_py())
+        runs, counts = Runs(tokens), np.append(answer(answers, "count"), 0)
+        state = np.zeros(len(counts), bool)
+        state[runs.candidates(counts)] = answer(answers, "gain") >= LEAST_GAIN * GAIN_UNITS
+        n = counts[runs.at[0]]
+        chance, factor = model.value.chances(tokens, n)
+        best = chance
+        for contexts, _, longer in chances_by_context(runs, counts, chance):
+            best = np.where(state[contexts], longer, best)
+        starts, lengths = tokens.starts - 1, np.diff(tokens.starts)
+        return pa.table({
+            "doc_id": tokens.doc_ids, "held_out": pa.array(tokens.held_out), "n_tokens": pa.array(lengths),
+            "n_known": pa.array(sums((n[1:] > 0).astype(np.int64), starts)),
+            "train_tokens": pa.array(np.full(len(lengths), total, np.int64)),
+            "base_score": pa.array(sums(np.log10(n[1:] + 1) - unit, starts)),
+            "score": pa.array(sums((np.log10(best) + factor)[1:], starts))})
+
+    slim = parts.select("slice", "tokens")
+    counts = stored(totals_of_all(slim.mapInArrow(send_counts, MESSAGE)).withColumn("kind", F.lit("count")), "run-counts")
+    gained = totals_of_all(slim.groupBy("slice").cogroup(counts.groupBy("slice")).applyInArrow(send_gains, MESSAGE))
+    answers = counts.unionByName(gained.withColumn("kind", F.lit("gain")))
+    return slim.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -243,17 +243,65 @@ def test_quality_of_held_out_documents(spark):
     assert one_class.where("score < 0.5").count() == 0
 
 
-def test_language_model(documents, texts):
+def suffix_tree_scores(texts, taught):
+    """log10 probabilities of the texts under a suffix tree that is built by counting every run in a plain loop.
+
+    New words have their spelling's chance, which this leaves out: the result is None for texts with one.
+    """
+    tokens = {i: [None, *(text or "").lower().split(), None] for i, text in texts.items()}
+    runs = {}
+    for i in taught:
+        for end in range(1, len(tokens[i])):
+            for size in range(1, min(language_model.DEPTH + 1, end + 1) + 1):
+                run = tuple(tokens[i][end + 1 - size:end + 1])
+                runs[run] = runs.get(run, 0) + 1
+    words = {run[0]: n for run, n in runs.items() if len(run) == 1}
+    once = sum(n == 1 for w, n in words.items() if w is not None)
+    weight = sum(words.values()) + len(words) + once + 1
+    prior = language_model.PRIOR
+
+    def chance(run, left_out=0):
+        if len(run) == 1:
+            return (words[run[0]] + 1) / weight
+        return (runs.get(run, 0) - left_out + prior * chance(run[1:])) / (runs.get(run[:-1], 0) - left_out + prior)
+
+    gain = {}
+    for run, n in runs.items():
+        if len(run) > 1 and runs[run[:-1]] >= language_model.LEAST_COUNT:
+            units = round(language_model.GAIN_UNITS * float(np.log(chance(run, 1) / chance(run[1:]))))
+            gain[run[:-1]] = gain.get(run[:-1], 0) + n * units
+    states = {c for c, units in gain.items() if units >= language_model.LEAST_GAIN * language_model.GAIN_UNITS}
+    scores = {}
+    for i, found in tokens.items():
+        total = 0.0
+        for end in range(1, len(found)):
+            if found[end] not in words:
+                total = None
+                break
+            sizes = [k for k in range(1, min(language_model.DEPTH, end) + 1) if tuple(found[end - k:end]) in states]
+            total += np.log10(chance(tuple(found[end - max(sizes, default=0):end + 1])))
+        scores[i] = total
+    return scores, states
+
+
+@pytest.mark.parametrize("slice_bytes", [1 << 20, 300])
+def test_language_model(documents, texts, monkeypatch, slice_bytes):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(language_model, "BUCKET_KEYS", 1000)
     got = by_doc(language_model.text_scores(documents, F.col("doc_id") % 5 == 2))
     counts, tokens = {}, {i: [*(text or "").lower().split(), None] for i, text in texts.items()}
     for i, found in tokens.items():
         for token in found if i % 5 != 2 else []:
             counts[token] = counts.get(token, 0) + 1
     total = sum(counts.values())
+    expected, states = suffix_tree_scores(texts, [i for i in texts if i % 5 != 2])
+    assert {len(s) for s in states} == {1, 2}
     for i, found in tokens.items():
         base = sum(np.log10((counts.get(t, 0) + 1) / (total + len(counts) + 1)) for t in found)
         assert (got[i].n_tokens, got[i].n_known) == (len(found), sum(t in counts for t in found))
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
+        assert expected[i] is None or got[i].score == pytest.approx(expected[i])
+    assert sum(e is not None for e in expected.values()) > len(texts) / 2
 
 
 def test_empty_tables(documents):
@@ -269,8 +317,7 @@ def test_empty_tables(documents):
         assert result.collect() == []
 
 
-def test_language_model_scores_repeated_rows_apart(documents, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT_SHARE", 0.01)  # so that small texts have rare words
+def test_language_model_scores_repeated_rows_apart(documents):
     twice = documents.unionByName(documents)
     got = {}
     for row in language_model.text_scores(twice, F.col("doc_id") % 5 == 2).collect():
