@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ LEAST_COUNT = 2  # a context must occur this often in the training texts, whatev
 LEAST_GAIN = 2.0
 PRIOR = 4.0
 GAIN_UNITS = 16  # gains are added as whole numbers, so that their order does not matter
-SLICE_BYTES = 8 << 20
-BUCKET_KEYS = 1 << 21
+SLICE_BYTES = 6 << 20
+BUCKET_KEYS = 1 << 20
+SPARE_KEY_BITS = 20  # one run in a million that the training texts lack is taken for another
 HASH_SEED = 42
 END = xxhash.xxh64_intdigest(b"\n", HASH_SEED)  # no word is a line break
 
@@ -92,29 +94,45 @@ class Tokens:
         return np.concatenate(([False], np.repeat(~self.held_out, np.diff(self.starts))))
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    order = np.argsort(values)
+    values = values[order]
+    first = np.append(True, values[1:] != values[:-1])[:len(values)]
+    place = np.empty(len(values), np.int32)
+    place[order] = np.cumsum(first, dtype=np.int32) - 1
+    return values[first], place
+
+
 class Runs:
     """All runs of up to ``DEPTH + 1`` tokens in a slice.
 
-    ``keys`` are their distinct hashes in order.  ``at[size - 1]`` has the place in ``keys`` of the
-    run that ends at each token, or one past them where the run would reach into the text before.
+    ``keys`` are their distinct hashes, in order for each size, and ``sizes`` how many tokens each
+    has beyond one.  ``at[size - 1]`` has the place in ``keys`` of the run that ends at each token,
+    or one past them where the run would reach into the text before.
+
+    Hashes of runs of several tokens keep only their first ``key_bits``, which take less room.
     """
 
-    def __init__(self, tokens: Tokens) -> None:
+    def __init__(self, tokens: Tokens, key_bits: int) -> None:
         distinct = np.append(hashed(tokens.words), np.uint64(END))
-        lengths = np.diff(tokens.starts)
-        place = np.concatenate(([-1], np.arange(len(tokens.codes) - 1) - np.repeat(tokens.starts[:-1] - 1, lengths)))
+        place = np.arange(-1, len(tokens.codes) - 1)
+        place[1:] -= np.repeat(tokens.starts[:-1] - 1, np.diff(tokens.starts))
         run = hashes = distinct[tokens.codes]
-        inside, found = [], []
-        for size in range(1, DEPTH + 2):
-            if size > 1:
-                run = np.append(np.uint64(0), mixed(run[:-1]) + hashes[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
-            inside.append(np.flatnonzero(place >= max(size - 2, 0)) if size > 1 else np.arange(len(run)))
-            found.append(run[inside[-1]])
-        self.keys, where = np.unique(np.concatenate(found), return_inverse=True)
-        self.at = []
-        for rows, part in zip(inside, np.split(where, np.cumsum([len(f) for f in found])[:-1]), strict=True):
-            self.at.append(np.full(len(run), len(self.keys)))
-            self.at[-1][rows] = part
+        keys, where = ranked(distinct)
+        found, self.at, self.sizes = [keys], [where[tokens.codes]], [np.zeros(len(keys), np.int64)]
+        for size in range(2, DEPTH + 2):
+            run = np.append(np.uint64(0), mixed(run[:-1]) + hashes[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
+            inside = np.flatnonzero(place >= size - 2)
+            spare = np.uint64(64 - key_bits)
+            keys, where = ranked(run[inside] >> spare << spare)
+            self.at.append(np.full(len(run), -1, np.int32))
+            self.at[-1][inside] = where + sum(map(len, found))
+            found.append(keys)
+            self.sizes.append(np.full(len(keys), size - 1))
+        self.keys, self.sizes = np.concatenate(found), np.concatenate(self.sizes)
+        for at in self.at:
+            at[at < 0] = len(self.keys)
 
     def contexts(self, size: int) -> np.ndarray:
         """For each token, the place in ``keys`` of the ``size`` tokens before it."""
@@ -130,19 +148,21 @@ class Runs:
 
 
 def hashed(words: pa.Array) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words.cast(pa.binary()).to_pylist(), repeat(HASH_SEED)), np.uint64, len(words))
 
 
-def messages(part: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.Table:
-    """The sorted keys of a slice with a value each, cut by their leading ``bits``; keys are sent as differences."""
-    edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
-    edges = np.concatenate(([0], edges, [len(keys)])).astype(np.int64)
-    used = np.flatnonzero(np.diff(edges))
-    pieces = [slice(edges[b], edges[b + 1]) for b in used]
+def messages(part: int, runs: Runs, rows: np.ndarray, amounts: np.ndarray, bits: int) -> pa.Table:
+    """Some keys of a slice with an amount each, cut by size and leading ``bits``; keys are sent as differences."""
+    keys = runs.keys[rows]
+    buckets = runs.sizes[rows] << bits
+    if bits:
+        buckets += (keys >> np.uint64(64 - bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    pieces = [slice(*ends) for ends in zip(starts, np.append(starts[1:], len(keys)), strict=True)]
     return pa.table({
-        "slice": pa.array([part] * len(used), pa.int64()), "bucket": pa.array(used, pa.int32()),
+        "slice": pa.array([part] * len(starts), pa.int64()), "bucket": pa.array(buckets[starts], pa.int32()),
         "keys": pa.array([packed(np.diff(keys[p], prepend=np.uint64(0)).view(np.int64)) for p in pieces], pa.binary()),
-        "amounts": pa.array([packed(values[p]) for p in pieces], pa.binary())})
+        "amounts": pa.array([packed(amounts[p]) for p in pieces], pa.binary())})
 
 
 MESSAGE = "slice long, bucket int, keys binary, amounts binary"
@@ -156,7 +176,7 @@ def totals_of_all(sent: DataFrame) -> DataFrame:
     def add(bucket: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpacked(k).view(np.uint64), dtype=np.uint64) for k in bucket["keys"].to_pylist()]
         amounts = np.concatenate([unpacked(a) for a in bucket["amounts"].to_pylist()])
-        distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
+        distinct, where = ranked(np.concatenate(keys))
         totals = np.bincount(where, amounts, len(distinct)).astype(np.int64)[where]
         answers = [packed(t) for t in np.split(totals, np.cumsum([len(k) for k in keys])[:-1])]
         return pa.table({"slice": bucket["slice"], "bucket": bucket["bucket"], "totals": pa.array(answers, pa.binary())})
@@ -259,26 +279,27 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     singles = SingleWords(spelling_tree(words), once + 1, float(total + distinct + once + 1 + (n_texts == 0)))
     model = documents.sparkSession.sparkContext.broadcast(singles)
     unit = float(np.log10(total + distinct + 1))
-    bits = max(0, int(size * (DEPTH + 1) // BUCKET_KEYS).bit_length())
+    bits = int(size // BUCKET_KEYS).bit_length()
+    key_bits = min(64, int(size * DEPTH).bit_length() + SPARE_KEY_BITS)
 
     def send_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 tokens = Tokens.from_bytes(row["tokens"])
-                runs, taught = Runs(tokens), tokens.taught()
+                runs, taught = Runs(tokens, key_bits), tokens.taught()
                 n = sum(np.bincount(at[taught], minlength=len(runs.keys) + 1) for at in runs.at)
-                yield from messages(row["slice"], runs.keys, n[:-1], bits).to_batches()
+                yield from messages(row["slice"], runs, np.arange(len(runs.keys)), n, bits).to_batches()
 
     def send_gains(part: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = Tokens.from_bytes(part["tokens"][0].as_py())
-        runs, counts = Runs(tokens), np.append(answer(answers, "count"), 0)
+        runs, counts = Runs(tokens, key_bits), np.append(answer(answers, "count"), 0)
         asked = runs.candidates(counts)
         gain = gains(tokens, runs, counts, model.value.chances(tokens, counts[runs.at[0]])[0])
-        return messages(part["slice"][0].as_py(), runs.keys[asked], gain[asked], bits)
+        return messages(part["slice"][0].as_py(), runs, asked, gain[asked], bits)
 
     def score(part: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = Tokens.from_bytes(part["tokens"][0].as_py())
-        runs, counts = Runs(tokens), np.append(answer(answers, "count"), 0)
+        runs, counts = Runs(tokens, key_bits), np.append(answer(answers, "count"), 0)
         state = np.zeros(len(counts), bool)
         state[runs.candidates(counts)] = answer(answers, "gain") >= LEAST_GAIN * GAIN_UNITS
         n = counts[runs.at[0]]
