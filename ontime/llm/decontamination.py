@@ -11,13 +11,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from ontime.llm.words import filled, owners, slices, split_words, word_codes
+from ontime.llm.words import filled, find, mixed, owners, slices, split_words, word_codes
 
 SPAN = 12
 CLASSES = (0, 1, 2, 3, 4, 0, 1, 2, 3, 4, 4, 0)
 SHORTEST = 6
 BLOCK_WORDS = 200_000
 TABLE_BITS = 22
+ITEM_START, TEXT_START = np.uint64(1), np.uint64(2)  # in place of a seed before the first word
 FACTORS = (np.arange(1, SPAN + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -44,15 +45,26 @@ def seeds(hashes: np.ndarray, length: int = SPAN) -> list[np.ndarray]:
     return [(a ^ (b >> np.uint64(7))) * FACTORS[k] for k, (a, b) in enumerate(combinations(read, 2))]
 
 
+def earlier(found: np.ndarray, owner: np.ndarray, start: np.uint64) -> np.ndarray:
+    """The seed one word before each seed, or ``start`` at the first word of a text."""
+    same = np.append(False, owner[1:len(found)] == owner[:max(0, len(found) - 1)])[:len(found)]
+    return np.where(same, np.append(start, found[:-1])[:len(found)], start)
+
+
 @dataclass
 class Passages:
-    """A block of benchmark items: their words, and where each seed hash occurs in them."""
+    """A block of benchmark items: their words, and where each seed hash occurs in them.
+
+    ``groups`` are the places whose seed and the seed one word before are equal, as a hash of both,
+    with each group's first row and the one past its last.
+    """
 
     ids: list
     starts: np.ndarray
     hashes: np.ndarray
     keys: np.ndarray
     places: np.ndarray
+    groups: tuple[np.ndarray, np.ndarray, np.ndarray]
     short: list[int]
 
     @classmethod
@@ -60,20 +72,27 @@ class Passages:
         starts, words = split_words(pa.array(texts, pa.string()), lower=True)
         hashes, owner = word_hashes(words), owners(starts)
         lengths = np.diff(starts)
-        keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        keys, places, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for found in seeds(hashes):
             at = np.flatnonzero(owner[:len(found)] == owner[SPAN - 1:])
             keys.append(found[at])
             places.append(at)
+            before.append(earlier(found, owner, ITEM_START)[at])
         short = sorted({int(n) for n in lengths if SHORTEST <= n < SPAN})
         for length in short:
             at = starts[:-1][lengths == length]
             for found in seeds(hashes, length):
                 keys.append(found[at])
                 places.append(at)
-        all_keys, all_places = np.concatenate(keys), np.concatenate(places)
-        order = np.argsort(all_keys, kind="stable")
-        return cls(ids, starts, hashes, all_keys[order], all_places[order], short)
+                before.append(np.full(len(at), ITEM_START))
+        all_keys, all_places, all_before = np.concatenate(keys), np.concatenate(places), np.concatenate(before)
+        order = np.lexsort((all_before, all_keys))
+        pairs = mixed(all_keys[order]) + all_before[order]
+        first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
+        last = np.append(first[1:], len(pairs))
+        by_pair = np.argsort(pairs[first])
+        groups = pairs[first][by_pair], first[by_pair], last[:len(first)][by_pair]
+        return cls(ids, starts, hashes, all_keys[order], all_places[order], groups, short)
 
 
 def longest_overlap(equal: np.ndarray, least: int) -> tuple[int, int] | None:
@@ -102,7 +121,14 @@ def overlaps(texts: pa.Array, passages: Passages, table: np.ndarray) -> list[tup
     for found in [*seeds(hashes), *(found for n in passages.short for found in seeds(hashes, n))]:
         at = np.flatnonzero(table[found >> np.uint64(64 - TABLE_BITS)])
         first = np.searchsorted(passages.keys, found[at], "left")
-        count = np.searchsorted(passages.keys, found[at], "right") - first
+        last = np.searchsorted(passages.keys, found[at], "right")
+        # Where the seeds one word before match as well, the alignment is already known.
+        pairs, group_first, group_last = passages.groups
+        group, known = find(pairs, mixed(found[at]) + earlier(found, owner, TEXT_START)[at])
+        stop = np.where(known, group_first[group], last) if len(pairs) else last
+        resume = np.where(known, group_last[group], last) if len(pairs) else last
+        at, first = np.concatenate((at, at)), np.concatenate((first, resume))
+        count = np.concatenate((stop, last)) - first
         at = np.repeat(at, count)
         steps = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
         diagonals.append(np.stack((at, passages.places[np.repeat(first, count) + steps])))
@@ -110,10 +136,15 @@ def overlaps(texts: pa.Array, passages: Passages, table: np.ndarray) -> list[tup
     item = np.searchsorted(passages.starts, place, "right") - 1
     lines = np.unique(np.stack((owner[at], item, at - place), axis=1), axis=0) if len(at) else np.zeros((0, 3), int)
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    compared = set()  # repetitive texts hold the same words at many places
     for text, which, shift in lines.tolist():
         begin, stop = int(passages.starts[which]), int(passages.starts[which + 1])
         low, high = max(begin, int(starts[text]) - shift), min(stop, int(starts[text + 1]) - shift)
         equal = passages.hashes[low:high] == hashes[low + shift:high + shift]
+        case = text, which, low, equal.tobytes()
+        if case in compared:
+            continue
+        compared.add(case)
         run = longest_overlap(equal, min(SPAN, stop - begin))
         if run is None:
             continue
