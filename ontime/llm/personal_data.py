@@ -49,9 +49,6 @@ DISGUISE = re.compile(
     rf"|(?P<plus>\bplus[ -]+(?=[0-9]|{NUMBER}\b))"
     rf"|\b(?P<digit>{NUMBER})\b(?:[ -]+(?={NUMBER}\b))?",
     re.IGNORECASE | re.ASCII)
-HINT = re.compile(
-    rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]| dot | at [a-z0-9-]+\.[a-z0-9]|\bplus[ -]+[0-9]"
-    rf"|\b{NUMBER}[ -]+(?:point |[0-9]|{NUMBER}\b)|[0-9][ -]+{NUMBER}\b", re.IGNORECASE | re.ASCII)
 
 
 def luhn(digits: str) -> bool:
@@ -132,7 +129,7 @@ def all_spans(text: str, plain: list[Span] | None = None) -> list[Span]:
     """
     plain = plain_spans(text) if plain is None else plain
     glyphs = not text.isascii() and GLYPH.search(text)
-    if not glyphs and not HINT.search(text):
+    if not glyphs and not DISGUISE.search(text):
         return plain
     rewritten, parts = undisguised(text)
     starts = [start for _, start, _ in plain]
