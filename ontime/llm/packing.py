@@ -62,12 +62,13 @@ def packed(pieces: DataFrame, capacity: int = 2048, per_source: int = 2) -> Data
     only their rest (``start`` above 0) is packed with others.
 
     Documents are dealt at random into shards of about ``SHARD_DOCUMENTS``, each packed by one
-    task; copies and sources spread evenly over them.  An empty table gives an empty one.
+    task; copies, repeated rows and sources spread evenly over them.  An empty table gives an empty one.
     """
     doc_type = pieces.schema["doc_id"].dataType.simpleString()
-    pieces = stored(pieces.select("doc_id", "length", F.col("source").cast("string").alias("source"), "cluster"), "pieces")
+    pieces = stored(pieces.select("doc_id", "length", F.col("source").cast("string").alias("source"), "cluster",
+                                  F.monotonically_increasing_id().alias("row")), "pieces")
     shards = max(1, -(-pieces.count() // SHARD_DOCUMENTS))
-    shard = F.pmod(F.xxhash64("doc_id", "cluster", "length"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("row"), F.lit(shards))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending")])
