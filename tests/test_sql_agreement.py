@@ -14,7 +14,7 @@ import pytest
 from ontime.testing import diff_rows, duckdb_rows, spark_rows
 
 MODULES = ["reports", "breakdowns", "trends", "causes", "quality", "partners", "sketches",
-           "ingest", "publishing", "streams", "shipments", "mix"]
+           "ingest", "publishing", "streams", "shipments", "mix", "planning"]
 SETS = os.environ.get("ONTIME_CHECK_SETS", "sf0.01,odd").split(",")
 
 
