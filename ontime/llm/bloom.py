@@ -7,11 +7,12 @@ later, so a filter that is full costs time and never a result.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HASHES_IN_BLOCK = 2
-MAX_BLOCKS = 1 << 22  # 32 MB for all shards together, before each is rounded up to a power of two
+MAX_BLOCKS = 1 << 22  # 32 MB for all shards together
+PIECE_BLOCKS = 1 << 16
 MARKS = 5
 
 
@@ -28,33 +29,49 @@ class Filter:
 
     def __init__(self, blocks: np.ndarray):
         self.blocks = blocks
-        self.shift = np.uint64(65 - len(blocks).bit_length())
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         marks = _marks(hashes)
-        return self.blocks[hashes >> self.shift] & marks == marks
+        return self.blocks[(hashes >> np.uint64(32)) * np.uint64(len(self.blocks)) >> np.uint64(32)] & marks == marks
 
 
-def filters(hashes: DataFrame) -> dict[int, Filter]:
-    """A filter for each ``shard`` of the ``hash`` column.
+def pieces(hashes: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """The blocks of each ``shard``, of which it has as many as ``sizes`` says, in ``piece`` rows of bounded length.
 
-    Shards share ``MAX_BLOCKS`` in proportion to their sizes.  Each block is put together before it
-    comes to the Spark driver, which so receives at most that many.
+    ``blocks`` holds the 64-bit blocks of a piece up to its last one in use.
     """
-    sizes = {row["shard"]: row["count"] for row in hashes.groupBy("shard").count().collect()}
-    if not sizes:
-        return {}
-    room = min(1.0, MAX_BLOCKS * HASHES_IN_BLOCK / max(1, sum(sizes.values())))
-    bits = {shard: max(1, (int(n * room / HASHES_IN_BLOCK) - 1).bit_length()) for shard, n in sizes.items()}
-    shift = F.element_at(F.create_map(*(F.lit(x) for shard, b in bits.items() for x in (shard, 64 - b))), F.col("shard"))
+    size = F.element_at(F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair)), F.col("shard")).cast("long")
     value, mark = F.col("hash"), F.lit(0).cast("long")
     for k in range(MARKS):
         place = F.shiftrightunsigned(value, 6 * k).bitwiseAND(F.lit(63)).cast("int")
         mark = mark.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    block = F.call_function("shiftrightunsigned", value, shift)
-    rows = hashes.select("shard", block.alias("block"), mark.alias("mark")).groupBy("shard", "block").agg(
-        F.bit_or("mark").alias("mark")).toPandas()
-    tables = {shard: np.zeros(1 << b, np.uint64) for shard, b in bits.items()}
-    for shard, part in rows.groupby("shard"):
-        tables[shard][part["block"].to_numpy()] = part["mark"].to_numpy(np.int64).view(np.uint64)
+    block = F.shiftrightunsigned(F.shiftrightunsigned(value, 32) * size, 32)
+    marked = hashes.select(F.col("shard").cast("long").alias("shard"), block.alias("block"), mark.alias("mark")).groupBy(
+        "shard", "block").agg(F.bit_or("mark").alias("mark"))
+
+    def put_together(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        shard, piece = (x.as_py() for x in key)
+        place = rows["block"].to_numpy() - piece * PIECE_BLOCKS
+        blocks = np.zeros(place.max() + 1, np.int64)
+        blocks[place] = rows["mark"].to_numpy()
+        return pa.table({"shard": [shard], "piece": [piece], "blocks": [blocks.tobytes()]})
+
+    return (marked.withColumn("piece", F.floor(F.col("block") / PIECE_BLOCKS)).groupBy("shard", "piece")
+            .applyInArrow(put_together, "shard long, piece long, blocks binary"))
+
+
+def filters(hashes: DataFrame) -> dict[int, Filter]:
+    """A filter for each ``shard`` of the ``hash`` column.
+
+    There is a block for each hash, up to ``MAX_BLOCKS``, which shards share in proportion to their
+    sizes.  Tasks put the blocks together; the Spark driver receives them as bytes and never as rows.
+    """
+    counts = {row["shard"]: row["count"] for row in hashes.groupBy("shard").count().collect()}
+    if not counts:
+        return {}
+    room = min(1.0, MAX_BLOCKS / sum(counts.values()))
+    tables = {shard: np.zeros(max(1, int(n * room)), np.uint64) for shard, n in counts.items()}
+    for row in pieces(hashes, {shard: len(blocks) for shard, blocks in tables.items()}).collect():
+        start, blocks = row["piece"] * PIECE_BLOCKS, np.frombuffer(row["blocks"], np.uint64)
+        tables[row["shard"]][start:start + len(blocks)] = blocks
     return {shard: Filter(blocks) for shard, blocks in tables.items()}

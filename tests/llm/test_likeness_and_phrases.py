@@ -186,3 +186,16 @@ def test_empty_tables(spark):
     assert setsketch.alike_documents(none).collect() == []
     assert variants.spelling_variants(variants.word_counts(none, 1)).collect() == []
     assert collocations.collocations(none).collect() == []
+
+
+def test_filters_know_their_hashes_and_reach_the_driver_in_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 3_000)
+    monkeypatch.setattr(bloom, "PIECE_BLOCKS", 1_000)
+    hashes = spark.range(9_000).selectExpr("id % 3 DIV 2 AS shard", "xxhash64(id) AS hash")
+    found = bloom.filters(hashes)
+    assert {shard: len(known.blocks) for shard, known in found.items()} == {0: 2_000, 1: 1_000}
+    for shard, known in found.items():
+        inside = hashes.where(f"shard = {shard}").toPandas()["hash"].to_numpy(np.int64).view(np.uint64)
+        assert known.has(inside).all()
+        assert known.has(~inside).mean() < 0.2
+    assert bloom.pieces(hashes, {0: 2_000, 1: 1_000}).count() == 3
