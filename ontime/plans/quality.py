@@ -166,13 +166,15 @@ DEDUPE_REPLAYED_ORDERS_SQL = DEDUPE_REPLAYED_ORDERS_SQL.replace("ALL_BUT_RECORDE
 def quarantine(orders: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Split stored orders by whether their own dates contradict each other; return clean and quarantined rows.
 
-    Both parts come from one pass over the orders and are written together, as ``failed=false`` and
-    ``failed=true`` under ``out_dir``, replacing an earlier run.  An error says so if they do not add
-    up to the orders.
+    The parts are written one after the other, as ``failed=false`` and ``failed=true`` under ``out_dir``,
+    replacing an earlier run.  Rows so go to their part as they are read; one write of both would first
+    sort them in memory.  An error says so if the parts do not add up to the orders.
     """
     spark = orders.sparkSession
     checked = orders.withColumn("failed_checks", qa.failed_date_checks())
-    sinks.write_table(checked.withColumn("failed", F.size("failed_checks") > 0), out_dir, partition_by=["failed"])
+    failed = F.size("failed_checks") > 0
+    sinks.replace_partition(checked.where(~failed), out_dir, "failed", "false")
+    sinks.replace_partition(checked.where(failed), out_dir, "failed", "true")
     both = spark.read.schema(checked.schema.add("failed", "boolean")).parquet(out_dir)
     written, expected = both.count(), orders.count()
     if written != expected:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ontime.operators import backlog, trends
 from ontime.plans import quality
@@ -75,3 +76,14 @@ def test_quarantine_splits_all_orders(spark, scratch):
     assert {r.order_id: r.failed_checks for r in failed.collect()} == {
         "all": ["promised_before_order", "delivered_before_order", "time_contradicts_date", "landed_before_delivery"],
         "early": ["promised_before_order"], "clock": ["time_contradicts_date"]}
+
+
+def test_quarantine_does_not_sort_orders_to_write_them(spark, scratch, monkeypatch):
+    def partitioned(*_):
+        raise AssertionError("a write that splits rows by value sorts them all first")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", partitioned)
+    df = spark.sql("SELECT date'2024-01-02' AS order_date, date'2024-01-01' + int(id) AS expected_date, NULL::date AS delivery_date, "
+                   "NULL::timestamp_ntz AS delivered_at, timestamp'2024-01-02 00:00:00' AS recorded_at FROM range(5)")
+    clean, failed = quality.quarantine(df, f"{scratch}/checks")
+    assert (clean.count(), failed.count()) == (4, 1)
