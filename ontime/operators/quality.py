@@ -76,13 +76,29 @@ def duplicate_ids(df: DataFrame, key: str = "order_id") -> DataFrame:
     return per.where(F.col("row_count") >= 2)
 
 
+OFTEN = 1 / 1_000
+
+
 def dedupe_records(df: DataFrame, landed: str = "recorded_at") -> DataFrame:
     """One row per distinct record, ignoring ``landed``, which becomes the earliest landing time.
 
-    Different records that share an order id are all kept.
+    Different records that share an order id are all kept.  Most records have few copies, so rows are
+    dealt by a hash of the record and compared there, in parts of bounded size; comparing them before
+    that would hold nearly every row of an input file in memory.  Records that make up more than
+    ``OFTEN`` of the rows are reduced where they are read instead, so that no task gets all their copies.
     """
     others = [c for c in df.columns if c != landed]
-    return df.groupBy(*others).agg(F.min(landed).alias(landed)).select(*df.columns)
+    record = row_fingerprint(others)["h1"]
+    seen = df.select(record.alias("_record")).agg(F.expr("approx_top_k(_record, 1000, 10000)").alias("top"), F.count("*").alias("n")).first()
+    often = [found["item"] for found in seen["top"] or [] if found["count"] > max(1_000, OFTEN * seen["n"])]
+    hashed = df.withColumn("_record", record)
+    few, many = hashed.where(~F.col("_record").isin(often)), hashed.where(F.col("_record").isin(often))
+
+    def first_landed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("_record", *others).agg(F.min(landed).alias(landed)).select(*df.columns)
+
+    unique = first_landed(few.repartition("_record"))
+    return unique.unionByName(first_landed(many)) if often else unique
 
 
 def latest_versions(df: DataFrame, key: str = "order_id", landed: str = "recorded_at") -> DataFrame:

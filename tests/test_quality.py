@@ -43,3 +43,20 @@ def test_dedupe_keeps_first_landing(spark):
     got = sorted((r.order_id, r.city, r.recorded_at.astimezone(dt.timezone.utc))
                  for r in quality.dedupe_records(df).collect())
     assert got == [("1", "A", t), ("1", "B", t + dt.timedelta(hours=1)), ("2", None, t)]
+
+
+def test_dedupe_deals_records_before_comparing_them(spark):
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([("1", "A", D, D, t)], ORDER_DDL + ", recorded_at timestamp")
+    plan = quality.dedupe_records(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_dedupe_of_a_record_that_landed_very_often(spark):
+    t = "timestamp'2024-01-01 00:00:00'"
+    df = spark.range(6_000).selectExpr(
+        "IF(id < 4000, 'often', string(id DIV 2)) AS order_id", "IF(id < 4000, NULL, 'A') AS city",
+        f"{t} + make_interval(0, 0, 0, 0, 0, 0, id) AS recorded_at")
+    got = quality.dedupe_records(df)
+    assert got.count() == 1_001
+    assert got.where(f"order_id = 'often' AND city IS NULL AND recorded_at = {t}").count() == 1
