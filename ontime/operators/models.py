@@ -9,7 +9,7 @@ computed with grouped aggregates, not on the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
@@ -63,11 +63,27 @@ def late_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", (dl.delay_days() > 0).cast("double"))
 
 
+PART_ROWS = 500_000
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly over parts of at most about ``PART_ROWS``, however the input files are cut.
+
+    A fit reads its part of the encoded rows in every iteration, and they take far more room than the
+    files.  Fewer rows still go to all cores.
+    """
+    n = rows.count()
+    parts = max(-(-n // PART_ROWS), min(rows.sparkSession.sparkContext.defaultParallelism, -(-n // 50_000)), 1)
+    return rows.withColumn("_row", F.monotonically_increasing_id()).repartition(parts, "_row").drop("_row")
+
+
 def fit_risk_model(history: DataFrame, reg: float = 0.001, max_iter: int = 100):
     """Logistic regression of lateness on order-time features, fitted on delivered orders."""
     train = late_label(order_time_features(history.where(F.col("delivery_date").isNotNull())))
+    encoder = Pipeline(stages=_encoder_stages(ORDER_TIME_CATEGORIES, ORDER_TIME_NUMBERS)).fit(train)
+    facts = train.select(*ORDER_TIME_CATEGORIES, *ORDER_TIME_NUMBERS, "label")
     lr = LogisticRegression(maxIter=max_iter, regParam=reg, labelCol="label")
-    return Pipeline(stages=_encoder_stages(ORDER_TIME_CATEGORIES, ORDER_TIME_NUMBERS) + [lr]).fit(train)
+    return PipelineModel([*encoder.stages, lr.fit(encoder.transform(spread(facts)))])
 
 
 def score_risk(model, orders: DataFrame, name: str = "late_probability") -> DataFrame:

@@ -116,3 +116,13 @@ def test_no_cluster_stays_empty(spark):
     assert {r.cluster for r in same} == {0}
     one_lost = md._with_empty_refilled(spark.createDataFrame([([0.0, 0.0],), ([1.0, 0.0],), ([5.0, 5.0],)], "_x array<double>"), [[0.0, 0.0]], 2)
     assert one_lost == [[0.0, 0.0], [5.0, 5.0]]
+
+
+def test_rows_are_dealt_evenly_however_they_were_read(spark, monkeypatch):
+    monkeypatch.setattr(md, "PART_ROWS", 1_000)
+    rows = spark.range(0, 10_000, 1, 1)
+    dealt = md.spread(rows)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 1_300
+    assert dealt.exceptAll(rows).isEmpty() and dealt.count() == 10_000
+    assert md.spread(rows.where("id < 0")).isEmpty()
