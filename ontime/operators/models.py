@@ -248,21 +248,20 @@ def fit_reason_classifier(labelled: DataFrame, validate_from: str | None = None,
     common category; if it does not beat that, the constant answer is used.
     Returns a function mapping a DataFrame to one with ``predicted_category``.
 
-    The feature rows are computed once and persisted (memory, then disk) for
-    the passes that follow: encoder fit, category counts and both fits.  The
+    The feature rows are computed once, dealt evenly and persisted (memory, then disk) for
+    the passes that follow: encoder fit and category counts.  So are their vectors, for both fits.  The
     encoders are fitted once on all rows; they learn category vocabularies,
     not labels, so the time-split check stays honest.
     """
-    data = reason_features(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = reason_features(labelled).select(*REASON_CATEGORIES, *REASON_NUMBERS, "category", "order_date")
+    data = spread(facts).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = None
     try:
         label_idx = StringIndexer(inputCol="category", outputCol="label").fit(data)
         names = label_idx.labels
         encoder = Pipeline(stages=_encoder_stages(REASON_CATEGORIES, REASON_NUMBERS)).fit(data)
         lr = LogisticRegression(maxIter=50, regParam=reg, family="multinomial", labelCol="label")
 
-        def vectors(rows):
-            return encoder.transform(label_idx.transform(rows))
-
         def most_common(counts):
             # Highest count; ties go to the first category in ascending order, NULL first.
             order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is not None, kv[0] or ""))
@@ -280,18 +279,21 @@ def fit_reason_classifier(labelled: DataFrame, validate_from: str | None = None,
             elif r["_train"] is False:
                 test_rows += r["count"]
 
+        vectors = (encoder.transform(label_idx.transform(data)).select("label", "features", "category", train_flag.alias("_train"))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
         use_model = True
         top = most_common(train_counts)
         if validate_from is not None and top is not None and test_rows > 0:
-            train, test = data.where(train_flag), data.where(~train_flag)
-            pred = lr.fit(vectors(train)).transform(vectors(test))
+            pred = lr.fit(vectors.where("_train")).transform(vectors.where("NOT _train"))
             acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")),
                            F.avg((F.col("category") == F.lit(top)).cast("double"))).first()
             use_model = acc[0] >= acc[1]
         majority = most_common(all_counts)
-        model = lr.fit(vectors(data)) if use_model else None
+        model = lr.fit(vectors) if use_model else None
     finally:
         data.unpersist()
+        if vectors is not None:
+            vectors.unpersist()
     label_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
 
     def predict(rows: DataFrame) -> DataFrame:

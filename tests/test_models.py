@@ -126,3 +126,14 @@ def test_rows_are_dealt_evenly_however_they_were_read(spark, monkeypatch):
     assert len(sizes) == 10 and max(sizes) < 1_300
     assert dealt.exceptAll(rows).isEmpty() and dealt.count() == 10_000
     assert md.spread(rows.where("id < 0")).isEmpty()
+
+
+def test_cause_classifier_learns_from_rows_dealt_evenly(spark, orders, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(md, "spread", lambda rows, spread=md.spread: dealt.append(spread(rows)) or dealt[-1])
+    labelled, unlabelled = pm.labelled_late_orders(orders.limit(2_000), spark.createDataFrame(
+        [("WEATHER", "made up"), ("TRAFFIC", "for the test")], "reason_code string, category string"))
+    known = labelled.withColumn("category", F.when(F.col("carrier") < "M", "one").otherwise("other"))
+    known = known.unionByName(unlabelled.withColumn("category", F.lit("other")))
+    md.fit_reason_classifier(known, validate_from="2024-07-01")
+    assert len(dealt) == 1 and dealt[0].count() == known.count()
