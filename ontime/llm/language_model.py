@@ -18,6 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ontime.llm.spelling import SpellingTree, spelling_tree
 from ontime.llm.tables import stored
-from ontime.llm.words import filled, mixed, slices, split_words, sums, word_codes
+from ontime.llm.words import filled, mixed, slices, split_words, sums, utf8, word_codes
 
 DEPTH = 2  # words in the longest context
 LEAST_COUNT = 2  # a context must occur this often in the training texts, whatever their size
@@ -54,6 +55,7 @@ class Tokens:
     """The tokens of some texts in a row: an end, then each text's words with an end behind them.
 
     ``codes`` are places in ``words``, or one past them for an end.  ``starts`` has each text's first token.
+    Frequent words come first and equally frequent ones in alphabetical order, which takes the least room.
     """
 
     doc_ids: pa.Array
@@ -66,6 +68,11 @@ class Tokens:
     def of(cls, part: pa.RecordBatch) -> Tokens:
         word_starts, found = split_words(filled(part["text"]), lower=True)
         codes, words = word_codes(found)
+        order = pc.sort_indices(pa.table({"n": np.bincount(codes, minlength=len(words)), "word": words}),
+                                [("n", "descending"), ("word", "ascending")])
+        place = np.empty(len(words), np.int64)
+        place[order.to_numpy()] = np.arange(len(words))
+        codes, words = place[codes], words.take(order)
         starts = 1 + np.concatenate(([0], np.cumsum(np.diff(word_starts) + 1)))
         all_codes = np.full(starts[-1], len(words))
         is_word = np.ones(starts[-1], bool)
@@ -74,8 +81,9 @@ class Tokens:
         return cls(part["doc_id"], part["held_out"].to_numpy(zero_copy_only=False), starts, all_codes, words)
 
     def to_bytes(self) -> bytes:
+        letters, word_starts = utf8(self.words)
         columns = {"doc_ids": self.doc_ids, "held_out": pa.array(self.held_out), "starts": pa.array(self.starts),
-                   "codes": pa.array(self.codes.astype(np.int32)), "words": self.words}
+                   "codes": pa.array([packed(self.codes)]), "lengths": pa.array([packed(np.diff(word_starts))]), "letters": pa.array(letters)}
         row = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()],
                                          names=list(columns))
         sink = pa.BufferOutputStream()
@@ -86,8 +94,10 @@ class Tokens:
     @classmethod
     def from_bytes(cls, data: bytes) -> Tokens:
         row = pa.ipc.open_stream(data).read_next_batch()
-        doc_ids, held_out, starts, codes, words = (column.flatten() for column in row.columns)
-        return cls(doc_ids, held_out.to_numpy(zero_copy_only=False), starts.to_numpy(), codes.to_numpy().astype(np.int64), words)
+        doc_ids, held_out, starts, codes, lengths, letters = (column.flatten() for column in row.columns)
+        word_starts = np.concatenate(([0], np.cumsum(unpacked(lengths[0].as_py())))).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(word_starts) - 1, pa.py_buffer(word_starts), pa.py_buffer(letters.to_numpy()))
+        return cls(doc_ids, held_out.to_numpy(zero_copy_only=False), starts.to_numpy(), unpacked(codes[0].as_py()), words)
 
     def taught(self) -> np.ndarray:
         """Which tokens the model learns from."""
@@ -318,6 +328,6 @@ def text_scores(documents: DataFrame, held_out: Column) -> DataFrame:
     slim = parts.select("slice", "tokens")
     counts = stored(totals_of_all(slim.mapInArrow(send_counts, MESSAGE)).withColumn("kind", F.lit("count")), "run-counts")
     gained = totals_of_all(slim.groupBy("slice").cogroup(counts.groupBy("slice")).applyInArrow(send_gains, MESSAGE))
-    answers = counts.unionByName(gained.withColumn("kind", F.lit("gain")))
+    answers = counts.unionByName(stored(gained.withColumn("kind", F.lit("gain")), "context-gains"))
     return slim.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

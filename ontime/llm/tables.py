@@ -2,13 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ontime.session import work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each query in this block as soon as it has ended."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write the rows as a new table under the checkpoint folder and read them from there."""
+    """Write the rows as a new table under the checkpoint folder and read them from there.
+
+    The table takes the place of the shuffles that led to it, whose files would fill the disks until
+    the Spark driver happens to collect its garbage.
+    """
     path = work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    with shuffles_removed(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -4,6 +4,8 @@ import itertools
 import os
 import random
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from ontime.llm import (
     token_counts,
 )
 from ontime.llm.components import components
+from ontime.llm.tables import SHUFFLE_CLEANUP, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LINE = "this line is long enough to be shared by documents "
@@ -317,6 +320,35 @@ def test_empty_tables(documents):
         assert result.collect() == []
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {f for folder in folders for f in Path(folder).rglob("shuffle_*")}
+
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    got = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "sevenths")
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert got.count() == 7
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+
+
+def test_token_slices_are_compact():
+    """Words that occur about equally often take little more than their share of the letters and places."""
+    rng = np.random.default_rng(3)
+    words = [f"{a:05x}" for a in rng.permutation(1 << 16)[:50_000]]
+    text = " ".join(words[i] for i in (50_000 * rng.random(400_000) ** 4).astype(int))
+    part = pa.record_batch({"doc_id": [1], "text": [text], "held_out": [False]})
+    tokens = language_model.Tokens.of(part)
+    data = tokens.to_bytes()
+    again = language_model.Tokens.from_bytes(data)
+    assert len(data) < 900_000
+    assert " ".join(again.words.take(pa.array(again.codes[1:-1])).to_pylist()) == text
+
+
 def test_language_model_scores_repeated_rows_apart(documents):
     twice = documents.unionByName(documents)
     got = {}
