@@ -209,6 +209,9 @@ def collocations(documents: DataFrame, least: int = 10, covered_percent: int = 5
     pairs = stored(extensions(texts, words, 2, total, least), "frequent-pairs")
     triples = stored(extensions(texts, pairs, 3, total, least), "frequent-triples")
 
+    # These tables grow with the corpus and take far more memory than their files, so none is broadcast.
+    words, pairs, triples = (table.hint("merge") for table in (words, pairs, triples))
+
     def word(place: int) -> DataFrame:
         return words.select(F.col("phrase").alias(f"k{place}"), F.col("word").alias(f"w{place}"), F.col("n").alias(f"n{place}"),
                             *(["lang"] if place == 1 else []))

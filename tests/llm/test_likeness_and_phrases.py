@@ -163,6 +163,15 @@ def brute_collocations(rows, least, covered, top):
     return result
 
 
+def test_phrase_tables_are_not_broadcast(spark, capsys):
+    """They grow with the corpus; only the words' total of each language may go through the Spark driver."""
+    rows = [(i, f"new york and old york {i}", "en") for i in range(20)]
+    collocations.collocations(spark.createDataFrame(rows, "doc_id long, text string, lang string")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert plan.count("BroadcastExchange") <= 1
+
+
 def test_collocations(spark, monkeypatch):
     monkeypatch.setattr(collocations, "HOT_SHARE", 0.02)  # so that stripes of common words are split
     monkeypatch.setattr(collocations, "ROW_ENTRIES", 2)
